@@ -77,7 +77,8 @@ def split_census(lines: DataFrame, header: str = CENSUS_HEADER) -> DataFrame:
     )
 
 
-def _typed(split: DataFrame) -> DataFrame:
+def _typed(split: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed census columns plus ``__ok`` (the line is accepted); ``keep`` columns pass through."""
     exprs: dict[str, Column] = {}
     for c in CENSUS_COLUMNS:
         if c in NAME_COLUMNS:
@@ -90,7 +91,9 @@ def _typed(split: DataFrame) -> DataFrame:
     for c in CENSUS_COLUMNS:
         if c not in NAME_COLUMNS:
             ok = ok & exprs[c].isNotNull()
-    return split.select("__line", *[v.alias(k) for k, v in exprs.items()], ok.alias("__ok"))
+    return split.select(
+        "__line", *[v.alias(k) for k, v in exprs.items()], ok.alias("__ok"), *keep
+    )
 
 
 def clean_census(lines: DataFrame, header: str = CENSUS_HEADER) -> tuple[DataFrame, DataFrame]:
@@ -388,3 +391,7 @@ PARTITIONED_ROWS_SQL = (
     "SELECT " + ", ".join(c for c in CENSUS_COLUMNS if c not in NAME_COLUMNS)
     + f", desc_distrito, desc_barrio FROM {_CLEAN}"
 )
+CLEAN_ROWS_SQL = f"SELECT {', '.join(CENSUS_COLUMNS)} FROM ({CLEAN_CENSUS_SQL})"
+ZERO_BLANKS_SQL = "SELECT " + ", ".join(
+    f"CAST({c} AS VARCHAR) AS {c}" if c in COUNT_COLUMNS else c for c in CENSUS_COLUMNS
+) + f" FROM {_CLEAN}"
