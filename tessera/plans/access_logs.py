@@ -12,9 +12,8 @@ case-insensitive; the time must be a real calendar time; the offset is ignored a
 written wall-clock time kept.  ``-`` for identity, user or size reads as NULL.  Invalid lines
 are kept with ``is_valid = false`` and every parsed field NULL.
 
-The parse evaluates the line pattern twice per row (one ``rlike``, one ``regexp_replace``
-that rewrites the line into its fields separated by single spaces, which no field can
-contain) instead of once per field.  Every report is a partial-then-final aggregate, so a
+The parse evaluates the line pattern once per row (see :func:`parse_access_log`) instead of
+once per field.  Every report is a partial-then-final aggregate, so a
 host that sends a tenth of all traffic is pre-combined inside each map task.
 """
 
@@ -24,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import parse_timestamp
+from tessera.operators.partitioning import spread
 from tessera.operators.ranking import top_k
 from tessera.session import job_path
 from tessera.sources.readers import read_parquet, read_source, read_text
@@ -54,48 +54,45 @@ def _dash_null(c: Column) -> Column:
 
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
-    """Parse ``(file_name, value)`` lines into typed request fields plus ``is_valid``."""
-    value = F.col("value")
-    matched = value.rlike(LOG_LINE_PATTERN)
-    fields = F.split(
-        F.regexp_replace(value, LOG_LINE_PATTERN, "$1 $2 $3 $4 $6 $7 $8 $9 $10"), " ", -1
-    )
-    stage = lines.select(
-        F.col("file_name"),
-        value.alias("line"),
-        matched.alias("__ok"),
-        fields.alias("__f"),
-    )
-    f = F.col("__f")
+    """Parse ``(file_name, value)`` lines into typed request fields plus ``is_valid``.
+
+    The pattern runs once per line: ``regexp_replace`` rewrites a matching line into its
+    fields joined by single spaces (which no field contains) and leaves any other line as it
+    was, so "the result differs from the line" is the match test.  The fields are produced
+    by a one-row ``inline`` generator; a later filter on ``is_valid`` cannot be pushed below
+    it, so the pattern is never evaluated a second time inside the filter.
+    """
+    rewritten = F.regexp_replace("value", LOG_LINE_PATTERN, "$1 $2 $3 $4 $6 $7 $8 $9 $10")
+    stage = lines.select("file_name", F.col("value").alias("line"), rewritten.alias("__r"))
+    f = F.split("__r", " ", -1)
     size_text = F.get(f, 8)
-    ts = parse_timestamp(F.get(f, 3), LOG_TIME_FORMAT)
-    status = F.get(f, 7).try_cast("int")
-    size = F.when(size_text != "-", size_text.try_cast("int"))
-    typed = stage.select(
-        "file_name",
-        "line",
+    record = F.struct(
+        (F.col("__r") != F.col("line")).alias("__matched"),
         F.get(f, 0).alias("host"),
         _dash_null(F.get(f, 1)).alias("identity"),
         _dash_null(F.get(f, 2)).alias("user_id"),
-        ts.alias("ts"),
+        parse_timestamp(F.get(f, 3), LOG_TIME_FORMAT).alias("ts"),
         F.get(f, 4).alias("method"),
         F.get(f, 5).alias("resource"),
         F.when(F.get(f, 6) != "", F.get(f, 6)).alias("protocol"),
-        status.alias("status"),
-        size.alias("size"),
-        (
-            F.col("__ok")
-            & ts.isNotNull()
-            & status.isNotNull()
-            & ((size_text == "-") | size.isNotNull())
-        ).alias("is_valid"),
+        F.get(f, 7).try_cast("int").alias("status"),
+        F.when(size_text != "-", size_text.try_cast("int")).alias("size"),
+        size_text.alias("__size_text"),
+    )
+    fields = stage.select("file_name", "line", F.inline(F.array(record)))
+    valid = F.coalesce(
+        F.col("__matched")
+        & F.col("ts").isNotNull()
+        & F.col("status").isNotNull()
+        & ((F.col("__size_text") == "-") | F.col("size").isNotNull()),
+        F.lit(False),
     )
-    valid = F.col("is_valid")
-    return typed.select(
+    checked = fields.withColumn("is_valid", valid)
+    return checked.select(
         "file_name",
         "line",
-        *[F.when(valid, F.col(c)).alias(c) for c in PARSED_COLUMNS[2:-1]],
-        F.coalesce(valid, F.lit(False)).alias("is_valid"),
+        *[F.when(F.col("is_valid"), F.col(c)).alias(c) for c in PARSED_COLUMNS[2:-1]],
+        "is_valid",
     )
 
 
@@ -223,17 +220,21 @@ def write_reports(parsed: DataFrame, folder: str) -> DataFrame:
 # --- jobs over a folder of source tables -----------------------------------------------------
 
 
+def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spread(read_source(spark, source_dir, "weblog_lines"))
+
+
 def _parsed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return parse_access_log(read_source(spark, source_dir, "weblog_lines"))
+    return parse_access_log(_lines(spark, source_dir))
 
 
 def access_log_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    lines = read_source(spark, source_dir, "weblog_lines")
+    lines = _lines(spark, source_dir)
     return ingest(lines, job_path(spark, "access_log", "parsed"))
 
 
 def access_log_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    lines = read_source(spark, source_dir, "weblog_lines")
+    lines = _lines(spark, source_dir)
     parsed = ingest(lines, job_path(spark, "access_log_report", "parsed"))
     return write_reports(parsed, job_path(spark, "access_log_report", "reports"))
 

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import parse_timestamp
 from tessera.operators.ranking import top_k
 from tessera.session import job_path
-from tessera.sources.readers import read_csv_inferred, read_parquet
-from tessera.sources.writers import write_csv, write_json, write_parquet
+from tessera.sources import catalog
+from tessera.sources.readers import read_avro, read_csv_inferred, read_parquet
+from tessera.sources.writers import write_avro, write_csv, write_json, write_parquet
 
 # Declared schema of the dispatch rows.
 FIRE_CALLS_SCHEMA = (
@@ -209,6 +210,16 @@ def round_trip_inferred(calls: DataFrame, folder: str) -> DataFrame:
     return read_csv_inferred(calls.sparkSession, folder)
 
 
+def avro_round_trip(typed: DataFrame, folder: str, view: str = "fire_calls_avro") -> tuple[DataFrame, DataFrame]:
+    """Write rows as Avro (replacing earlier output) and read them back directly and through a
+    temporary view over the folder.  Raises ``FormatUnavailable`` without the Avro connector."""
+    spark = typed.sparkSession
+    write_avro(typed, folder)
+    direct = read_avro(spark, folder)
+    catalog.create_view_over_files(spark, view, "avro", folder)
+    return direct, spark.table(view)
+
+
 # --- jobs over a folder of source tables -----------------------------------------------------
 
 
@@ -226,6 +237,10 @@ def calls_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return export(_typed(spark, source_dir), job_path(spark, "calls", "export"))
 
 
+def calls_avro_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    return avro_round_trip(_typed(spark, source_dir), job_path(spark, "calls", "avro"))[0]
+
+
 def calls_read_inferred(spark: SparkSession, source_dir: str) -> DataFrame:
     return round_trip_inferred(read_calls(spark, source_dir), job_path(spark, "calls", "csv_inferred"))
 

@@ -99,3 +99,14 @@ def test_iso_week_one_can_hold_december(spark):
     )
     weeks = {r.week: r["count"] for r in fc.by_week(fc.typed_calls(df), 2018).collect()}
     assert weeks == {1: 2, 52: 1}
+
+
+def test_avro_export_fails_clearly_or_round_trips(spark):
+    from tessera.sources.readers import FormatUnavailable, format_available
+
+    src = table_dir("sf0.001")
+    if format_available(spark, "avro"):
+        assert_same_bag(fc.calls_avro_export(spark, src), duck_rows(src, fc.TYPED_CALLS_SQL))
+    else:
+        with pytest.raises(FormatUnavailable, match="avro"):
+            fc.calls_avro_export(spark, src)
