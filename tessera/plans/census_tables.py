@@ -49,7 +49,13 @@ TEXT_TABLE_SCHEMA = ", ".join(
 
 
 def _database_location(spark: SparkSession, database: str) -> str:
-    return job_path(spark, "census", "databases", database)
+    """Where this session keeps the database's managed tables.
+
+    Keyed by the application id: a catalog without a persistent metastore forgets its tables
+    when the session ends while their folders stay, and a new session must not collide
+    with them.
+    """
+    return job_path(spark, "census", "databases", spark.sparkContext.applicationId, database)
 
 
 def text_table_rows(raw_lines: DataFrame) -> DataFrame:
