@@ -162,6 +162,15 @@ def top_hosts(parsed: DataFrame) -> DataFrame:
     return counts_by(parsed, "host", by_count=True)
 
 
+def parse_quality(parsed: DataFrame) -> DataFrame:
+    """Per log file: lines, lines that failed to parse, and blank lines."""
+    return parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(~F.col("is_valid"), 1)).alias("n_invalid"),
+        F.count(F.when(F.col("line") == "", 1)).alias("n_blank"),
+    )
+
+
 REPORT_NAMES = ("status", "method", "host", "resource", "hour", "day", "404_day")
 
 
@@ -239,6 +248,10 @@ def access_log_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_reports(parsed, job_path(spark, "access_log_report", "reports"))
 
 
+def log_parse_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return parse_quality(_parsed(spark, source_dir))
+
+
 def log_protocols(spark: SparkSession, source_dir: str) -> DataFrame:
     return protocols(_parsed(spark, source_dir))
 
@@ -340,3 +353,8 @@ UNION ALL SELECT 'hour', CAST(hour(ts) AS VARCHAR), count(*) FROM {_VALID} GROUP
 UNION ALL SELECT 'day', strftime(ts, '%d/%m'), count(*) FROM {_VALID} GROUP BY 2
 UNION ALL SELECT '404_day', strftime(ts, '%d/%m'), count(*) FROM {_VALID} WHERE status = 404 GROUP BY 2
 """
+PARSE_QUALITY_SQL = f"""
+SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE NOT is_valid) AS n_invalid,
+       count(*) FILTER (WHERE line = '') AS n_blank
+FROM ({PARSED_LOG_SQL}) GROUP BY file_name
+"""

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import count_or_zero, percent_of, strict_int
 from tessera.operators.aggregates import pivot_on
+from tessera.operators.joins import join_group_total
 from tessera.session import job_path
 from tessera.sources.readers import read_parquet, read_source
 from tessera.sources.writers import write_parquet
@@ -189,16 +190,11 @@ def totals(clean: DataFrame, descending: bool = False) -> DataFrame:
 def total_by_join(clean: DataFrame) -> DataFrame:
     """Each row's national-men count beside its (district, neighbourhood) total.
 
-    The totals have one row per neighbourhood; the join back matches NULL names to NULL names
-    so that every input row is kept.
+    The totals have one row per neighbourhood and are joined back NULL-safely, so every
+    input row is kept.
     """
-    sums = clean.groupBy(*NAME_COLUMNS).agg(
-        F.sum("espanoleshombres").alias("total_espanoleshombres")
-    ).withColumnsRenamed({"desc_distrito": "__d", "desc_barrio": "__b"})
-    cond = clean["desc_distrito"].eqNullSafe(sums["__d"]) & clean["desc_barrio"].eqNullSafe(
-        sums["__b"]
-    )
-    return clean.join(sums, cond, "inner").select(
+    joined = join_group_total(clean, NAME_COLUMNS, "espanoleshombres", "total_espanoleshombres")
+    return joined.select(
         "desc_distrito", "desc_barrio", "espanoleshombres", "total_espanoleshombres"
     )
 
@@ -274,6 +270,10 @@ def census_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_census(lines, job_path(spark, "census", "ingest"))
 
 
+def census_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clean_census(read_source(spark, source_dir, "census_lines"))[1]
+
+
 def census_parse_regex(spark: SparkSession, source_dir: str) -> DataFrame:
     return parse_census_regex(read_source(spark, source_dir, "census_lines"))
 
@@ -395,3 +395,12 @@ CLEAN_ROWS_SQL = f"SELECT {', '.join(CENSUS_COLUMNS)} FROM ({CLEAN_CENSUS_SQL})"
 ZERO_BLANKS_SQL = "SELECT " + ", ".join(
     f"CAST({c} AS VARCHAR) AS {c}" if c in COUNT_COLUMNS else c for c in CENSUS_COLUMNS
 ) + f" FROM {_CLEAN}"
+CENSUS_REJECTS_SQL = f"""
+SELECT value FROM (
+  SELECT value, regexp_full_match(value, '{_SPLIT_PATTERN}') AS shaped,
+         regexp_extract(value, '{_SPLIT_PATTERN}', {_NAMES}) AS g
+  FROM census_lines WHERE value <> '{_header_sql}')
+WHERE NOT shaped OR NOT ({" AND ".join(
+    f"({_sql_field(c).rsplit(' AS ', 1)[0]}) IS NOT NULL" for c in CENSUS_COLUMNS if c not in NAME_COLUMNS
+)})
+"""

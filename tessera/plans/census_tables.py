@@ -30,7 +30,7 @@ from tessera.plans.census import (
     selected_stats,
     split_census,
 )
-from tessera.session import fresh_path, job_path
+from tessera.session import fresh_path, job_path, persisted
 from tessera.sources import catalog
 from tessera.sources.readers import read_source
 from tessera.sources.writers import write_csv, write_json, write_parquet, write_partitioned
@@ -134,8 +134,9 @@ def partitioned_table(
 def export_partitioned(clean: DataFrame, folder: str) -> DataFrame:
     """Write CSV and Parquet trees laid out by district then neighbourhood; read Parquet back."""
     rows = clean.select(*DATA_COLUMNS, *PARTITION_KEYS)
-    write_partitioned(rows, f"{folder}/csv", PARTITION_KEYS, fmt="csv")
-    write_partitioned(rows, f"{folder}/parquet", PARTITION_KEYS, fmt="parquet")
+    with persisted(rows) as cached:
+        write_partitioned(cached, f"{folder}/csv", PARTITION_KEYS, fmt="csv")
+        write_partitioned(cached, f"{folder}/parquet", PARTITION_KEYS, fmt="parquet")
     return clean.sparkSession.read.schema(PARTITIONED_SCHEMA).parquet(f"{folder}/parquet")
 
 
@@ -172,9 +173,10 @@ def views_over_exports(clean: DataFrame, folder: str) -> dict[str, str]:
     """Export clean rows as Parquet, JSON lines and CSV with a header, and define a temporary
     view over each file set.  Returns view name by format."""
     spark = clean.sparkSession
-    write_parquet(clean, f"{folder}/parquet")
-    write_json(clean, f"{folder}/json")
-    write_csv(clean, f"{folder}/csv", header=True)
+    with persisted(clean) as cached:
+        write_parquet(cached, f"{folder}/parquet")
+        write_json(cached, f"{folder}/json")
+        write_csv(cached, f"{folder}/csv", header=True)
     return {
         "parquet": catalog.create_view_over_files(spark, FILE_VIEWS[0], "parquet", f"{folder}/parquet"),
         "json": catalog.create_view_over_files(

@@ -60,6 +60,26 @@ def read_csv_untyped(spark: SparkSession, path: str, null_value: str = "") -> Da
     return spark.read.csv(path, header=False, nullValue=null_value)
 
 
+def read_csv_dialect(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    sep: str = ";",
+    header: bool = True,
+    quote: str = '"',
+    empty_value: str | None = None,
+) -> DataFrame:
+    """Delimited files with a separator, quoting and header of their own.
+
+    ``empty_value`` sets what a quoted empty field (``""``) reads as; unquoted empty fields
+    stay NULL.  Padding inside quotes is kept, so trim names after reading.
+    """
+    options = {"sep": sep, "quote": quote, "header": header}
+    if empty_value is not None:
+        options["emptyValue"] = empty_value
+    return spark.read.csv(path, schema=schema, **options)
+
+
 def read_csv_permissive(
     spark: SparkSession,
     path: str,
@@ -159,6 +179,27 @@ def read_delimited(
     return lines.select(*[F.get(parts, i).alias(n) for i, n in enumerate(names)])
 
 
+def read_regex(
+    lines: DataFrame, pattern: str, names: Sequence[str], column: str = "value"
+) -> DataFrame:
+    """One string column per capture group of ``pattern``; lines that do not match give NULLs.
+
+    Rather than one extraction per group, each matching line is rewritten once into its
+    groups joined by a control character (which must not occur inside a group) and split.
+    """
+    sep = "\u0001"
+    line = F.col(column)
+    joined = F.regexp_replace(line, pattern, sep.join(f"${i + 1}" for i in range(len(names))))
+    stage = lines.select(line.rlike(pattern).alias("__m"), joined.alias("__j"))
+    parts = F.split(F.col("__j"), sep, -1)
+    return stage.select(*[F.when(F.col("__m"), F.get(parts, i)).alias(n) for i, n in enumerate(names)])
+
+
+def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A small lookup table from literal rows and a DDL schema."""
+    return spark.createDataFrame(list(rows), schema)
+
+
 def parse_csv_column(
     lines: DataFrame,
     schema: StructType | str,

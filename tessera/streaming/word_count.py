@@ -50,6 +50,15 @@ def read_line_stream(
     return reader.parquet(folder)
 
 
+def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines arriving on a TCP socket as a stream of ``value`` rows.
+
+    The socket source keeps no offsets, so it cannot replay after a failure; use it for
+    demonstrations and a file or message-queue source in production.
+    """
+    return spark.readStream.format("socket").option("host", host).option("port", port).load()
+
+
 def _overwrite_per_batch(folder: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")

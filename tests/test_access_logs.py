@@ -66,3 +66,9 @@ def test_edge_lines(spark):
     assert second.protocol is None and second.resource == "/x?a=1,b=2" and second.user_id == "7"
     assert all(r.host is None and r.ts is None for r in rows[2:])
     assert all(r.line == v for r, v in zip(rows, lines))
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_parse_quality(spark, tables):
+    src = table_dir(tables)
+    assert_same_bag(al.log_parse_quality(spark, src), duck_rows(src, al.PARSE_QUALITY_SQL))

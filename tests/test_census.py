@@ -103,3 +103,9 @@ def test_edge_rows(spark):
     assert rejects.count() == 2
     regex_rows = cs.parse_census_regex(df).collect()
     assert len(regex_rows) == 5 and sum(r.cod_distrito is None for r in regex_rows) == 2
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_rejects_match_sql(spark, tables):
+    src = table_dir(tables)
+    assert_same_bag(cs.census_rejects(spark, src), duck_rows(src, cs.CENSUS_REJECTS_SQL))
