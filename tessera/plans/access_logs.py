@@ -205,25 +205,34 @@ def ingest(lines: DataFrame, path: str) -> DataFrame:
     return read_parquet(lines.sparkSession, path)
 
 
+def all_report_counts(parsed: DataFrame) -> DataFrame:
+    """Every long-form report in one pass: each valid row emits one ``(report, key)`` pair per
+    report it belongs to, and a single partial/final aggregate counts them all."""
+    pairs = []
+    for name in REPORT_NAMES:
+        condition, key = _report_key(name)
+        label = F.lit(name) if condition is None else F.when(condition, F.lit(name))
+        pairs.append(F.struct(label.alias("report"), key.alias("key")))
+    emitted = F.filter(F.array(*pairs), lambda p: p["report"].isNotNull())
+    rows = valid_requests(parsed).select(F.inline(emitted))
+    return rows.groupBy("report", "key").agg(F.count(F.lit(1)).alias("count"))
+
+
 def write_reports(parsed: DataFrame, folder: str) -> DataFrame:
     """Write every count report, the protocol list and the largest response as tables.
 
-    Each report is written to ``folder/<name>``; the returned long table is the union of the
-    count reports read back from their files.
+    The count reports are computed in one pass and written partitioned by report, so
+    ``folder/reports/report=<name>`` holds each report as its own table.  The returned long
+    table is read back from those files.
     """
     spark = parsed.sparkSession
-    paths = []
-    for name in REPORT_NAMES:
-        path = f"{folder}/report={name}"
-        write_parquet(report_counts(parsed, name), path)
-        paths.append(path)
+    reports = f"{folder}/reports"
+    all_report_counts(parsed).write.mode("overwrite").partitionBy("report").parquet(reports)
     write_parquet(protocols(parsed), f"{folder}/protocols")
     write_parquet(largest_response(parsed), f"{folder}/largest_response")
-    out = None
-    for path in paths:
-        part = read_parquet(spark, path)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return spark.read.schema("key string, count bigint, report string").parquet(reports).select(
+        "report", "key", "count"
+    )
 
 
 # --- jobs over a folder of source tables -----------------------------------------------------

@@ -41,10 +41,20 @@ def stream_tokens(value: Column, separator: str = NON_WORD) -> Column:
 
 
 def read_line_stream(
-    spark: SparkSession, folder: str, schema: str, source_glob: str | None = None, files_per_batch: int = 1
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    source_glob: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """A Parquet folder as a stream of rows, ``files_per_batch`` new files per micro-batch."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """A Parquet folder as a stream of rows.
+
+    Each micro-batch takes the files that arrived since the last one, at most
+    ``files_per_batch`` of them when given (to bound batch size during a backlog).
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if source_glob:
         reader = reader.option("pathGlobFilter", source_glob)
     return reader.parquet(folder)

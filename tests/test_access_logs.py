@@ -72,3 +72,13 @@ def test_edge_lines(spark):
 def test_parse_quality(spark, tables):
     src = table_dir(tables)
     assert_same_bag(al.log_parse_quality(spark, src), duck_rows(src, al.PARSE_QUALITY_SQL))
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_each_report_equals_single_report(spark, tables):
+    src = table_dir(tables)
+    parsed = al._parsed(spark, src)
+    combined = al.all_report_counts(parsed)
+    for name in al.REPORT_NAMES:
+        single = al.report_counts(parsed, name).collect()
+        assert_same_bag(combined.where(combined.report == name), [tuple(r) for r in single])
