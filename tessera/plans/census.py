@@ -24,7 +24,7 @@ from tessera.functions.columns import count_or_zero, percent_of, strict_int
 from tessera.operators.aggregates import pivot_on
 from tessera.operators.joins import join_group_total
 from tessera.session import job_path
-from tessera.sources.readers import read_parquet, read_source
+from tessera.sources.readers import parse_csv_column, read_parquet, read_source
 from tessera.sources.writers import write_parquet
 
 # The header line that starts every extract file.
@@ -63,18 +63,14 @@ def split_census(lines: DataFrame, header: str = CENSUS_HEADER) -> DataFrame:
     Adds ``__line`` (the raw text) and ``__shape_ok`` (exactly twelve fields).  Blank fields
     (empty or ``""``) read as NULL.
     """
-    parsed = _data_lines(lines, header).select(
-        F.col("value").alias("__line"),
-        F.from_csv(
-            F.col("value"),
-            _TEXT_SCHEMA,
-            {"sep": ";", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "__corrupt"},
-        ).alias("__r"),
+    data = _data_lines(lines, header).withColumn("__line", F.col("value"))
+    parsed = parse_csv_column(
+        data, _TEXT_SCHEMA, corrupt_column="__corrupt", keep=["__line"], sep=";"
     )
     return parsed.select(
         "__line",
-        *[F.col(f"__r.{c}").alias(c) for c in CENSUS_COLUMNS],
-        F.col("__r.__corrupt").isNull().alias("__shape_ok"),
+        *CENSUS_COLUMNS,
+        F.col("__corrupt").isNull().alias("__shape_ok"),
     )
 
 

@@ -205,12 +205,17 @@ def parse_csv_column(
     schema: StructType | str,
     column: str = "value",
     corrupt_column: str | None = None,
+    keep: Sequence[str] = (),
     **options: str,
 ) -> DataFrame:
     """Parse a column of CSV text with Spark's CSV parser (``from_csv``), one row per line.
 
     Quotes are honoured.  When ``corrupt_column`` is given, the schema must end with that
     string field and lines whose field count or types do not fit keep their raw text there.
+    ``keep`` columns of ``lines`` are passed through in front of the parsed ones.
+
+    The parsed struct is expanded by a one-row ``inline`` generator.  Selecting its fields
+    directly would let the optimizer split the parse into one ``from_csv`` per field.
     """
     opts = dict(options)
     if corrupt_column:
@@ -218,4 +223,4 @@ def parse_csv_column(
     if isinstance(schema, StructType):
         schema = schema.simpleString()[len("struct<"):-1].replace(":", " ")
     parsed = F.from_csv(F.col(column), schema, opts)
-    return lines.select(parsed.alias("__row")).select("__row.*")
+    return lines.select(*keep, F.inline(F.array(parsed)))
