@@ -297,7 +297,7 @@ def log_404_per_day(spark: SparkSession, source_dir: str, with_year: bool = Fals
     return not_found_per_day(_parsed(spark, source_dir), with_year)
 
 
-# --- reference SQL (DuckDB dialect) ----------------------------------------------------------
+# --- checking SQL (DuckDB dialect) -----------------------------------------------------------
 
 PARSED_LOG_SQL = r"""
 WITH m AS (

@@ -297,7 +297,7 @@ def calls_by_area_and_zip(spark: SparkSession, source_dir: str) -> DataFrame:
     return by_area_and_zip(read_calls(spark, source_dir))
 
 
-# --- reference SQL (DuckDB dialect) ----------------------------------------------------------
+# --- checking SQL (DuckDB dialect) -----------------------------------------------------------
 
 _KEPT = (
     "CallNumber, UnitID, IncidentNumber, CallType, CallFinalDisposition, Address, City, Zipcode, "

@@ -310,7 +310,7 @@ def census_selected_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return selected_totals(clean_rows(spark, source_dir))
 
 
-# --- reference SQL (DuckDB dialect) ----------------------------------------------------------
+# --- checking SQL (DuckDB dialect) -----------------------------------------------------------
 
 _F = r'("[^"]*"|[^;"]*)'
 _SPLIT_PATTERN = "^" + ";".join([_F] * 12) + "$"

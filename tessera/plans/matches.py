@@ -80,7 +80,7 @@ def match_seasons_played(
     return seasons_played(_matches(spark, source_dir), teams)
 
 
-# --- reference SQL (DuckDB dialect) ----------------------------------------------------------
+# --- checking SQL (DuckDB dialect) -----------------------------------------------------------
 
 _PARTS = "string_split(value, '::')"
 RESULTS_SQL = f"""

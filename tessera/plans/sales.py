@@ -193,7 +193,7 @@ def sales_duplicate_bills(spark: SparkSession, source_dir: str) -> DataFrame:
     return duplicate_bills(hashed_bills(read_source(spark, source_dir, "order_bills")))
 
 
-# --- reference SQL (DuckDB dialect) over tables registered under their own names -------------
+# --- checking SQL (DuckDB dialect) over tables registered under their own names --------------
 
 OVERVIEW_SQL = """
 SELECT (SELECT count(*) FROM products) AS n_products,

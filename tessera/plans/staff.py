@@ -100,7 +100,7 @@ def staff_manager_join(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_managers(read_source(spark, source_dir, "employees"))
 
 
-# --- reference SQL (DuckDB dialect) ----------------------------------------------------------
+# --- checking SQL (DuckDB dialect) -----------------------------------------------------------
 
 _KEY = (
     "CASE WHEN regexp_full_match(trim(e.emp_dept_id, ' '), '[+-]?[0-9]+') "

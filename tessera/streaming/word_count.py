@@ -191,7 +191,7 @@ def text_window_word_count_stream(spark: SparkSession, source_dir: str) -> DataF
     return run_window_word_counts(spark, source_dir)
 
 
-# --- reference SQL (DuckDB dialect) ----------------------------------------------------------
+# --- checking SQL (DuckDB dialect) -----------------------------------------------------------
 
 _STREAM_TOKENS = (
     "SELECT unnest(regexp_split_to_array(value, '[^A-Za-z0-9_]')) AS word, received_at FROM text_lines"

@@ -33,7 +33,7 @@ def test_daily_products_order(spark, tables):
     assert_same_list(sales.sales_daily_products(spark, src), duck_rows(src, sales.DAILY_PRODUCTS_SQL))
 
 
-def _reference_hash(order_id, text):
+def _hashlib_hash(order_id, text):
     if text is None:
         return None
     if order_id % 2 == 0:
@@ -58,7 +58,7 @@ def test_conditional_hash_edge_rows(spark):
     ]
     df = spark.createDataFrame(rows, "order_id long, text string")
     got = df.select("order_id", conditional_hash("order_id", "text").alias("h")).collect()
-    assert {(r.order_id, r.h) for r in got} == {(o, _reference_hash(o, t)) for o, t in rows}
+    assert {(r.order_id, r.h) for r in got} == {(o, _hashlib_hash(o, t)) for o, t in rows}
 
 
 def test_seller_ranks_ties_and_zero_targets(spark):
