@@ -5,9 +5,8 @@ and ``departments(dept_name, dept_id)``.
 
 An employee's department key is ``emp_dept_id`` without edge spaces, read as an integer;
 NULL or non-integer text matches nothing.  The key is computed once as a typed column so the
-join compares integers to integers.  ``departments`` is a small lookup: inner, left, semi and
-anti joins broadcast it after a size check; right and full joins must keep unmatched lookup
-rows and use a shuffle join instead.
+join compares integers to integers.  ``departments`` is a small lookup, broadcast after a size
+check for every join type (see :func:`join_departments`).
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import trimmed_int
-from tessera.operators.joins import bounded_broadcast, parent_join
+from tessera.operators.joins import fits_broadcast, parent_join
 from tessera.sources.readers import read_source
 
 EMPLOYEE_COLUMNS = (
@@ -28,20 +27,45 @@ def _keyed(employees: DataFrame) -> DataFrame:
     return employees.withColumn("__dept_key", trimmed_int("emp_dept_id"))
 
 
-def join_departments(employees: DataFrame, departments: DataFrame, how: str) -> DataFrame:
+def join_departments(
+    employees: DataFrame, departments: DataFrame, how: str, max_lookup_rows: int = 100_000
+) -> DataFrame:
     """Employees joined to departments on the typed key with join type ``how``.
 
     Inner and outer joins return the employee columns then ``dept_name, dept_id``; semi and
     anti joins return only the employee columns.
+
+    When the department list is a small lookup (checked), every join type is built on a
+    broadcast of it.  Right and full joins are then the inner (or left) join plus the
+    departments that no employee key matches, found against the distinct employee keys, so
+    no employee row is shuffled and a department holding most employees cannot overload a
+    task.  A large department table falls back to Spark's shuffle joins.
     """
     dept = departments.select("dept_name", "dept_id")
-    if how in ("inner", "left", "left_semi", "left_anti"):
-        dept = bounded_broadcast(dept)
     emp = _keyed(employees)
-    joined = emp.join(dept, emp["__dept_key"] == dept["dept_id"], how)
+    if not fits_broadcast(dept, max_lookup_rows):
+        joined = emp.join(dept, emp["__dept_key"] == dept["dept_id"], how)
+        if how in ("left_semi", "left_anti"):
+            return joined.select(*EMPLOYEE_COLUMNS)
+        return joined.select(*EMPLOYEE_COLUMNS, "dept_name", "dept_id")
+    small = F.broadcast(dept)
     if how in ("left_semi", "left_anti"):
-        return joined.select(*EMPLOYEE_COLUMNS)
-    return joined.select(*EMPLOYEE_COLUMNS, "dept_name", "dept_id")
+        return emp.join(small, emp["__dept_key"] == small["dept_id"], how).select(*EMPLOYEE_COLUMNS)
+    base = "left" if how in ("left", "full") else "inner"
+    joined = emp.join(small, emp["__dept_key"] == small["dept_id"], base).select(
+        *EMPLOYEE_COLUMNS, "dept_name", "dept_id"
+    )
+    if how in ("inner", "left"):
+        return joined
+    keys = emp.where(F.col("__dept_key").isNotNull()).select(
+        F.col("__dept_key").alias("dept_id")
+    ).distinct()
+    unmatched = dept.join(keys, "dept_id", "left_anti").select(
+        *[F.lit(None).cast(t).alias(c) for c, t in employees.select(*EMPLOYEE_COLUMNS).dtypes],
+        "dept_name",
+        "dept_id",
+    )
+    return joined.unionByName(unmatched)
 
 
 def with_managers(employees: DataFrame) -> DataFrame:

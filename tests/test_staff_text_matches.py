@@ -74,3 +74,14 @@ def test_top_words_rules(spark):
     stop = spark.createDataFrame([("the",), ("The",), ("on",)], "word string")
     got = [(r.word, r["count"]) for r in text.top_words(lines, stop).collect()]
     assert got == [("cat", 4), ("cats", 1), ("dog", 1), ("mat", 1), ("sat", 1)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full", "left_semi", "left_anti"])
+def test_broadcast_and_shuffle_forms_agree(spark, how):
+    src = table_dir("odd")
+    emps = spark.read.parquet(f"{src}/employees.parquet")
+    depts = spark.read.parquet(f"{src}/departments.parquet")
+    small = staff.join_departments(emps, depts, how)
+    shuffled = staff.join_departments(emps, depts, how, max_lookup_rows=1)
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    assert_same_bag(small, [tuple(r) for r in shuffled.collect()])
