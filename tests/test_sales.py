@@ -95,3 +95,16 @@ def test_avg_revenue_plan_aggregates_before_join(spark):
     assert "PushedFilters: [IsNotNull(product_id), IsNotNull(num_pieces_sold)]" in plan
     assert "ReadSchema: struct<product_id:bigint,num_pieces_sold:int>" in plan
     assert F is not None
+
+
+def test_sql_function_matches_column_expression(spark):
+    from tessera.functions.sql_functions import register_bill_hash
+
+    name = register_bill_hash(spark)
+    orders = spark.read.parquet(f"{table_dir('odd')}/order_bills.parquet")
+    orders.createOrReplaceTempView("bills_for_sql_function")
+    via_sql = spark.sql(
+        f"SELECT order_id, {name}(order_id, bill_raw_text) AS hashed_bill FROM bills_for_sql_function"
+    )
+    assert "PythonUDF" not in via_sql._jdf.queryExecution().executedPlan().toString()
+    assert_same_bag(via_sql, [tuple(r) for r in sales.hashed_bills(orders).collect()])
