@@ -187,6 +187,16 @@ def by_area_and_zip(calls: DataFrame) -> DataFrame:
     )
 
 
+def units_per_call(typed: DataFrame) -> DataFrame:
+    """Per call: distinct dispatch rows (copies of a row count once) and the first and last
+    time a unit became available."""
+    return typed.groupBy("CallNumber").agg(
+        F.count_distinct("RowID").alias("n_units"),
+        F.min("AvailableDtTS").alias("first_available"),
+        F.max("AvailableDtTS").alias("last_available"),
+    )
+
+
 def export(typed: DataFrame, folder: str) -> DataFrame:
     """Write Parquet, JSON lines and CSV with a header under ``folder``; return Parquet read back."""
     write_parquet(typed, f"{folder}/parquet")
@@ -293,6 +303,10 @@ def calls_by_week(spark: SparkSession, source_dir: str, year: int = 2018) -> Dat
     return by_week(_typed(spark, source_dir), year)
 
 
+def calls_units_per_call(spark: SparkSession, source_dir: str) -> DataFrame:
+    return units_per_call(_typed(spark, source_dir))
+
+
 def calls_by_area_and_zip(spark: SparkSession, source_dir: str) -> DataFrame:
     return by_area_and_zip(read_calls(spark, source_dir))
 
@@ -354,3 +368,8 @@ BY_WEEK_SQL = (
 BY_AREA_AND_ZIP_SQL = (
     "SELECT Neighborhood, Zipcode, count(*) AS count FROM fire_calls GROUP BY 1, 2"
 )
+UNITS_PER_CALL_SQL = f"""
+SELECT CallNumber, count(DISTINCT RowID) AS n_units, min(AvailableDtTS) AS first_available,
+       max(AvailableDtTS) AS last_available
+FROM {_T} GROUP BY CallNumber
+"""

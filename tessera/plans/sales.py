@@ -99,6 +99,31 @@ def quota_share(orders: DataFrame, sellers: DataFrame) -> DataFrame:
     return joined.select("seller_id", F.try_divide(mean_pieces, target).alias("avg_quota_share"))
 
 
+def daily_target_attainment(orders: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per seller and date: pieces sold, the daily target and pieces / target.
+
+    Copies of an order row (same ``order_id``) count once.  The ratio is NULL for a zero or
+    NULL target.  Pieces are summed per (seller, date) before the seller list (a checked
+    small lookup) is joined, so the busiest seller never reaches a join task as raw rows.
+    """
+    unique_orders = orders.dropDuplicates(["order_id"])
+    per_day = (
+        unique_orders.where(F.col("seller_id").isNotNull())
+        .groupBy("seller_id", "date")
+        .agg(F.sum("num_pieces_sold").alias("pieces"))
+    )
+    lookup = bounded_broadcast(sellers.select("seller_id", "daily_target"))
+    joined = per_day.join(lookup, "seller_id", "inner")
+    target = F.when(F.col("daily_target") != 0, F.col("daily_target").cast("double"))
+    return joined.select(
+        "seller_id",
+        "date",
+        "pieces",
+        "daily_target",
+        F.try_divide(F.col("pieces").cast("double"), target).alias("attainment"),
+    )
+
+
 def _seller_totals(orders: DataFrame) -> DataFrame:
     return (
         orders.where(
@@ -174,6 +199,12 @@ def sales_quota_share(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def sales_daily_target_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return daily_target_attainment(
+        read_source(spark, source_dir, "order_bills"), read_source(spark, source_dir, "sellers")
+    )
+
+
 def sales_seller_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
     return seller_rank_pairs(read_source(spark, source_dir, "order_bills"))
 
@@ -258,3 +289,10 @@ DUPLICATE_BILLS_SQL = f"""
 SELECT hashed_bill, count(*) AS count FROM ({CONDITIONAL_HASH_SQL})
 WHERE hashed_bill IS NOT NULL GROUP BY hashed_bill HAVING count(*) > 1
 """
+DAILY_TARGET_ATTAINMENT_SQL = """
+WITH o AS (SELECT * FROM order_bills QUALIFY row_number() OVER (PARTITION BY order_id) = 1)
+SELECT o.seller_id, o.date, sum(o.num_pieces_sold) AS pieces, s.daily_target,
+       CAST(sum(o.num_pieces_sold) AS DOUBLE) / nullif(s.daily_target, 0) AS attainment
+FROM o JOIN sellers s ON o.seller_id = s.seller_id
+GROUP BY o.seller_id, o.date, s.daily_target
+"""

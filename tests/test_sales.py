@@ -17,6 +17,7 @@ CASES = [
     (sales.sales_seller_ranks_for_product, sales.SELLER_RANKS_FOR_PRODUCT_0_SQL),
     (sales.bill_conditional_hash, sales.CONDITIONAL_HASH_SQL),
     (sales.sales_duplicate_bills, sales.DUPLICATE_BILLS_SQL),
+    (sales.sales_daily_target_attainment, sales.DAILY_TARGET_ATTAINMENT_SQL),
 ]
 
 
