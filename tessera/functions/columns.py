@@ -90,6 +90,11 @@ def parse_timestamp(c: ColumnOrName, fmt: str) -> Column:
     return F.try_to_timestamp(col(c), F.lit(fmt))
 
 
+def parse_date(c: ColumnOrName, fmt: str) -> Column:
+    """Date from text in ``fmt``; wrong shape or impossible dates give NULL."""
+    return F.try_to_date(col(c), F.lit(fmt))
+
+
 # --- arithmetic ------------------------------------------------------------------------------
 
 def percent_of(part: ColumnOrName, total: ColumnOrName, scale: int = 2) -> Column:

@@ -62,10 +62,12 @@ def write_partitioned(
 ) -> str:
     """Write a folder tree with one level per key (``key=value``), replacing earlier output.
 
-    Rows are first hash-repartitioned by the keys so each task writes the files of a few
-    partition folders instead of every task writing a small file into every folder.
+    Rows are first rebalanced by the keys (the ``rebalance`` hint), so each task writes the
+    files of a few partition folders instead of every task writing a small file into every
+    folder; adaptive execution splits the partition of a key that holds a large share of the
+    rows over several tasks (several files in its folder) and merges tiny ones.
     """
-    writer = df.repartition(*keys).write.mode(mode).partitionBy(*keys).format(fmt)
+    writer = df.hint("rebalance", *keys).write.mode(mode).partitionBy(*keys).format(fmt)
     if fmt == "csv":
         writer = writer.option("header", header).option("emptyValue", '""')
     writer.save(path)

@@ -97,3 +97,17 @@ def test_views_over_files_agree(spark, clean_expected):
     for view in ct.FILE_VIEWS:
         typed = spark.sql(f"SELECT {', '.join(cs.CENSUS_COLUMNS)} FROM {view}")
         assert_same_bag(typed, clean_expected)
+
+
+def test_load_file_into_copies_rows(spark):
+    from tessera.sources import catalog
+
+    folder = fresh_path(spark, "test-load")
+    spark.createDataFrame([("a",), ("b",)], "value string").write.text(folder)
+    spark.sql("CREATE DATABASE IF NOT EXISTS census")
+    catalog.drop_table(spark, "census.load_test")
+    catalog.create_table(spark, "census.load_test", "value string")
+    catalog.load_file_into(spark, folder, "census.load_test")
+    catalog.load_file_into(spark, folder, "census.load_test")
+    assert spark.table("census.load_test").count() == 4
+    assert spark.read.text(folder).count() == 2
