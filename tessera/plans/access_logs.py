@@ -19,7 +19,7 @@ host that sends a tenth of all traffic is pre-combined inside each map task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import parse_timestamp
@@ -171,6 +171,47 @@ def parse_quality(parsed: DataFrame) -> DataFrame:
     )
 
 
+def sessions(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits per host: requests split wherever two consecutive requests of the host are more
+    than ``gap_minutes`` apart.  One row per visit with its first and last request time and
+    request count.
+
+    A window over all requests of a host would put a host that sends a large share of the
+    traffic into a single task.  Here time is cut into buckets one gap long: the windows run
+    per (host, bucket), and a request's predecessor is found in its own bucket or as the
+    latest request of the previous bucket (anything earlier is necessarily more than a gap
+    away).  A visit that started in an earlier bucket is carried forward by a window over
+    per-bucket summaries, which has one row per bucket a host was active in, however many
+    requests it sent.
+    """
+    gap = gap_minutes * 60 * 1_000_000
+    reqs = valid_requests(parsed).select(
+        "host", "ts", F.unix_micros("ts").alias("t"), F.floor(F.unix_micros("ts") / gap).alias("b")
+    )
+    last_in_bucket = reqs.groupBy("host", "b").agg(F.max("t").alias("prev_bucket_last"))
+    shifted = last_in_bucket.select("host", (F.col("b") + 1).alias("b"), "prev_bucket_last")
+    in_bucket = Window.partitionBy("host", "b").orderBy("t")
+    flagged = reqs.join(shifted, ["host", "b"], "left").withColumn(
+        "prev", F.coalesce(F.lag("t").over(in_bucket), F.col("prev_bucket_last"))
+    ).withColumn("is_start", F.col("prev").isNull() | (F.col("t") - F.col("prev") > gap))
+    start_here = F.when(F.col("is_start"), F.col("t"))
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flagged = flagged.withColumn("bucket_start", F.max(start_here).over(running))
+    summary = flagged.groupBy("host", "b").agg(F.max(start_here).alias("last_start"))
+    earlier = Window.partitionBy("host").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(
+        "host", "b", F.last("last_start", ignorenulls=True).over(earlier).alias("carried_start")
+    )
+    assigned = flagged.join(carried, ["host", "b"], "inner").withColumn(
+        "session", F.coalesce("bucket_start", "carried_start")
+    )
+    return assigned.groupBy("host", "session").agg(
+        F.min("ts").alias("session_start"),
+        F.max("ts").alias("session_end"),
+        F.count(F.lit(1)).alias("n_requests"),
+    ).select("host", "session_start", "session_end", "n_requests")
+
+
 REPORT_NAMES = ("status", "method", "host", "resource", "hour", "day", "404_day")
 
 
@@ -261,6 +302,10 @@ def log_parse_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return parse_quality(_parsed(spark, source_dir))
 
 
+def log_sessions(spark: SparkSession, source_dir: str, gap_minutes: int = 30) -> DataFrame:
+    return sessions(_parsed(spark, source_dir), gap_minutes)
+
+
 def log_protocols(spark: SparkSession, source_dir: str) -> DataFrame:
     return protocols(_parsed(spark, source_dir))
 
@@ -367,3 +412,16 @@ SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE NOT is_valid) AS n
        count(*) FILTER (WHERE line = '') AS n_blank
 FROM ({PARSED_LOG_SQL}) GROUP BY file_name
 """
+SESSIONS_SQL = f"""
+WITH r AS (SELECT host, ts FROM {_VALID}),
+g AS (SELECT host, ts,
+             CASE WHEN lag(ts) OVER (PARTITION BY host ORDER BY ts) IS NULL
+                    OR ts - lag(ts) OVER (PARTITION BY host ORDER BY ts) > INTERVAL 30 MINUTE
+                  THEN 1 ELSE 0 END AS is_start
+      FROM r),
+s AS (SELECT host, ts, sum(is_start) OVER (PARTITION BY host ORDER BY ts
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS k
+      FROM g)
+SELECT host, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_requests
+FROM s GROUP BY host, k
+"""

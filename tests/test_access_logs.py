@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import access_logs as al
 from tests.conftest import TABLE_SETS, assert_same_bag, assert_same_list, duck_rows, table_dir
@@ -82,3 +83,43 @@ def test_each_report_equals_single_report(spark, tables):
     for name in al.REPORT_NAMES:
         single = al.report_counts(parsed, name).collect()
         assert_same_bag(combined.where(combined.report == name), [tuple(r) for r in single])
+
+
+def _python_sessions(rows, gap_seconds=1800):
+    """Brute-force visits: sort each host's request times and cut at gaps over the limit."""
+    by_host = {}
+    for host, ts in rows:
+        by_host.setdefault(host, []).append(ts)
+    out = []
+    for host, times in by_host.items():
+        times.sort()
+        start = prev = times[0]
+        n = 0
+        for t in times:
+            if n and (t - prev).total_seconds() > gap_seconds:
+                out.append((host, start, prev, n))
+                start, n = t, 0
+            n += 1
+            prev = t
+        out.append((host, start, prev, n))
+    return out
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_sessions_match_brute_force_and_sql(spark, tables):
+    src = table_dir(tables)
+    got = al.log_sessions(spark, src)
+    valid = al._parsed(spark, src).where("is_valid").select("host", "ts").collect()
+    assert_same_bag(got, _python_sessions([tuple(r) for r in valid]))
+    assert_same_bag(got, duck_rows(src, al.SESSIONS_SQL))
+
+
+def test_sessions_across_bucket_boundaries(spark):
+    base = dt.datetime(2023, 1, 1, 0, 0, 0)
+    minutes = [0, 29, 58, 87, 118, 149.5, 150, 400, 430]
+    rows = [("h", base + dt.timedelta(minutes=m)) for m in minutes] + [("g", base), ("g", base)]
+    parsed = spark.createDataFrame(rows, "host string, ts timestamp").withColumn("is_valid", F.lit(True))
+    got = sorted((r.host, r.n_requests) for r in al.sessions(parsed).collect())
+    assert got == sorted([(h, n) for h, _, _, n in _python_sessions(rows)])
+    # Gaps of 29, 29, 29, 31, 31.5, 0.5, 250 and 30 minutes: visits of 4, 1, 2 and 2 requests.
+    assert got == [("g", 2), ("h", 1), ("h", 2), ("h", 2), ("h", 4)]
