@@ -177,38 +177,42 @@ def sessions(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
     request count.
 
     A window over all requests of a host would put a host that sends a large share of the
-    traffic into a single task.  Here time is cut into buckets one gap long: the windows run
-    per (host, bucket), and a request's predecessor is found in its own bucket or as the
-    latest request of the previous bucket (anything earlier is necessarily more than a gap
-    away).  A visit that started in an earlier bucket is carried forward by a window over
-    per-bucket summaries, which has one row per bucket a host was active in, however many
-    requests it sent.
+    traffic into a single task.  Instead time is cut into buckets one gap long and requests
+    are shuffled once, by (host, bucket).  Inside a bucket a window cuts the requests into
+    segments at gaps and the segments are aggregated where they are.  Segments are then
+    linked across buckets by a per-host window over segments: a host has at most two
+    segments per bucket it was active in (a visit ends only after a gap), so that window is
+    bounded by the time span, not by the number of requests.
     """
     gap = gap_minutes * 60 * 1_000_000
-    reqs = valid_requests(parsed).select(
-        "host", "ts", F.unix_micros("ts").alias("t"), F.floor(F.unix_micros("ts") / gap).alias("b")
-    )
-    last_in_bucket = reqs.groupBy("host", "b").agg(F.max("t").alias("prev_bucket_last"))
-    shifted = last_in_bucket.select("host", (F.col("b") + 1).alias("b"), "prev_bucket_last")
+    t = F.unix_micros("ts")
+    reqs = valid_requests(parsed).select("host", "ts", t.alias("t"), F.floor(t / gap).alias("b"))
     in_bucket = Window.partitionBy("host", "b").orderBy("t")
-    flagged = reqs.join(shifted, ["host", "b"], "left").withColumn(
-        "prev", F.coalesce(F.lag("t").over(in_bucket), F.col("prev_bucket_last"))
-    ).withColumn("is_start", F.col("prev").isNull() | (F.col("t") - F.col("prev") > gap))
-    start_here = F.when(F.col("is_start"), F.col("t"))
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = flagged.withColumn("bucket_start", F.max(start_here).over(running))
-    summary = flagged.groupBy("host", "b").agg(F.max(start_here).alias("last_start"))
-    earlier = Window.partitionBy("host").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(
-        "host", "b", F.last("last_start", ignorenulls=True).over(earlier).alias("carried_start")
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gap_start = F.when(F.col("t") - F.col("prev") > gap, F.col("t"))
+    rows = reqs.withColumn("prev", F.lag("t").over(in_bucket)).withColumn(
+        "segment", F.coalesce(F.max(gap_start).over(so_far), F.lit(-1))
+    )
+    segments = rows.groupBy("host", "b", "segment").agg(
+        F.min("t").alias("first"),
+        F.max("t").alias("last"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("n"),
     )
-    assigned = flagged.join(carried, ["host", "b"], "inner").withColumn(
-        "session", F.coalesce("bucket_start", "carried_start")
+    along = Window.partitionBy("host").orderBy("first")
+    prev_last = F.lag("last").over(along)
+    starts = F.when(prev_last.isNull() | (F.col("first") - prev_last > gap), F.col("first"))
+    linked = segments.withColumn("starts", starts).withColumn(
+        "visit",
+        F.last("starts", ignorenulls=True).over(
+            along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
     )
-    return assigned.groupBy("host", "session").agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("n_requests"),
+    return linked.groupBy("host", "visit").agg(
+        F.min("first_ts").alias("session_start"),
+        F.max("last_ts").alias("session_end"),
+        F.sum("n").alias("n_requests"),
     ).select("host", "session_start", "session_end", "n_requests")
 
 
