@@ -20,7 +20,7 @@ from tessera.functions.columns import parse_timestamp
 from tessera.operators.ranking import top_k
 from tessera.session import job_path
 from tessera.sources import catalog
-from tessera.sources.readers import read_avro, read_csv_inferred, read_parquet
+from tessera.sources.readers import read_avro, read_csv_exact, read_csv_inferred, read_parquet
 from tessera.sources.writers import write_avro, write_csv, write_json, write_parquet
 
 # Declared schema of the dispatch rows.
@@ -208,7 +208,7 @@ def export(typed: DataFrame, folder: str) -> DataFrame:
 def read_export(spark: SparkSession, folder: str, fmt: str, schema: str) -> DataFrame:
     """Read one format of :func:`export` back with the typed schema."""
     if fmt == "csv":
-        return spark.read.schema(schema).csv(f"{folder}/csv", header=True, escape='"')
+        return read_csv_exact(spark, f"{folder}/csv", schema)
     if fmt == "json":
         return spark.read.schema(schema).json(f"{folder}/json")
     return spark.read.schema(schema).parquet(f"{folder}/parquet")

@@ -32,7 +32,7 @@ from tessera.plans.census import (
 )
 from tessera.session import fresh_path, job_path, persisted
 from tessera.sources import catalog
-from tessera.sources.readers import read_source
+from tessera.sources.readers import CSV_EXACT_READ, read_csv_exact, read_source
 from tessera.sources.writers import write_csv, write_json, write_parquet, write_partitioned
 
 DATABASE = "census"
@@ -142,7 +142,7 @@ def export_partitioned(clean: DataFrame, folder: str) -> DataFrame:
 
 def read_partitioned_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read the CSV tree of :func:`export_partitioned` with the same schema."""
-    return spark.read.schema(PARTITIONED_SCHEMA).csv(f"{folder}/csv", header=True)
+    return read_csv_exact(spark, f"{folder}/csv", PARTITIONED_SCHEMA)
 
 
 def external_table_over_growing_folder(
@@ -157,7 +157,9 @@ def external_table_over_growing_folder(
     definition is dropped at the end and the files stay."""
     write_csv(first, folder)
     catalog.drop_table(spark, table)
-    catalog.create_table(spark, table, CENSUS_SCHEMA, fmt="csv", location=folder)
+    catalog.create_table(
+        spark, table, CENSUS_SCHEMA, fmt="csv", location=folder, options=CSV_EXACT_READ
+    )
     before = spark.table(table).count()
     write_csv(later, folder, mode="append")
     catalog.refresh_table(spark, table)
@@ -184,7 +186,7 @@ def views_over_exports(clean: DataFrame, folder: str) -> dict[str, str]:
         ),
         "csv": catalog.create_view_over_files(
             spark, FILE_VIEWS[2], "csv", f"{folder}/csv", schema_ddl=CENSUS_SCHEMA,
-            options={"header": "true"},
+            options={"header": "true", **CSV_EXACT_READ},
         ),
     }
 
@@ -250,7 +252,7 @@ def census_external_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
         folder,
         f"{DATABASE}.census_external",
     )
-    return spark.read.schema(CENSUS_SCHEMA).csv(folder)
+    return read_csv_exact(spark, folder, CENSUS_SCHEMA, header=False)
 
 
 def census_view_over_files(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -55,6 +55,18 @@ def read_csv_schema(
     return spark.read.csv(path, schema=schema, header=header, **options)
 
 
+# Reader options matching ``writers.CSV_EXACT_WRITE``: no text is read as NULL except an
+# unquoted empty field, so a quoted empty string stays an empty string.
+CSV_EXACT_READ = {"nullValue": "\u0000"}
+
+
+def read_csv_exact(
+    spark: SparkSession, path: str, schema: StructType | str, header: bool = True
+) -> DataFrame:
+    """Read CSV written by ``writers.write_csv`` back to the same values (NULL vs empty kept)."""
+    return spark.read.csv(path, schema=schema, header=header, **CSV_EXACT_READ)
+
+
 def read_csv_untyped(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
     """Header-less CSV as string columns ``_c0, _c1, ...``; ``null_value`` text reads as NULL."""
     return spark.read.csv(path, header=False, nullValue=null_value)

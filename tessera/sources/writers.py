@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 from tessera.sources.readers import FormatUnavailable, format_available
 
 
+# Writer options that keep text exact: empty strings are written quoted (``""``) so they
+# read back apart from NULL (written unquoted-empty), and edge spaces are not trimmed.
+CSV_EXACT_WRITE = {
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_text(df: DataFrame, path: str, column: str | None = None) -> str:
     """One line per row of a single string column.  Fails if ``path`` already exists."""
     if column is not None:
@@ -28,15 +37,10 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overw
     """CSV files, replacing earlier output by default.
 
     Empty strings are written quoted (``""``) and NULLs unquoted-empty, so the two read back
-    apart; text holding separators or quotes is quoted and escaped.
+    apart (see ``readers.read_csv_exact``); edge spaces are kept; text holding separators or
+    quotes is quoted and escaped.
     """
-    (
-        df.write.mode(mode)
-        .option("header", header)
-        .option("emptyValue", '""')
-        .option("escapeQuotes", True)
-        .csv(path)
-    )
+    df.write.mode(mode).option("header", header).options(**CSV_EXACT_WRITE).csv(path)
     return path
 
 
@@ -69,7 +73,7 @@ def write_partitioned(
     """
     writer = df.hint("rebalance", *keys).write.mode(mode).partitionBy(*keys).format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", header).option("emptyValue", '""')
+        writer = writer.option("header", header).options(**CSV_EXACT_WRITE)
     writer.save(path)
     return path
 

@@ -111,3 +111,15 @@ def test_avro_export_fails_clearly_or_round_trips(spark):
     else:
         with pytest.raises(FormatUnavailable, match="avro"):
             fc.calls_avro_export(spark, src)
+
+
+def test_csv_round_trip_keeps_awkward_text(spark):
+    from tessera.sources.readers import read_csv_exact
+    from tessera.sources.writers import write_csv
+
+    # Made-up text with separators, quotes, backslashes, padding, empty and NULL values.
+    vals = ["a,b", 'say "hi"', "", None, "back\\slash", 'x\\"y', '"quoted"', " padded ", "\\N"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "i int, s string")
+    folder = job_path(spark, "test-csv-round-trip")
+    write_csv(df, folder, header=True)
+    assert_same_bag(read_csv_exact(spark, folder, "i int, s string"), [(i, v) for i, v in enumerate(vals)])
