@@ -20,7 +20,7 @@ from tessera.functions.columns import parse_timestamp
 from tessera.operators.ranking import top_k
 from tessera.session import job_path
 from tessera.sources import catalog
-from tessera.sources.readers import read_avro, read_csv_exact, read_csv_inferred, read_parquet
+from tessera.sources.readers import read_avro, read_csv_exact, read_csv_inferred, read_json, read_parquet
 from tessera.sources.writers import write_avro, write_csv, write_json, write_parquet
 
 # Declared schema of the dispatch rows.
@@ -210,7 +210,7 @@ def read_export(spark: SparkSession, folder: str, fmt: str, schema: str) -> Data
     if fmt == "csv":
         return read_csv_exact(spark, f"{folder}/csv", schema)
     if fmt == "json":
-        return spark.read.schema(schema).json(f"{folder}/json")
+        return read_json(spark, f"{folder}/json", schema)
     return spark.read.schema(schema).parquet(f"{folder}/parquet")
 
 

@@ -18,10 +18,13 @@ from tessera.sources.readers import FormatUnavailable, format_available
 
 # Writer options that keep text exact: empty strings are written quoted (``""``) so they
 # read back apart from NULL (written unquoted-empty), and edge spaces are not trimmed.
+# Timestamps are written with microseconds (the text formats default to milliseconds).
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CSV_EXACT_WRITE = {
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": TIMESTAMP_FORMAT,
 }
 
 
@@ -45,8 +48,9 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overw
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """JSON lines, replacing earlier output by default.  NULL fields are left out of a line."""
-    df.write.mode(mode).json(path)
+    """JSON lines, replacing earlier output by default.  NULL fields are left out of a line;
+    timestamps keep microseconds."""
+    df.write.mode(mode).option("timestampFormat", TIMESTAMP_FORMAT).json(path)
     return path
 
 
