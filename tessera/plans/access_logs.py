@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import parse_timestamp
 from tessera.operators.partitioning import spread
 from tessera.operators.ranking import top_k
-from tessera.session import job_path
+from tessera.session import output_path
 from tessera.sources.readers import read_parquet, read_source, read_text
 from tessera.sources.writers import write_parquet
 
@@ -293,13 +293,13 @@ def _parsed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def access_log_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = _lines(spark, source_dir)
-    return ingest(lines, job_path(spark, "access_log", "parsed"))
+    return ingest(lines, output_path(spark, source_dir, "access_log", "parsed"))
 
 
 def access_log_report(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = _lines(spark, source_dir)
-    parsed = ingest(lines, job_path(spark, "access_log_report", "parsed"))
-    return write_reports(parsed, job_path(spark, "access_log_report", "reports"))
+    parsed = ingest(lines, output_path(spark, source_dir, "access_log_report", "parsed"))
+    return write_reports(parsed, output_path(spark, source_dir, "access_log_report", "reports"))
 
 
 def log_parse_quality(spark: SparkSession, source_dir: str) -> DataFrame:

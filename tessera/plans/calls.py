@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import parse_timestamp
 from tessera.operators.ranking import top_k
-from tessera.session import job_path
+from tessera.session import output_path
 from tessera.sources import catalog
 from tessera.sources.readers import read_avro, read_csv_exact, read_csv_inferred, read_json, read_parquet
 from tessera.sources.writers import write_avro, write_csv, write_json, write_parquet
@@ -238,21 +238,23 @@ def _typed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def calls_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    path = job_path(spark, "calls", "typed")
+    path = output_path(spark, source_dir, "calls", "typed")
     write_parquet(_typed(spark, source_dir), path)
     return read_parquet(spark, path)
 
 
 def calls_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    return export(_typed(spark, source_dir), job_path(spark, "calls", "export"))
+    return export(_typed(spark, source_dir), output_path(spark, source_dir, "calls", "export"))
 
 
 def calls_avro_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    return avro_round_trip(_typed(spark, source_dir), job_path(spark, "calls", "avro"))[0]
+    return avro_round_trip(_typed(spark, source_dir), output_path(spark, source_dir, "calls", "avro"))[0]
 
 
 def calls_read_inferred(spark: SparkSession, source_dir: str) -> DataFrame:
-    return round_trip_inferred(read_calls(spark, source_dir), job_path(spark, "calls", "csv_inferred"))
+    return round_trip_inferred(
+        read_calls(spark, source_dir), output_path(spark, source_dir, "calls", "csv_inferred")
+    )
 
 
 def calls_excluding_type(spark: SparkSession, source_dir: str) -> DataFrame:

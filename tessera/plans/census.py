@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import count_or_zero, percent_of, strict_int
 from tessera.operators.aggregates import pivot_on
 from tessera.operators.joins import join_group_total
-from tessera.session import job_path
+from tessera.session import output_path
 from tessera.sources.readers import parse_csv_column, read_parquet, read_source
 from tessera.sources.writers import write_parquet
 
@@ -263,7 +263,7 @@ def clean_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def census_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = read_source(spark, source_dir, "census_lines")
-    return ingest_census(lines, job_path(spark, "census", "ingest"))
+    return ingest_census(lines, output_path(spark, source_dir, "census", "ingest"))
 
 
 def census_rejects(spark: SparkSession, source_dir: str) -> DataFrame:

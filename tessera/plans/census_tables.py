@@ -30,7 +30,7 @@ from tessera.plans.census import (
     selected_stats,
     split_census,
 )
-from tessera.session import fresh_path, job_path, persisted
+from tessera.session import fresh_path, job_path, output_path, persisted, source_key
 from tessera.sources import catalog
 from tessera.sources.readers import CSV_EXACT_READ, read_csv_exact, read_source
 from tessera.sources.writers import write_csv, write_json, write_parquet, write_partitioned
@@ -114,18 +114,39 @@ def rewrite_zero_blanks(spark: SparkSession, lines: DataFrame, database: str = D
     return spark.table(table)
 
 
+SOURCE_PROPERTY = "tessera.source"
+
+
 def partitioned_table(
-    spark: SparkSession, clean: DataFrame, database: str = DATABASE, table: str = "census_partitioned"
+    spark: SparkSession,
+    clean: DataFrame,
+    database: str = DATABASE,
+    table: str = "census_partitioned",
+    source: str | None = None,
 ) -> str:
     """Store clean rows in a Parquet table partitioned by district, then neighbourhood.
 
     Created if missing and filled by dynamic partition overwrite: only the partitions present
-    in ``clean`` are replaced.  Returns the qualified table name.
+    in ``clean`` are replaced.  ``source`` names the input the table is built from; it is
+    kept as a table property, and a table built from another input is dropped and rebuilt
+    rather than mixed.  Returns the qualified table name.
     """
     catalog.ensure_database(spark, database, _database_location(spark, database))
     name = f"{database}.{table}"
+    if (
+        source is not None
+        and spark.catalog.tableExists(name)
+        and catalog.table_property(spark, name, SOURCE_PROPERTY) != source
+    ):
+        catalog.drop_table(spark, name)
     if not spark.catalog.tableExists(name):
-        catalog.create_table(spark, name, PARTITIONED_SCHEMA, partition_by=PARTITION_KEYS)
+        catalog.create_table(
+            spark,
+            name,
+            PARTITIONED_SCHEMA,
+            partition_by=PARTITION_KEYS,
+            properties={SOURCE_PROPERTY: source} if source is not None else None,
+        )
     rows = clean.select(*DATA_COLUMNS, *PARTITION_KEYS)
     catalog.insert_dynamic_partitions(rows, name, PARTITION_KEYS)
     return name
@@ -221,24 +242,28 @@ def census_table_zero_blanks(spark: SparkSession, source_dir: str) -> DataFrame:
     return rewrite_zero_blanks(spark, _lines(spark, source_dir))
 
 
+def _stored(spark: SparkSession, source_dir: str) -> str:
+    return partitioned_table(spark, _clean(spark, source_dir), source=source_key(source_dir))
+
+
 def census_partitioned_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spark.table(partitioned_table(spark, _clean(spark, source_dir)))
+    return spark.table(_stored(spark, source_dir))
 
 
 def census_selected_stats(
     spark: SparkSession, source_dir: str, districts: Sequence[str] = SELECTED_DISTRICTS
 ) -> DataFrame:
-    table = partitioned_table(spark, _clean(spark, source_dir))
-    return selected_stats(spark.table(table), districts)
+    return selected_stats(spark.table(_stored(spark, source_dir)), districts)
 
 
 def catalog_listing(spark: SparkSession, source_dir: str) -> DataFrame:
-    table = partitioned_table(spark, _clean(spark, source_dir))
-    return column_listing(spark, table)
+    return column_listing(spark, _stored(spark, source_dir))
 
 
 def census_partitioned_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    return export_partitioned(_clean(spark, source_dir), job_path(spark, "census", "export"))
+    return export_partitioned(
+        _clean(spark, source_dir), output_path(spark, source_dir, "census", "export")
+    )
 
 
 def census_external_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -256,5 +281,7 @@ def census_external_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def census_view_over_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    views = views_over_exports(_clean(spark, source_dir), job_path(spark, "census", "files"))
+    views = views_over_exports(
+        _clean(spark, source_dir), output_path(spark, source_dir, "census", "files")
+    )
     return spark.sql(f"SELECT * FROM {views['csv']}")

@@ -9,6 +9,7 @@ test or a laptop run) gets a fresh temporary folder of its own.
 from __future__ import annotations
 
 import contextlib
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -50,6 +51,17 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), _ROOT_NAME, *parts])
 
 
+def source_key(source_dir: str) -> str:
+    """A short stable key for an input folder, to keep outputs of different inputs apart."""
+    return hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
+def output_path(spark: SparkSession, source_dir: str, *parts: str) -> str:
+    """A stable path for a job's output built from ``source_dir``: reruns on the same input
+    replace it, other inputs get their own."""
+    return job_path(spark, *parts, source_key(source_dir))
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder that no earlier run has used."""
     return job_path(spark, *parts, uuid.uuid4().hex)

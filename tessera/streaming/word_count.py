@@ -18,14 +18,13 @@ Both read a folder of files as a stream; ``source_glob`` picks the files.  Bound
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.session import job_path
+from tessera.session import output_path
 
 # Separators for stream tokens: anything that is not an ASCII letter, digit or underscore.
 NON_WORD = r"[^A-Za-z0-9_]"
@@ -142,8 +141,7 @@ def latest_window_counts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _stream_dirs(spark: SparkSession, name: str, source_dir: str) -> tuple[str, str]:
-    key = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    base = job_path(spark, "streams", name, key)
+    base = output_path(spark, source_dir, "streams", name)
     return f"{base}/output", f"{base}/checkpoint"
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import calls as fc
-from tessera.session import job_path
+from tessera.session import job_path, output_path
 from tests.conftest import TABLE_SETS, assert_same_bag, assert_same_list, duck_rows, table_dir
 
 ORDERED = [
@@ -48,7 +48,7 @@ def test_export_reads_back_in_every_format(spark, tables):
     typed = fc.calls_export(spark, src)
     expected = duck_rows(src, fc.TYPED_CALLS_SQL)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in typed.schema.fields)
-    folder = job_path(spark, "calls", "export")
+    folder = output_path(spark, src, "calls", "export")
     for fmt in ("json", "csv"):
         assert_same_bag(fc.read_export(spark, folder, fmt, schema), expected)
 

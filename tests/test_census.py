@@ -3,6 +3,7 @@ import csv
 import pytest
 
 from tessera.plans import census as cs
+from tessera.session import output_path
 from tests.conftest import TABLE_SETS, assert_same_bag, assert_same_list, duck_rows, table_dir
 
 BAG_CASES = [
@@ -70,7 +71,7 @@ def test_ingest_matches_python_csv(spark, tables):
     got = cs.census_ingest(spark, src)
     assert got.columns == list(cs.CENSUS_COLUMNS)
     assert_same_bag(got, want)
-    rejects = spark.read.parquet(cs.job_path(spark, "census", "ingest", "rejects"))
+    rejects = spark.read.parquet(output_path(spark, src, "census", "ingest") + "/rejects")
     assert_same_bag(rejects, want_rejects)
 
 

@@ -71,7 +71,7 @@ def test_partitioned_export_round_trips(spark, clean_expected):
     out = ct.census_partitioned_export(spark, src)
     assert tuple(out.columns) == ct.DATA_COLUMNS + ct.PARTITION_KEYS
     assert_same_bag(out, _as_partitioned(clean_expected))
-    csv_back = ct.read_partitioned_csv(spark, ct.job_path(spark, "census", "export"))
+    csv_back = ct.read_partitioned_csv(spark, ct.output_path(spark, src, "census", "export"))
     assert_same_bag(csv_back, _as_partitioned(clean_expected))
 
 
@@ -111,3 +111,12 @@ def test_load_file_into_copies_rows(spark):
     catalog.load_file_into(spark, folder, "census.load_test")
     assert spark.table("census.load_test").count() == 4
     assert spark.read.text(folder).count() == 2
+
+
+def test_partitioned_table_follows_its_source(spark):
+    small, odd = table_dir("sf0.001"), table_dir(SRC)
+    first = ct.census_partitioned_table(spark, small).count()
+    assert ct.census_partitioned_table(spark, odd).count() == len(
+        duck_rows(odd, f"SELECT 1 FROM ({cs.CLEAN_CENSUS_SQL})")
+    )
+    assert ct.census_partitioned_table(spark, small).count() == first
