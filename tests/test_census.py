@@ -110,3 +110,14 @@ def test_edge_rows(spark):
 def test_rejects_match_sql(spark, tables):
     src = table_dir(tables)
     assert_same_bag(cs.census_rejects(spark, src), duck_rows(src, cs.CENSUS_REJECTS_SQL))
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_join_totals_equal_window_totals(spark, tables):
+    src = table_dir(tables)
+    by_join = {
+        (r.desc_distrito, r.desc_barrio): r.total_espanoleshombres
+        for r in cs.census_total_by_join(spark, src).collect()
+    }
+    by_window = {(r.desc_distrito, r.desc_barrio): r.suma for r in cs.census_total_by_window(spark, src).collect()}
+    assert by_join == by_window

@@ -1,7 +1,6 @@
 import hashlib
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.functions.columns import conditional_hash
 from tessera.plans import sales
@@ -95,7 +94,6 @@ def test_avg_revenue_plan_aggregates_before_join(spark):
     plan = sales.sales_avg_revenue(spark, src)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(product_id), IsNotNull(num_pieces_sold)]" in plan
     assert "ReadSchema: struct<product_id:bigint,num_pieces_sold:int>" in plan
-    assert F is not None
 
 
 def test_sql_function_matches_column_expression(spark):
