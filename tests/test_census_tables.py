@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from tessera.plans import census as cs
 from tessera.plans import census_tables as ct
 from tessera.session import fresh_path
+from tessera.sources import catalog
 from tests.conftest import assert_same_bag, assert_same_list, duck_rows, table_dir
 
 SRC = "odd"
@@ -79,7 +80,7 @@ def test_external_table_sees_added_file_after_refresh(spark, clean_expected):
     src = table_dir(SRC)
     clean = cs.clean_rows(spark, src)
     folder = fresh_path(spark, "test-external")
-    spark.sql("CREATE DATABASE IF NOT EXISTS census")
+    catalog.ensure_database(spark, "census", fresh_path(spark, "test-db"))
     odd = clean.where(F.col("cod_distrito") % 2 == 1)
     even = clean.where(F.col("cod_distrito") % 2 == 0)
     before, after = ct.external_table_over_growing_folder(
@@ -100,11 +101,9 @@ def test_views_over_files_agree(spark, clean_expected):
 
 
 def test_load_file_into_copies_rows(spark):
-    from tessera.sources import catalog
-
     folder = fresh_path(spark, "test-load")
     spark.createDataFrame([("a",), ("b",)], "value string").write.text(folder)
-    spark.sql("CREATE DATABASE IF NOT EXISTS census")
+    catalog.ensure_database(spark, "census", fresh_path(spark, "test-db"))
     catalog.drop_table(spark, "census.load_test")
     catalog.create_table(spark, "census.load_test", "value string")
     catalog.load_file_into(spark, folder, "census.load_test")
@@ -120,3 +119,12 @@ def test_partitioned_table_follows_its_source(spark):
         duck_rows(odd, f"SELECT 1 FROM ({cs.CLEAN_CENSUS_SQL})")
     )
     assert ct.census_partitioned_table(spark, small).count() == first
+
+
+def test_foreign_database_is_never_dropped(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS someone_elses")
+    with pytest.raises(RuntimeError, match="not created by this application"):
+        catalog.recreate_database(spark, "someone_elses", fresh_path(spark, "test-db"))
+    with pytest.raises(RuntimeError, match="not created by this application"):
+        catalog.ensure_database(spark, "someone_elses", fresh_path(spark, "test-db"))
+    assert spark.catalog.databaseExists("someone_elses")
