@@ -215,8 +215,19 @@ def read_export(spark: SparkSession, folder: str, fmt: str, schema: str) -> Data
 
 
 def round_trip_inferred(calls: DataFrame, folder: str) -> DataFrame:
-    """Write rows as CSV with a header (empty text unquoted) and read back with inferred types."""
-    calls.write.mode("overwrite").option("header", True).option("emptyValue", "").csv(folder)
+    """Write rows as CSV with a header and read back with inferred types.
+
+    Empty text is written unquoted, so it reads back as NULL like a missing value; edge spaces
+    are kept.
+    """
+    (
+        calls.write.mode("overwrite")
+        .option("header", True)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(folder)
+    )
     return read_csv_inferred(calls.sparkSession, folder)
 
 
@@ -375,3 +386,24 @@ SELECT CallNumber, count(DISTINCT RowID) AS n_units, min(AvailableDtTS) AS first
        max(AvailableDtTS) AS last_available
 FROM {_T} GROUP BY CallNumber
 """
+
+def _int_or_text(column: str) -> str:
+    return f"TRY_CAST(NULLIF({column}, '') AS INTEGER) AS {column}"
+
+
+READ_INFERRED_SQL = f"""
+SELECT CallNumber, NULLIF(UnitID, '') AS UnitID, IncidentNumber, NULLIF(CallType, '') AS CallType,
+       NULLIF(CallDate, '') AS CallDate, NULLIF(WatchDate, '') AS WatchDate,
+       NULLIF(CallFinalDisposition, '') AS CallFinalDisposition,
+       NULLIF(AvailableDtTm, '') AS AvailableDtTm, NULLIF(Address, '') AS Address,
+       NULLIF(City, '') AS City, Zipcode, NULLIF(Battalion, '') AS Battalion,
+       {_int_or_text("StationArea")}, {_int_or_text("Box")},
+       NULLIF(OriginalPriority, '') AS OriginalPriority, NULLIF(Priority, '') AS Priority,
+       FinalPriority, ALSUnit, NULLIF(CallTypeGroup, '') AS CallTypeGroup, NumAlarms,
+       NULLIF(UnitType, '') AS UnitType, UnitSequenceInCallDispatch,
+       NULLIF(FirePreventionDistrict, '') AS FirePreventionDistrict,
+       {_int_or_text("SupervisorDistrict")}, NULLIF(Neighborhood, '') AS Neighborhood,
+       NULLIF(Location, '') AS Location, NULLIF(RowID, '') AS RowID,
+       CAST(CAST(Delay AS VARCHAR) AS DOUBLE) AS Delay
+FROM fire_calls
+"""

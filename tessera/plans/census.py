@@ -400,3 +400,24 @@ WHERE NOT shaped OR NOT ({" AND ".join(
     f"({_sql_field(c).rsplit(' AS ', 1)[0]}) IS NOT NULL" for c in CENSUS_COLUMNS if c not in NAME_COLUMNS
 )})
 """
+
+_REGEX_NAMES = "[" + ", ".join(f"'{c}'" for c in CENSUS_COLUMNS) + "]"
+
+
+def _regex_field(c: str) -> str:
+    raw = f"g.{c}"
+    if c in NAME_COLUMNS:
+        value = f"trim({raw}, ' ')"
+    elif c in COUNT_COLUMNS:
+        value = f"CASE WHEN {raw} = '' THEN 0 ELSE TRY_CAST({raw} AS INTEGER) END"
+    else:
+        value = f"TRY_CAST({raw} AS INTEGER)"
+    return f"CASE WHEN m THEN {value} END AS {c}"
+
+
+PARSE_REGEX_SQL = f"""
+SELECT {", ".join(_regex_field(c) for c in CENSUS_COLUMNS)}
+FROM (SELECT regexp_full_match(value, '{CENSUS_LINE_PATTERN}') AS m,
+             regexp_extract(value, '{CENSUS_LINE_PATTERN}', {_REGEX_NAMES}) AS g
+      FROM census_lines WHERE value <> '{_header_sql}')
+"""

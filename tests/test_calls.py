@@ -61,7 +61,7 @@ def test_inferred_types(spark, tables):
     assert types["CallNumber"] == "int" and types["StationArea"] == "int"
     assert types["Delay"] == "double" and types["CallDate"] == "string"
     assert types["ALSUnit"] == "boolean" and types["Box"] == "int"
-    assert out.count() == duck_rows(src, "SELECT count(*) FROM fire_calls")[0][0]
+    assert_same_bag(out, duck_rows(src, fc.READ_INFERRED_SQL))
 
 
 def test_date_shapes(spark):

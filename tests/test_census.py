@@ -83,6 +83,7 @@ def test_regex_parse_agrees_with_clean_rows(spark, tables):
     assert parsed.count() == data_lines
     matched = parsed.where("cod_distrito IS NOT NULL")
     assert_same_bag(matched, [r for r in _clean_sql_rows(src)])
+    assert_same_bag(parsed, duck_rows(src, cs.PARSE_REGEX_SQL))
 
 
 def test_edge_rows(spark):
