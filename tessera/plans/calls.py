@@ -97,6 +97,11 @@ def call_types(calls: DataFrame) -> DataFrame:
     return calls.where(F.col("CallType").isNotNull()).select("CallType").distinct()
 
 
+def call_type_count(calls: DataFrame) -> DataFrame:
+    """How many distinct non-NULL call types there are, as one row."""
+    return calls.agg(F.count_distinct("CallType").alias("n_types"))
+
+
 def delayed(typed: DataFrame, minutes: float = 5.0) -> DataFrame:
     """Response delays strictly above ``minutes``."""
     return typed.where(F.col("ResponseDelayedinMins") > minutes).select("ResponseDelayedinMins")
@@ -276,6 +281,10 @@ def calls_types(spark: SparkSession, source_dir: str) -> DataFrame:
     return call_types(read_calls(spark, source_dir))
 
 
+def calls_types_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    return call_type_count(read_calls(spark, source_dir))
+
+
 def calls_delayed(spark: SparkSession, source_dir: str) -> DataFrame:
     return delayed(_typed(spark, source_dir))
 
@@ -351,6 +360,7 @@ EXCLUDING_TYPE_SQL = (
     "WHERE CallType <> 'Medical Incident'"
 )
 TYPES_SQL = "SELECT DISTINCT CallType FROM fire_calls WHERE CallType IS NOT NULL"
+TYPES_COUNT_SQL = "SELECT count(DISTINCT CallType) AS n_types FROM fire_calls"
 DELAYED_SQL = "SELECT Delay AS ResponseDelayedinMins FROM fire_calls WHERE Delay > 5"
 YEARS_SQL = f"SELECT DISTINCT year(IncidentDate) AS year FROM {_T} ORDER BY year NULLS FIRST"
 TOP_TYPES_SQL = (
