@@ -68,6 +68,20 @@ def field(c: ColumnOrName, index: int, separator: str = " ") -> Column:
     return F.get(split_at(c, separator), index)
 
 
+def nth_field(c: ColumnOrName, index: int, separator: str = " ") -> Column:
+    """The 0-based ``index``-th piece of a literal split, NULL when the line is shorter.
+
+    Same result as :func:`field`, but the split stops after the piece it needs, so a long
+    tail (a query string, a user agent) is never cut into pieces.
+    """
+    return F.get(F.split(col(c), re.escape(separator), index + 2), index)
+
+
+def has_fields(c: ColumnOrName, n: int, separator: str = " ") -> Column:
+    """True when a literal split gives at least ``n`` pieces (the split stops at ``n``)."""
+    return F.size(F.split(col(c), re.escape(separator), n)) >= n
+
+
 def unquote(c: ColumnOrName) -> Column:
     """Remove one pair of surrounding double quotes."""
     return F.regexp_replace(col(c), r'^"(.*)"$', "$1")

@@ -91,3 +91,15 @@ def test_equi_join_types(spark, how):
     b = literal_table(spark, [(1,), (3,), (None,)], "j int")
     n = equi_join(a, b, a["k"], b["j"], how).count()
     assert n == {"inner": 1, "left": 3, "full": 5}[how]
+
+
+def test_nth_field_matches_split(spark):
+    from tessera.functions.columns import field, has_fields, nth_field
+
+    # Made-up lines with leading, trailing and doubled separators.
+    lines = literal_table(spark, [("a b c",), ("a",), ("",), (" x  y ",), ("p q",)], "value string")
+    for i in range(4):
+        got = lines.select(nth_field("value", i).alias("n"), field("value", i).alias("f")).collect()
+        assert [r.n for r in got] == [r.f for r in got]
+    three = [r.k for r in lines.select(has_fields("value", 3).alias("k")).collect()]
+    assert three == [True, False, False, True, False]
