@@ -115,6 +115,7 @@ def test_sessions_match_brute_force_and_sql(spark, tables):
 
 
 def test_sessions_across_bucket_boundaries(spark):
+    # Made-up request times around the 30-minute bucket edges.
     base = dt.datetime(2023, 1, 1, 0, 0, 0)
     minutes = [0, 29, 58, 87, 118, 149.5, 150, 400, 430]
     rows = [("h", base + dt.timedelta(minutes=m)) for m in minutes] + [("g", base), ("g", base)]

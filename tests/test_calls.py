@@ -66,6 +66,7 @@ def test_inferred_types(spark, tables):
 
 
 def test_date_shapes(spark):
+    # Made-up call dates and availability times in valid and invalid shapes.
     rows = [
         ("02/01/2016", "12/31/2018 12:00:01 AM"),
         ("2016-02-01", "12/31/2018 12:00:01 PM"),

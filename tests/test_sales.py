@@ -45,6 +45,7 @@ def _hashlib_hash(order_id, text):
 
 
 def test_conditional_hash_edge_rows(spark):
+    # Made-up bill texts: no, one and several capital As, non-ASCII, empty and NULL text.
     rows = [
         (2, "no capitals here"),
         (4, "one A"),
@@ -62,6 +63,7 @@ def test_conditional_hash_edge_rows(spark):
 
 
 def test_seller_ranks_ties_and_zero_targets(spark):
+    # Made-up order rows and seller targets.
     orders = spark.createDataFrame(
         [
             # product 1: sellers 10 (9 pieces), 11 and 12 tied at 5, 13 at 1
