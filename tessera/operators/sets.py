@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def union_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -26,6 +25,3 @@ def remove_values(left: DataFrame, right: DataFrame, columns: Sequence[str]) ->
         cond = term if cond is None else cond & term
     return left.join(right.select(*columns).distinct(), cond, "left_anti")
 
-
-def only_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import parse_timestamp
+from tessera.operators.aggregates import group_count
 from tessera.operators.partitioning import spread
 from tessera.operators.ranking import top_k
 from tessera.session import output_path
@@ -110,10 +111,7 @@ def protocols(parsed: DataFrame) -> DataFrame:
 
 def counts_by(parsed: DataFrame, key: str, by_count: bool = False) -> DataFrame:
     """Valid requests per ``key``; key order, or count descending then key."""
-    out = valid_requests(parsed).groupBy(key).agg(F.count(F.lit(1)).alias("count"))
-    if by_count:
-        return out.orderBy(F.col("count").desc(), F.col(key).asc())
-    return out.orderBy(F.col(key).asc())
+    return group_count(valid_requests(parsed), [key], by_count)
 
 
 def largest_response(parsed: DataFrame) -> DataFrame:

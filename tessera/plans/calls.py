@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import parse_timestamp
+from tessera.operators.aggregates import distinct_count
 from tessera.operators.ranking import top_k
 from tessera.session import output_path
 from tessera.sources import catalog
@@ -99,7 +100,7 @@ def call_types(calls: DataFrame) -> DataFrame:
 
 def call_type_count(calls: DataFrame) -> DataFrame:
     """How many distinct non-NULL call types there are, as one row."""
-    return calls.agg(F.count_distinct("CallType").alias("n_types"))
+    return distinct_count(calls, "CallType", "n_types")
 
 
 def delayed(typed: DataFrame, minutes: float = 5.0) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import count_or_zero, percent_of, strict_int
-from tessera.operators.aggregates import pivot_on
+from tessera.operators.aggregates import group_sums, pivot_on
 from tessera.operators.joins import join_group_total
 from tessera.session import output_path
 from tessera.sources.readers import parse_csv_column, read_parquet, read_source
@@ -178,7 +178,7 @@ def totals(clean: DataFrame, descending: bool = False) -> DataFrame:
 
     Ordered by foreign women then foreign men, ascending unless ``descending``.
     """
-    out = clean.groupBy(*NAME_COLUMNS).agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+    out = group_sums(clean, NAME_COLUMNS, COUNT_COLUMNS)
     order = [F.col("extranjerosmujeres"), F.col("extranjeroshombres")]
     return out.orderBy(*[c.desc() if descending else c.asc() for c in order])
 
@@ -233,7 +233,7 @@ def age_shares(pivot: DataFrame, districts: Sequence[str] = PIVOT_DISTRICTS) ->
 def selected_totals(clean: DataFrame, districts: Sequence[str] = SELECTED_DISTRICTS) -> DataFrame:
     """The four counts summed per neighbourhood of the listed districts."""
     rows = clean.where(F.col("desc_distrito").isin(list(districts)))
-    return rows.groupBy(*NAME_COLUMNS).agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+    return group_sums(rows, NAME_COLUMNS, COUNT_COLUMNS)
 
 
 def selected_stats(table: DataFrame, districts: Sequence[str] = SELECTED_DISTRICTS) -> DataFrame:
