@@ -56,3 +56,13 @@ def test_quota_share_aggregates_before_joining(spark):
     plan = _plan(sales.sales_quota_share(spark, table_dir("sf0.001")))
     join_at = plan.index("BroadcastHashJoin")
     assert "HashAggregate" in plan[join_at:], "order rows must be aggregated below the join"
+
+
+def test_year_filter_reaches_the_stored_typed_calls(spark):
+    from tessera.plans import calls as fc
+
+    src = table_dir("sf0.001")
+    stored = fc.calls_ingest(spark, src)
+    plan = _plan(fc.by_week(stored, 2018))
+    assert "PushedFilters: [IsNotNull(IncidentDate), GreaterThanOrEqual(IncidentDate,2018-01-01" in plan
+    assert "ReadSchema: struct<IncidentDate:timestamp>" in plan
