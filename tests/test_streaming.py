@@ -47,3 +47,28 @@ def test_counts_are_per_batch_only(spark):
     alpha = sorted(r["count"] for r in per_batch if r.word == "alpha")
     assert alpha == [1, 1]
     assert_same_bag(wc.total_of_batches(spark, out), [("alpha", 2), ("beta", 1)])
+
+
+def test_watermark_keeps_late_lines_within_the_delay(spark):
+    import datetime as dt
+
+    folder = tempfile.mkdtemp(prefix="tessera-stream-late-")
+    src, out, ckpt = (os.path.join(folder, d) for d in ("src", "out", "ckpt"))
+    base = dt.datetime(2024, 5, 6, 8, 0, 0)
+    # Made-up lines in three files: the second file carries a line 5 minutes late and one
+    # 30 minutes late (behind the 10-minute watermark once the first file is processed).
+    batches = [
+        [(base, "early"), (base + dt.timedelta(minutes=20), "now")],
+        [(base + dt.timedelta(minutes=15), "late"), (base + dt.timedelta(minutes=-10), "toolate")],
+        [(base + dt.timedelta(minutes=20, seconds=2), "now")],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, "received_at timestamp, value string").coalesce(1).write.parquet(f"{src}/b{i}")
+    lines = spark.readStream.schema("received_at timestamp, value string").option(
+        "maxFilesPerTrigger", 1
+    ).parquet(f"{src}/*")
+    query = wc.start_window_word_counts(wc.window_word_counts(lines), out, ckpt, interval="0 seconds")
+    query.processAllAvailable()
+    query.stop()
+    words = {r.word: r["count"] for r in wc.latest_window_counts(spark, out).collect()}
+    assert words == {"early": 1, "now": 2, "late": 1}
