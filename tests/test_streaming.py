@@ -1,3 +1,4 @@
+import glob
 import os
 import shutil
 import tempfile
@@ -56,7 +57,8 @@ def test_watermark_keeps_late_lines_within_the_delay(spark):
     src, out, ckpt = (os.path.join(folder, d) for d in ("src", "out", "ckpt"))
     base = dt.datetime(2024, 5, 6, 8, 0, 0)
     # Made-up lines in three files: the second file carries a line 5 minutes late and one
-    # 30 minutes late (behind the 10-minute watermark once the first file is processed).
+    # 30 minutes late (behind the 10-minute watermark once the first file is processed);
+    # the third adds to a window first seen in the first file.
     batches = [
         [(base, "early"), (base + dt.timedelta(minutes=20), "now")],
         [(base + dt.timedelta(minutes=15), "late"), (base + dt.timedelta(minutes=-10), "toolate")],
@@ -64,6 +66,9 @@ def test_watermark_keeps_late_lines_within_the_delay(spark):
     ]
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, "received_at timestamp, value string").coalesce(1).write.parquet(f"{src}/b{i}")
+        # The file source takes files in modification-time order; make that order explicit.
+        for part in glob.glob(f"{src}/b{i}/*.parquet"):
+            os.utime(part, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
     lines = spark.readStream.schema("received_at timestamp, value string").option(
         "maxFilesPerTrigger", 1
     ).parquet(f"{src}/*")
@@ -71,4 +76,6 @@ def test_watermark_keeps_late_lines_within_the_delay(spark):
     query.processAllAvailable()
     query.stop()
     words = {r.word: r["count"] for r in wc.latest_window_counts(spark, out).collect()}
-    assert words == {"early": 1, "now": 2, "late": 1}
+    # Lines within the delay are always counted, and a window's count carries across batches.
+    # Spark may or may not count a line behind the watermark, so "toolate" is not asserted.
+    assert {k: v for k, v in words.items() if k != "toolate"} == {"early": 1, "now": 2, "late": 1}
