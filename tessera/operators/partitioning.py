@@ -27,8 +27,12 @@ def spread(df: DataFrame) -> DataFrame:
     that already have at least ``defaultParallelism`` partitions, as any large multi-file
     table does, are returned unchanged, so no shuffle is added at scale.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (a remote client) leave the layout to the server.
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import parse_timestamp
 from tessera.operators.aggregates import distinct_count
 from tessera.operators.ranking import top_k
-from tessera.session import output_path
+from tessera.session import output_path, persisted
 from tessera.sources import catalog
 from tessera.sources.readers import read_avro, read_csv_exact, read_csv_inferred, read_json, read_parquet
 from tessera.sources.writers import write_avro, write_csv, write_json, write_parquet
@@ -204,10 +204,14 @@ def units_per_call(typed: DataFrame) -> DataFrame:
 
 
 def export(typed: DataFrame, folder: str) -> DataFrame:
-    """Write Parquet, JSON lines and CSV with a header under ``folder``; return Parquet read back."""
-    write_parquet(typed, f"{folder}/parquet")
-    write_json(typed, f"{folder}/json")
-    write_csv(typed, f"{folder}/csv", header=True)
+    """Write Parquet, JSON lines and CSV with a header under ``folder``; return Parquet read back.
+
+    The rows are cached for the three writes so the text times are parsed once.
+    """
+    with persisted(typed) as rows:
+        write_parquet(rows, f"{folder}/parquet")
+        write_json(rows, f"{folder}/json")
+        write_csv(rows, f"{folder}/csv", header=True)
     return read_parquet(typed.sparkSession, f"{folder}/parquet")
 
 
