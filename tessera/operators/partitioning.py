@@ -24,8 +24,11 @@ def spread(df: DataFrame) -> DataFrame:
 
     CPU-heavy per-row work (regex parsing, hashing, tokenising) otherwise runs in as many
     tasks as the input has splits; an unsplittable file would run it on one core.  Inputs
-    that already have at least ``defaultParallelism`` partitions, as any large multi-file
-    table does, are returned unchanged, so no shuffle is added at scale.
+    that already have at least ``defaultParallelism`` partitions, as any large table of
+    splittable files does, are returned unchanged, so no shuffle is added there.  An input of
+    a few huge unsplittable files pays one round-robin shuffle of its raw rows, which is
+    cheaper than parsing them on a handful of cores.  Round-robin placement is deterministic
+    (rows are sorted before they are dealt out), so a retried task gets the same rows.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
