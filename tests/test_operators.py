@@ -10,6 +10,7 @@ from tessera.operators.ranking import nth_per_group, top_k
 from tessera.operators.sets import remove_values, union_distinct
 from tessera.session import persisted
 from tessera.sources.readers import literal_table, read_delimited, read_regex
+from tests.conftest import assert_same_bag
 
 
 def test_remove_values_keeps_duplicates_of_the_rest(spark):
@@ -103,3 +104,20 @@ def test_nth_field_matches_split(spark):
         assert [r.n for r in got] == [r.f for r in got]
     three = [r.k for r in lines.select(has_fields("value", 3).alias("k")).collect()]
     assert three == [True, False, False, True, False]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_plain_join(spark, how):
+    from tessera.operators.joins import salted_join
+
+    # Made-up skewed rows: key 0 holds most of the left side; key 7 has no match.
+    left = spark.range(3000).select(
+        F.when(F.col("id") % 10 < 7, 0).otherwise(F.col("id") % 13).alias("k"), F.col("id").alias("v")
+    )
+    right = literal_table(spark, [(0, "zero"), (0, "nil"), (1, "one"), (5, "five")], "k long, name string")
+    salted = salted_join(left, right, ["k"], how, salts=8)
+    plain = left.join(right, ["k"], how)
+    assert_same_bag(salted, [tuple(r) for r in plain.collect()])
+    with pytest.raises(ValueError):
+        salted_join(left, right, ["k"], "full")
+
