@@ -24,6 +24,7 @@ from tessera.functions.columns import count_or_zero, percent_of, strict_int
 from tessera.operators.aggregates import group_sums, pivot_on
 from tessera.operators.joins import join_group_total
 from tessera.session import output_path
+from tessera.sources.catalog import query_through_view
 from tessera.sources.readers import parse_csv_column, read_parquet, read_source
 from tessera.sources.writers import write_parquet
 
@@ -160,11 +161,10 @@ def neighbourhoods(clean: DataFrame) -> DataFrame:
     return clean.select("desc_barrio").distinct()
 
 
-def neighbourhood_count_sql(clean: DataFrame, view: str = "census_clean_rows") -> DataFrame:
+def neighbourhood_count_sql(clean: DataFrame) -> DataFrame:
     """Distinct non-NULL neighbourhood names counted through SQL on a temporary view."""
-    clean.createOrReplaceTempView(view)
-    return clean.sparkSession.sql(
-        f"SELECT count(DISTINCT desc_barrio) AS n_barrios FROM {view}"
+    return query_through_view(
+        clean, "SELECT count(DISTINCT desc_barrio) AS n_barrios FROM {view}", "census_clean"
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import top_k
+from tessera.sources.catalog import query_through_view
 
 
 def candy_counts(candy: DataFrame, state: int | None = None) -> DataFrame:
@@ -67,11 +68,10 @@ def populous_zips(zips: DataFrame, threshold: int = 10000) -> DataFrame:
     return zips.where(F.col("pop") > threshold).select("zip", "state", "pop")
 
 
-def populous_zips_sql(zips: DataFrame, threshold: int = 10000, view: str = "zip_areas") -> DataFrame:
+def populous_zips_sql(zips: DataFrame, threshold: int = 10000) -> DataFrame:
     """The same answer through SQL on a temporary view."""
-    zips.createOrReplaceTempView(view)
-    return zips.sparkSession.sql(
-        f"SELECT zip, state, pop FROM {view} WHERE pop > {int(threshold)}"
+    return query_through_view(
+        zips, f"SELECT zip, state, pop FROM {{view}} WHERE pop > {int(threshold)}", "zip_areas"
     )
 
 
