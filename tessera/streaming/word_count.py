@@ -29,6 +29,10 @@ from tessera.session import output_path
 # Separators for stream tokens: anything that is not an ASCII letter, digit or underscore.
 NON_WORD = r"[^A-Za-z0-9_]"
 
+# Version of the stream jobs' state layout: a checkpoint can only be resumed by the same
+# query shape, so a change to the aggregation bumps this and starts fresh checkpoints.
+STATE_VERSION = "v1"
+
 BATCH_INTERVAL = "5 seconds"
 WINDOW_LENGTH = "5 seconds"
 WATERMARK_DELAY = "10 minutes"
@@ -141,7 +145,7 @@ def latest_window_counts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _stream_dirs(spark: SparkSession, name: str, source_dir: str) -> tuple[str, str]:
-    base = output_path(spark, source_dir, "streams", name)
+    base = output_path(spark, source_dir, "streams", name, STATE_VERSION)
     return f"{base}/output", f"{base}/checkpoint"
 
 
