@@ -214,6 +214,27 @@ def sessions(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
     ).select("host", "session_start", "session_end", "n_requests")
 
 
+# File names look like ".../<server>/access-YYYYMMDD.log": the server folder and the file day.
+FILE_SERVER_PATTERN = r"([^/]+)/[^/]*$"
+FILE_DAY_PATTERN = r"access-([0-9]{8})\.log$"
+
+
+def filing_lag(parsed: DataFrame) -> DataFrame:
+    """Valid lines per server folder and filing lag: days between the day in the file name and
+    the request's own day (0 for a line filed on its day; NULL when the name has no day)."""
+    file_day = F.to_date(F.regexp_extract("file_name", FILE_DAY_PATTERN, 1), "yyyyMMdd")
+    named_day = F.when(F.regexp_extract("file_name", FILE_DAY_PATTERN, 1) != "", file_day)
+    return (
+        valid_requests(parsed)
+        .select(
+            F.regexp_extract("file_name", FILE_SERVER_PATTERN, 1).alias("server"),
+            F.datediff(named_day, F.to_date("ts")).alias("lag_days"),
+        )
+        .groupBy("server", "lag_days")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+
+
 REPORT_NAMES = ("status", "method", "host", "resource", "hour", "day", "404_day")
 
 
@@ -308,6 +329,10 @@ def log_sessions(spark: SparkSession, source_dir: str, gap_minutes: int = 30) ->
     return sessions(_parsed(spark, source_dir), gap_minutes)
 
 
+def log_filing_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    return filing_lag(_parsed(spark, source_dir))
+
+
 def log_protocols(spark: SparkSession, source_dir: str) -> DataFrame:
     return protocols(_parsed(spark, source_dir))
 
@@ -427,3 +452,12 @@ s AS (SELECT host, ts, sum(is_start) OVER (PARTITION BY host ORDER BY ts
 SELECT host, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_requests
 FROM s GROUP BY host, k
 """
+FILING_LAG_SQL = f"""
+SELECT regexp_extract(file_name, '([^/]+)/[^/]*$', 1) AS server,
+       CAST(CASE WHEN regexp_extract(file_name, 'access-([0-9]{{8}})\\.log$', 1) <> ''
+            THEN date_diff('day', CAST(ts AS DATE),
+                           strptime(regexp_extract(file_name, 'access-([0-9]{{8}})\\.log$', 1), '%Y%m%d')::DATE)
+            END AS INTEGER) AS lag_days,
+       count(*) AS count
+FROM {_VALID} GROUP BY 1, 2
+"""

@@ -124,3 +124,12 @@ def test_sessions_across_bucket_boundaries(spark):
     assert got == sorted([(h, n) for h, _, _, n in _python_sessions(rows)])
     # Gaps of 29, 29, 29, 31, 31.5, 0.5, 250 and 30 minutes: visits of 4, 1, 2 and 2 requests.
     assert got == [("g", 2), ("h", 1), ("h", 2), ("h", 2), ("h", 4)]
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_filing_lag(spark, tables):
+    src = table_dir(tables)
+    got = al.log_filing_lag(spark, src)
+    assert_same_bag(got, duck_rows(src, al.FILING_LAG_SQL))
+    lags = {r.lag_days for r in got.collect()}
+    assert 0 in lags
