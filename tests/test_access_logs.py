@@ -133,3 +133,19 @@ def test_filing_lag(spark, tables):
     assert_same_bag(got, duck_rows(src, al.FILING_LAG_SQL))
     lags = {r.lag_days for r in got.collect()}
     assert 0 in lags
+
+
+def test_parameter_variants(spark):
+    src = table_dir("odd")
+    by_year = al.log_busiest_days(spark, src, with_year=True)
+    assert by_year.columns == ["day", "month", "year", "count"]
+    merged = {(r.day, r.month): r["count"] for r in al.log_busiest_days(spark, src).collect()}
+    summed = {}
+    for r in by_year.collect():
+        summed[(r.day, r.month)] = summed.get((r.day, r.month), 0) + r["count"]
+    assert summed == merged
+    by_count = [r["count"] for r in al.log_status_counts(spark, src, by_count=True).collect()]
+    assert by_count == sorted(by_count, reverse=True)
+    top3 = al.log_top_resource(spark, src, k=3).collect()
+    full = duck_rows(src, al.TOP_RESOURCE_SQL.replace("LIMIT 1", "LIMIT 3"))
+    assert [tuple(r) for r in top3] == full

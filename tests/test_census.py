@@ -122,3 +122,12 @@ def test_join_totals_equal_window_totals(spark, tables):
     }
     by_window = {(r.desc_distrito, r.desc_barrio): r.suma for r in cs.census_total_by_window(spark, src).collect()}
     assert by_join == by_window
+
+
+def test_sum_pivot_and_descending_totals(spark):
+    src = table_dir("odd")
+    summed = cs.census_age_pivot(spark, src, measure="sum")
+    assert_same_list(summed, duck_rows(src, cs.AGE_PIVOT_SQL.replace("avg(", "sum(")))
+    totals = cs.census_totals(spark, src, descending=True).collect()
+    keys = [(r.extranjerosmujeres, r.extranjeroshombres) for r in totals]
+    assert keys == sorted(keys, reverse=True)
