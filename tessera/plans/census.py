@@ -35,7 +35,6 @@ CENSUS_HEADER = (
     '"ExtranjerosHombres";"ExtranjerosMujeres"'
 )
 
-CODE_COLUMNS = ("cod_distrito", "cod_dist_barrio", "cod_barrio", "cod_dist_seccion", "cod_seccion", "cod_edad_int")
 NAME_COLUMNS = ("desc_distrito", "desc_barrio")
 COUNT_COLUMNS = ("espanoleshombres", "espanolesmujeres", "extranjeroshombres", "extranjerosmujeres")
 CENSUS_COLUMNS = (

@@ -42,10 +42,6 @@ DATA_COLUMNS = tuple(c for c in CENSUS_COLUMNS if c not in PARTITION_KEYS)
 PARTITIONED_SCHEMA = ", ".join(
     [f"{c} int" for c in DATA_COLUMNS] + [f"{c} string" for c in PARTITION_KEYS]
 )
-TEXT_TABLE_SCHEMA = ", ".join(
-    f"{c} {'string' if c in NAME_COLUMNS or c in COUNT_COLUMNS else 'int'}"
-    for c in CENSUS_COLUMNS
-)
 
 
 def _database_location(spark: SparkSession, database: str) -> str:
