@@ -23,7 +23,6 @@ from tessera.plans.census import (
     CENSUS_HEADER,
     CENSUS_SCHEMA,
     COUNT_COLUMNS,
-    NAME_COLUMNS,
     SELECTED_DISTRICTS,
     _typed,
     clean_census,
