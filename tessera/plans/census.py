@@ -74,7 +74,7 @@ def split_census(lines: DataFrame, header: str = CENSUS_HEADER) -> DataFrame:
     )
 
 
-def _typed(split: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def type_census_fields(split: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed census columns plus ``__ok`` (the line is accepted); ``keep`` columns pass through."""
     exprs: dict[str, Column] = {}
     for c in CENSUS_COLUMNS:
@@ -100,7 +100,7 @@ def clean_census(lines: DataFrame, header: str = CENSUS_HEADER) -> tuple[DataFra
     counts with blanks read as 0.  A line with other than twelve fields, or a code, age or
     count that is not an integer, goes to the rejects as ``value``.
     """
-    typed = _typed(split_census(lines, header))
+    typed = type_census_fields(split_census(lines, header))
     clean = typed.where(F.col("__ok")).select(*CENSUS_COLUMNS)
     rejects = typed.where(~F.col("__ok")).select(F.col("__line").alias("value"))
     return clean, rejects

@@ -24,7 +24,7 @@ from tessera.plans.census import (
     CENSUS_SCHEMA,
     COUNT_COLUMNS,
     SELECTED_DISTRICTS,
-    _typed,
+    type_census_fields,
     clean_census,
     selected_stats,
     split_census,
@@ -62,7 +62,7 @@ def text_table_rows(raw_lines: DataFrame) -> DataFrame:
     split = split_census(raw_lines).withColumns(
         {f"__text_{c}": F.coalesce(F.col(c), F.lit("")) for c in COUNT_COLUMNS}
     )
-    typed = _typed(split, keep=[f"__text_{c}" for c in COUNT_COLUMNS])
+    typed = type_census_fields(split, keep=[f"__text_{c}" for c in COUNT_COLUMNS])
     return typed.where(F.col("__ok")).select(
         *[
             F.col(f"__text_{c}").alias(c) if c in COUNT_COLUMNS else F.col(c)
