@@ -10,7 +10,7 @@ from tessera.operators.ranking import nth_per_group, top_k
 from tessera.operators.sets import remove_values, union_distinct
 from tessera.session import persisted
 from tessera.sources.readers import literal_table, read_delimited, read_regex
-from tests.conftest import assert_same_bag
+from tests.conftest import assert_same_bag, table_dir
 
 
 def test_remove_values_keeps_duplicates_of_the_rest(spark):
@@ -121,3 +121,14 @@ def test_salted_join_equals_plain_join(spark, how):
     with pytest.raises(ValueError):
         salted_join(left, right, ["k"], "full")
 
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    from tessera.__main__ import main, resolve
+
+    assert resolve("sales.sales_top_product").__name__ == "sales_top_product"
+    with pytest.raises(SystemExit):
+        resolve("sales.top_product")
+    out = str(tmp_path / "top")
+    main(["sales.sales_top_product", table_dir("sf0.001"), "--out", out])
+    assert spark.read.parquet(out).count() == 1
