@@ -9,11 +9,11 @@ from tessera.streaming import word_count as wc
 from tests.conftest import assert_same_bag, duck_rows, table_dir
 
 
-@pytest.fixture(scope="module")
-def source_copy():
-    """A private copy of the small text table, so each run streams from its own folder."""
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def source_copy(request):
+    """A private copy of a text table, so each run streams from its own folder."""
     folder = tempfile.mkdtemp(prefix="tessera-stream-src-")
-    shutil.copy(os.path.join(table_dir("sf0.001"), "text_lines.parquet"), folder)
+    shutil.copy(os.path.join(table_dir(request.param), "text_lines.parquet"), folder)
     return folder
 
 
