@@ -1,4 +1,5 @@
-"""Access-log analytics: parse Common Log Format lines once, then count requests many ways.
+"""Access-log analytics: parse Common Log Format lines once, then count requests many ways,
+cut each host's requests into visits, and measure how late lines reach their files.
 
 Input: ``weblog_lines(file_name, value)``, one raw line per row (or a folder of log files read
 with :func:`read_access_logs`).
@@ -13,8 +14,9 @@ written wall-clock time kept.  ``-`` for identity, user or size reads as NULL.
 are kept with ``is_valid = false`` and every parsed field NULL.
 
 The parse evaluates the line pattern once per row (see :func:`parse_access_log`) instead of
-once per field.  Every report is a partial-then-final aggregate, so a
-host that sends a tenth of all traffic is pre-combined inside each map task.
+once per field.  Every report is a partial-then-final aggregate, so a host that sends a
+tenth of all traffic is pre-combined inside each map task; visits are cut without a window
+over all of a host's requests (see :func:`sessions`).
 """
 
 from __future__ import annotations
