@@ -216,6 +216,42 @@ def sessions(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
     ).select("host", "session_start", "session_end", "n_requests")
 
 
+def visit_report(visits: DataFrame) -> DataFrame:
+    """Per day of visit start: the number of visits and the median and longest visit length
+    in seconds (the median of an even count is the mean of the two middle lengths).
+
+    The median is exact without gathering a day's visits in one place: lengths are counted
+    per (day, length), and a window over a day's distinct lengths finds the lengths at the
+    middle positions from running counts.
+    """
+    lengths = visits.select(
+        F.to_date("session_start").alias("day"),
+        (F.unix_seconds("session_end") - F.unix_seconds("session_start")).alias("seconds"),
+    )
+    counts = lengths.groupBy("day", "seconds").agg(F.count(F.lit(1)).alias("n"))
+    ordered = Window.partitionBy("day").orderBy("seconds")
+    placed = counts.withColumns(
+        {
+            "upto": F.sum("n").over(
+                ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            ),
+            "total": F.sum("n").over(Window.partitionBy("day")),
+        }
+    )
+
+    def length_at(position: Column) -> Column:
+        covers = (F.col("upto") - F.col("n") < position) & (position <= F.col("upto"))
+        return F.min(F.when(covers, F.col("seconds")))
+
+    low = F.floor((F.col("total") + 1) / 2)
+    high = F.floor((F.col("total") + 2) / 2)
+    return placed.groupBy("day").agg(
+        F.max("total").alias("n_visits"),
+        ((length_at(low) + length_at(high)) / 2.0).alias("median_seconds"),
+        F.max("seconds").cast("double").alias("longest_seconds"),
+    )
+
+
 # File names look like ".../<server>/access-YYYYMMDD.log": the server folder and the file day.
 FILE_SERVER_PATTERN = r"([^/]+)/[^/]*$"
 FILE_DAY_PATTERN = r"access-([0-9]{8})\.log$"
@@ -331,6 +367,10 @@ def log_sessions(spark: SparkSession, source_dir: str, gap_minutes: int = 30) ->
     return sessions(_parsed(spark, source_dir), gap_minutes)
 
 
+def log_visit_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visit_report(sessions(_parsed(spark, source_dir)))
+
+
 def log_filing_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     return filing_lag(_parsed(spark, source_dir))
 
@@ -463,3 +503,9 @@ SELECT regexp_extract(file_name, '([^/]+)/[^/]*$', 1) AS server,
        count(*) AS count
 FROM {_VALID} GROUP BY 1, 2
 """
+VISIT_REPORT_SQL = f"""
+SELECT CAST(session_start AS DATE) AS day, count(*) AS n_visits,
+       median(epoch(session_end) - epoch(session_start)) AS median_seconds,
+       CAST(max(epoch(session_end) - epoch(session_start)) AS DOUBLE) AS longest_seconds
+FROM ({SESSIONS_SQL}) GROUP BY 1
+"""

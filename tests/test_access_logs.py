@@ -149,3 +149,22 @@ def test_parameter_variants(spark):
     top3 = al.log_top_resource(spark, src, k=3).collect()
     full = duck_rows(src, al.TOP_RESOURCE_SQL.replace("LIMIT 1", "LIMIT 3"))
     assert [tuple(r) for r in top3] == full
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_visit_report(spark, tables):
+    src = table_dir(tables)
+    assert_same_bag(al.log_visit_report(spark, src), duck_rows(src, al.VISIT_REPORT_SQL))
+
+
+def test_visit_report_median_edges(spark):
+    import statistics
+
+    # Made-up visits: lengths 10, 20, 30, 40 s on one day and a single 5 s visit on another.
+    base = dt.datetime(2023, 1, 1, 8, 0, 0)
+    rows = [("h", base, base + dt.timedelta(seconds=s)) for s in (40, 10, 30, 20)]
+    rows.append(("h", base + dt.timedelta(days=1), base + dt.timedelta(days=1, seconds=5)))
+    visits = spark.createDataFrame(rows, "host string, session_start timestamp, session_end timestamp")
+    got = {r.day: (r.n_visits, r.median_seconds, r.longest_seconds) for r in al.visit_report(visits).collect()}
+    assert got[dt.date(2023, 1, 1)] == (4, statistics.median([10, 20, 30, 40]), 40.0)
+    assert got[dt.date(2023, 1, 2)] == (1, 5.0, 5.0)
