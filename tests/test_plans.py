@@ -66,3 +66,15 @@ def test_year_filter_reaches_the_stored_typed_calls(spark):
     plan = _plan(fc.by_week(stored, 2018))
     assert "PushedFilters: [IsNotNull(IncidentDate), GreaterThanOrEqual(IncidentDate,2018-01-01" in plan
     assert "ReadSchema: struct<IncidentDate:timestamp>" in plan
+
+
+def test_sessions_parse_once_and_window_hosts_over_segments(spark):
+    plan = _plan(access_logs.log_sessions(spark, table_dir("sf0.001")))
+    assert plan.count("FileScan") == 1 and plan.count("regexp_replace") == 1
+    lines = plan.split("\n")
+    # Per-host windows are ordered by a segment's first request time ("first").
+    host_only = [i for i, l in enumerate(lines) if "Window [" in l and "windowspecdefinition(host#" in l
+                 and ", first#" in l]
+    assert host_only, "expected a per-host window over segments"
+    below = "\n".join(lines[host_only[-1]:])
+    assert "HashAggregate" in below, "the per-host window must run over aggregated segments"
