@@ -78,3 +78,18 @@ def test_sessions_parse_once_and_window_hosts_over_segments(spark):
     assert host_only, "expected a per-host window over segments"
     below = "\n".join(lines[host_only[-1]:])
     assert "HashAggregate" in below, "the per-host window must run over aggregated segments"
+
+
+def test_census_window_runs_over_section_sums(spark):
+    plan = _plan(census.census_total_by_window(spark, table_dir("sf0.001")))
+    lines = plan.split("\n")
+    window_at = next(i for i, l in enumerate(lines) if "Window [sum(" in l)
+    assert "keys=[desc_distrito" in "\n".join(lines[window_at:]) and "cod_dist_seccion" in "\n".join(lines[window_at:])
+
+
+def test_user_address_lists_count_pairs_before_collecting(spark):
+    plan = _plan(weblogs.weblog_user_ips(spark, table_dir("sf0.001")))
+    lines = plan.split("\n")
+    collect_at = next(i for i, l in enumerate(lines) if "collect_list" in l)
+    below = "\n".join(lines[collect_at + 1:])
+    assert "partial_count" in below and "keys=[user_id" in below and "ip#" in below
