@@ -13,7 +13,7 @@ misreading it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import parse_timestamp
@@ -203,6 +203,48 @@ def units_per_call(typed: DataFrame) -> DataFrame:
     )
 
 
+def delay_quartiles(typed: DataFrame) -> DataFrame:
+    """Per battalion and incident year: the number of known delays and their exact first
+    quartile, median and third quartile (linear interpolation between order statistics).
+
+    Exact without gathering a group's delays in one place: delays are counted per value, and a
+    window over a group's distinct values turns running counts into positions.
+    """
+    delays = typed.where(F.col("ResponseDelayedinMins").isNotNull()).select(
+        "Battalion",
+        F.year("IncidentDate").alias("year"),
+        F.col("ResponseDelayedinMins").cast("double").alias("delay"),
+    )
+    counts = delays.groupBy("Battalion", "year", "delay").agg(F.count(F.lit(1)).alias("n"))
+    group = ["Battalion", "year"]
+    ordered = Window.partitionBy(*group).orderBy("delay")
+    placed = counts.withColumns(
+        {
+            "upto": F.sum("n").over(
+                ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            ),
+            "total": F.sum("n").over(Window.partitionBy(*group)),
+        }
+    )
+
+    def value_at(position: Column) -> Column:
+        covers = (F.col("upto") - F.col("n") <= position) & (position < F.col("upto"))
+        return F.min(F.when(covers, F.col("delay")))
+
+    def quantile(p: float) -> Column:
+        h = (F.col("total") - 1) * p
+        low, high = value_at(F.floor(h)), value_at(F.ceil(h))
+        fraction = F.max(h - F.floor(h))
+        return low + fraction * (high - low)
+
+    return placed.groupBy(*group).agg(
+        F.max("total").alias("n_delays"),
+        quantile(0.25).alias("q1_delay"),
+        quantile(0.5).alias("median_delay"),
+        quantile(0.75).alias("q3_delay"),
+    )
+
+
 def export(typed: DataFrame, folder: str) -> DataFrame:
     """Write Parquet, JSON lines and CSV with a header under ``folder``; return Parquet read back.
 
@@ -334,6 +376,10 @@ def calls_units_per_call(spark: SparkSession, source_dir: str) -> DataFrame:
     return units_per_call(_typed(spark, source_dir))
 
 
+def calls_delay_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delay_quartiles(_typed(spark, source_dir))
+
+
 def calls_by_area_and_zip(spark: SparkSession, source_dir: str) -> DataFrame:
     return by_area_and_zip(read_calls(spark, source_dir))
 
@@ -422,3 +468,10 @@ SELECT CallNumber, NULLIF(UnitID, '') AS UnitID, IncidentNumber, NULLIF(CallType
        CAST(CAST(Delay AS VARCHAR) AS DOUBLE) AS Delay
 FROM fire_calls
 """
+DELAY_QUARTILES_SQL = f"""
+SELECT Battalion, year(IncidentDate) AS year, count(*) AS n_delays,
+       quantile_cont(d, 0.25) AS q1_delay, quantile_cont(d, 0.5) AS median_delay,
+       quantile_cont(d, 0.75) AS q3_delay
+FROM (SELECT *, CAST(ResponseDelayedinMins AS DOUBLE) AS d FROM {_T})
+WHERE d IS NOT NULL GROUP BY 1, 2
+"""

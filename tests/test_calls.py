@@ -125,3 +125,21 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     folder = job_path(spark, "test-csv-round-trip")
     write_csv(df, folder, header=True)
     assert_same_bag(read_csv_exact(spark, folder, "i int, s string"), [(i, v) for i, v in enumerate(vals)])
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_delay_quartiles_match_sql(spark, tables):
+    src = table_dir(tables)
+    assert_same_bag(fc.calls_delay_quartiles(spark, src), duck_rows(src, fc.DELAY_QUARTILES_SQL))
+
+
+def test_delay_quartiles_interpolate(spark):
+    import statistics
+
+    # Made-up delays for one battalion and year, with a repeated value.
+    delays = [1.0, 2.0, 2.0, 4.0, 10.0]
+    rows = [("B01", dt.datetime(2018, 5, 1), d) for d in delays] + [("B01", dt.datetime(2018, 5, 2), None)]
+    typed = spark.createDataFrame(rows, "Battalion string, IncidentDate timestamp, ResponseDelayedinMins float")
+    got = fc.delay_quartiles(typed).first()
+    q = statistics.quantiles(delays, n=4, method="inclusive")
+    assert (got.n_delays, got.q1_delay, got.median_delay, got.q3_delay) == (5, q[0], q[1], q[2])
