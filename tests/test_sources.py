@@ -87,3 +87,15 @@ def test_json_inferred_and_declared(spark, schema):
             *[F.col(c).cast("int") if c not in cs.NAME_COLUMNS else F.col(c) for c in cs.CENSUS_COLUMNS]
         )
     assert_same_bag(back, [tuple(r) for r in clean.collect()])
+
+
+def test_declared_schema_csv_round_trip(spark):
+    from tessera.plans.calls import FIRE_CALLS_SCHEMA, read_calls
+    from tessera.sources.writers import write_csv
+
+    calls = read_calls(spark, table_dir(SRC))
+    folder = fresh_path(spark, "test-calls-csv")
+    write_csv(calls, folder, header=True)
+    back = readers.read_csv_schema(spark, folder, FIRE_CALLS_SCHEMA, nullValue="\u0000")
+    assert back.schema.simpleString() == calls.schema.simpleString()
+    assert_same_bag(back, [tuple(r) for r in calls.collect()])
