@@ -76,19 +76,20 @@ def shared_lines(
     """Find the lines that too many documents of a host carry, and where they stand.
 
     A line is shared if more than ``min_documents`` distinct texts of the host carry it and they
-    are more than ``max_share`` of the host's distinct texts.  Returns a row per affected document:
-    ``doc_id`` and ``shared``, the hashes of its shared lines.  Blank lines are never shared.
+    are more than ``max_share`` of the host's distinct texts.  Returns a row per affected text:
+    ``doc_id``, ``same`` (the text's hash), ``shared`` (the hashes of its shared lines) and
+    ``shared_chars`` (their length together).  Blank lines are never shared.
     """
-    blank = F.xxhash64(F.lit(""))
-    # Every text has at least one line, so the stored rows also count the host's texts.
     keyed = stored(docs.select(
-        "doc_id", F.xxhash64(host).alias("host_key"), F.xxhash64("text").alias("same"), F.explode(
-            F.array_distinct(F.transform(F.split("text", "\n"), lambda x: F.xxhash64(line_key(x))))
-        ).alias("line"),
+        "doc_id", F.xxhash64(host).alias("host_key"), "same", F.posexplode(F.split("text", "\n")).alias("position", "line"),
+    ).select(
+        "doc_id", "host_key", "same", "position", F.xxhash64(line_key(F.col("line"))).alias("line"),
+        (F.length("line") + 1).alias("chars"),
     ), "line-keys")
+    # Every text has at least one line, so the stored rows also count the host's texts.
     texts = keyed.groupBy("host_key").agg(F.count_distinct("same").alias("texts"))
     frequent = (
-        keyed.where(F.col("line") != blank).groupBy("host_key", "line")
+        keyed.where(F.col("line") != F.xxhash64(F.lit(""))).groupBy("host_key", "line")
         .agg(F.count_distinct("same").alias("n"))
         .where(F.col("n") > min_documents)
         .join(texts, "host_key")
@@ -96,8 +97,8 @@ def shared_lines(
         .select("host_key", "line")
     )
     return (
-        keyed.join(frequent, ["host_key", "line"])
-        .groupBy("doc_id").agg(F.collect_set("line").alias("shared"))
+        keyed.join(frequent, ["host_key", "line"]).dropDuplicates(["doc_id", "same", "host_key", "position"])
+        .groupBy("doc_id", "same", "host_key").agg(F.collect_set("line").alias("shared"), F.sum("chars").alias("shared_chars"))
     )
 
 
@@ -112,14 +113,16 @@ def apply_rules(
 ) -> DataFrame:
     """Judge every document by its words and by the lines that its host's documents share.
 
-    Keeps all columns of ``docs`` and adds the word statistics, ``clean_text`` (the text without
+    Returns ``doc_id``, ``host``, ``text``, the word statistics, ``clean_text`` (the text without
     shared lines), ``base_failed`` (under ``min_words`` words, or more than ``max_repeated`` of
     them in repeated windows) and ``kept``.  A document is also rejected if shared lines held more
     than ``max_removed`` of its characters.  A NULL text counts as empty and fails; a NULL host is
     a host of its own.  Rows that repeat a ``doc_id`` are judged one by one.
     """
     own = docs.select("doc_id", F.col(host).alias("host"), text_of().alias("text"))
-    marked = word_statistics(own).join(shared_lines(own, "host", min_documents, max_share), "doc_id", "left")
+    own = own.withColumn("same", F.xxhash64("text")).withColumn("host_key", F.xxhash64("host"))
+    found = shared_lines(own, "host", min_documents, max_share)
+    marked = word_statistics(own.withColumn("chars", F.length("text"))).join(found, ["doc_id", "same", "host_key"], "left")
     clean = F.array_join(
         F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("shared", F.xxhash64(line_key(x)))), "\n"
     )
@@ -128,9 +131,9 @@ def apply_rules(
         marked.withColumn("clean_text", F.when(F.col("shared").isNull(), F.col("text")).otherwise(clean))
         .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & (
-            F.length("clean_text") >= (1 - max_removed) * F.length("text")
+            F.coalesce("shared_chars", F.lit(0)) <= max_removed * F.col("chars")
         ))
-        .drop("shared")
+        .drop("shared", "shared_chars", "same", "host_key", "chars")
     )
 
 
