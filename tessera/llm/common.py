@@ -22,6 +22,18 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def packed_row(docs: DataFrame, without: tuple[str, ...] = ("text", "n_chars")) -> Column:
+    """A row's other columns as one struct, to carry them along whatever they are called."""
+    return F.struct(*[docs[c] for c in docs.columns if c not in without])
+
+
+def documents_with(rows: DataFrame, text: Column | str, columns: list[str]) -> DataFrame:
+    """The document columns kept in ``row``, with a new text and its length."""
+    new = {"text": F.col(text) if isinstance(text, str) else text}
+    new["n_chars"] = F.length(new["text"]).cast("long")
+    return rows.select(*[new.get(c, F.col("row")[c]).alias(c) for c in columns])
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder that all executors share, and read it back.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import text_of
+from tessera.llm.common import documents_with, packed_row, text_of
 from tessera.llm.line_rules import line_key
 from tessera.sources.readers import read_source
 
@@ -60,25 +60,31 @@ def is_dropped(dropped: Column, position: Column) -> Column:
 def drop_common_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
     """Cut the lines that :func:`dropped_lines` marks out of every document.
 
-    Keeps ``doc_id`` and adds ``kept_text``, ``n_lines`` (before dropping) and ``n_dropped``.
+    Returns ``doc_id``, ``row`` (the other input columns), ``kept_text``, ``n_lines`` (before dropping)
+    and ``n_dropped``.
     Lines are compared without white space at their ends and without ASCII case; blank lines
     always stay.  A NULL or empty text is one empty line.  Rows that repeat a ``doc_id`` count as
     one document and lose their lines alike.
     """
-    own = docs.select("doc_id", text_of().alias("text"))
+    own = docs.select("doc_id", text_of().alias("text"), packed_row(docs).alias("row"))
     marked = own.join(dropped_lines(own, min_documents, keep_first), "doc_id", "left")
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~is_dropped(F.col("dropped"), i))
     cut = marked.select(
-        "doc_id", "text", F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
+        "doc_id", "row", "text", F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
         F.inline(F.array(F.struct(F.when(F.col("dropped").isNotNull(), kept).alias("kept")))),
     )
     return cut.select(
-        "doc_id", "n_lines",
+        "doc_id", "row", "n_lines",
         F.when(F.col("kept").isNull(), 0).otherwise(F.col("n_lines") - F.size("kept")).cast("long").alias("n_dropped"),
         F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n")).alias("kept_text"),
     )
 
 
+def keep_first_lines(docs: DataFrame) -> DataFrame:
+    """The documents with every common line left only in the first document that has it."""
+    return documents_with(drop_common_lines(docs, keep_first=True), "kept_text", docs.columns)
+
+
 def document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many lines each document loses to lines found in ten documents, and what is left."""
     cut = drop_common_lines(read_source(spark, source_dir, "documents"))

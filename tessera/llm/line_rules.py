@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import WHITE_SPACE, stored, text_of
+from tessera.llm.common import WHITE_SPACE, documents_with, packed_row, stored, text_of
 from tessera.sources.readers import read_source
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -113,13 +113,13 @@ def apply_rules(
 ) -> DataFrame:
     """Judge every document by its words and by the lines that its host's documents share.
 
-    Returns ``doc_id``, ``host``, ``text``, the word statistics, ``clean_text`` (the text without
+    Returns ``doc_id``, ``host``, ``text``, ``row`` (the other input columns), the word statistics, ``clean_text`` (the text without
     shared lines), ``base_failed`` (under ``min_words`` words, or more than ``max_repeated`` of
     them in repeated windows) and ``kept``.  A document is also rejected if shared lines held more
     than ``max_removed`` of its characters.  A NULL text counts as empty and fails; a NULL host is
     a host of its own.  Rows that repeat a ``doc_id`` are judged one by one.
     """
-    own = docs.select("doc_id", F.col(host).alias("host"), text_of().alias("text"))
+    own = docs.select("doc_id", F.col(host).alias("host"), text_of().alias("text"), packed_row(docs).alias("row"))
     own = own.withColumn("same", F.xxhash64("text")).withColumn("host_key", F.xxhash64("host"))
     found = shared_lines(own, "host", min_documents, max_share)
     marked = word_statistics(own.withColumn("chars", F.length("text"))).join(found, ["doc_id", "same", "host_key"], "left")
@@ -137,6 +137,12 @@ def apply_rules(
     )
 
 
+def pass_rules(docs: DataFrame) -> DataFrame:
+    """The documents that the rules keep, without the lines that their host's documents share."""
+    judged = apply_rules(docs)
+    return documents_with(judged.where("kept"), "clean_text", docs.columns)
+
+
 def document_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Word statistics and the verdict of the quality rules for every document."""
     return apply_rules(read_source(spark, source_dir, "documents")).select(

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import WORD, groups_for, stored, text_of
+from tessera.llm.common import WORD, documents_with, groups_for, packed_row, stored, text_of
 from tessera.sources.readers import read_source
 
 
@@ -77,6 +77,7 @@ def mix_plan(
     shards: int = 8,
     seed: int = 17,
     rows_per_group: int = 50_000,
+    with_rows: bool = False,
 ) -> DataFrame:
     """Say which words of every document the mix takes.
 
@@ -84,10 +85,14 @@ def mix_plan(
     targets equal all words.  Returns ``doc_id, source, size, source_size, target, taken, spans``:
     ``spans`` lists the taken runs of words (``start``, ``words``) with the shards that get a copy
     each, and ``taken`` counts their words, copies included.  A document without words has no
-    spans.  One row per source passes through the driver.
+    spans.  One row per source passes through the driver.  ``with_rows`` adds ``row``, the whole
+    input row.
     """
     rows = stored(
-        docs.select("doc_id", "source", F.regexp_count(text_of(), F.lit(WORD)).cast("long").alias("size")),
+        docs.select(
+            "doc_id", "source", F.regexp_count(text_of(), F.lit(WORD)).cast("long").alias("size"),
+            *[packed_row(docs, ("n_chars",)).alias("row")] * with_rows,
+        ),
         "mix-rows",
     )
     totals = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
@@ -151,10 +156,32 @@ def mix_plan(
     taken = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["words"] * F.size(s["shards"]))
     return (
         laid.withColumn("spans", F.coalesce(spans, F.array().cast("array<struct<start:bigint,words:bigint,shards:array<int>>>")))
-        .select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "spans")
+        .select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "spans", *["row"] * with_rows)
     )
 
 
+def mix_documents(docs: DataFrame, max_passes: int = 3) -> DataFrame:
+    """The mixed documents themselves, a row for every copy of a document that the mix takes.
+
+    A copy of which the mix takes only some blocks keeps those words, with the white space before
+    each.  Documents that the mix leaves out are dropped.
+    """
+    plan = mix_plan(docs, max_passes=max_passes, with_rows=True)
+    copies = plan.select("row", "size", "spans", F.explode(F.sequence(F.lit(1), F.lit(max_passes))).alias("copy"))
+    copies = copies.withColumn("runs", F.filter("spans", lambda s: F.size(s["shards"]) >= F.col("copy")))
+    text = F.coalesce(F.col("row.text"), F.lit(""))
+    words = F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    cut = copies.where(F.size("runs") > 0).select(
+        "row", "runs", text.alias("text"),
+        (F.aggregate("runs", F.lit(0).cast("long"), lambda n, s: n + s["words"]) == F.col("size")).alias("whole"),
+        F.inline(F.array(F.struct(words.alias("words")))),
+    )
+    part = F.array_join(F.flatten(F.transform(
+        "runs", lambda s: F.slice("words", (s["start"] + 1).cast("int"), s["words"].cast("int"))
+    )), "")
+    return documents_with(cut, F.when(F.col("whole"), F.col("text")).otherwise(part), docs.columns)
+
+
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, at weights 5, 2 and 1 in turn."""
     plan = mix_plan(read_source(spark, source_dir, "documents"))
