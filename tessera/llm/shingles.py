@@ -27,6 +27,22 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return up, down
 
 
+def _running_sums(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of byte codes times rising powers, and the inverse powers that undo a start."""
+    up, down = _powers(1 << max(10, len(values).bit_length()))
+    codes = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _ODD)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes[values] * up[: len(values)], dtype=np.uint64)])
+    return sums, down
+
+
+def rolling_hashes(values: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every run of ``length`` bytes; none if there are fewer bytes."""
+    if len(values) < length:
+        return np.zeros(0, np.uint64)
+    sums, down = _running_sums(values)
+    return mix((sums[length:] - sums[:-length]) * down[: len(values) - length + 1])
+
+
 def word_hashes(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and ``len + 1`` word offsets per text.
 
@@ -45,10 +61,7 @@ def word_hashes(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     starts[edges] = inner[edges]
     ends[edges - 1] = inner[edges - 1]
     first, last = np.flatnonzero(starts), np.flatnonzero(ends)
-    width = 1 << max(10, int(size).bit_length())
-    up, down = _powers(width)
-    codes = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _ODD)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes[values] * up[:size], dtype=np.uint64)])
+    sums, down = _running_sums(values)
     hashes = mix((sums[last + 1] - sums[first]) * down[first])
     return hashes, np.searchsorted(first, offsets)
 
