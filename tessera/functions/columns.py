@@ -106,14 +106,14 @@ def parse_timestamp(c: ColumnOrName, fmt: str) -> Column:
 
 def parse_date(c: ColumnOrName, fmt: str) -> Column:
     """Date from text in ``fmt``; wrong shape or impossible dates give NULL."""
-    return F.try_to_date(col(c), F.lit(fmt))
+    return F.try_to_date(col(c), fmt)
 
 
 # --- arithmetic ------------------------------------------------------------------------------
 
 def percent_of(part: ColumnOrName, total: ColumnOrName, scale: int = 2) -> Column:
     """``100 * part / total`` rounded half away from zero; NULL when total is 0 or NULL."""
-    return F.round(F.try_divide(col(part), col(total)) * F.lit(100.0), scale)
+    return F.round(F.try_divide(col(part) * F.lit(100.0), col(total)), scale)
 
 
 # --- hashing ---------------------------------------------------------------------------------

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import parse_timestamp
+from tessera.functions.columns import parse_date, parse_timestamp
 from tessera.operators.aggregates import group_count
 from tessera.operators.partitioning import spread
 from tessera.operators.ranking import top_k
@@ -176,24 +176,14 @@ def sessions(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
     than ``gap_minutes`` apart.  One row per visit with its first and last request time and
     request count.
 
-    A window over all requests of a host would put a host that sends a large share of the
-    traffic into a single task.  Instead time is cut into buckets one gap long and requests
-    are shuffled once, by (host, bucket).  Inside a bucket a window cuts the requests into
-    segments at gaps and the segments are aggregated where they are.  Segments are then
-    linked across buckets by a per-host window over segments: a host has at most two
-    segments per bucket it was active in (a visit ends only after a gap), so that window is
-    bounded by the time span, not by the number of requests.
+    Time is cut into buckets one gap long, so requests in one bucket always belong together and
+    are combined per (host, bucket) before they are shuffled.  A per-host window then links the
+    buckets; it is bounded by the time span, not by the number of requests.
     """
     gap = gap_minutes * 60 * 1_000_000
     t = F.unix_micros("ts")
     reqs = valid_requests(parsed).select("host", "ts", t.alias("t"), F.floor(t / gap).alias("b"))
-    in_bucket = Window.partitionBy("host", "b").orderBy("t")
-    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gap_start = F.when(F.col("t") - F.col("prev") > gap, F.col("t"))
-    rows = reqs.withColumn("prev", F.lag("t").over(in_bucket)).withColumn(
-        "segment", F.coalesce(F.max(gap_start).over(so_far), F.lit(-1))
-    )
-    segments = rows.groupBy("host", "b", "segment").agg(
+    segments = reqs.groupBy("host", "b").agg(
         F.min("t").alias("first"),
         F.max("t").alias("last"),
         F.min("ts").alias("first_ts"),
@@ -259,9 +249,8 @@ FILE_DAY_PATTERN = r"access-([0-9]{8})\.log$"
 
 def filing_lag(parsed: DataFrame) -> DataFrame:
     """Valid lines per server folder and filing lag: days between the day in the file name and
-    the request's own day (0 for a line filed on its day; NULL when the name has no day)."""
-    file_day = F.to_date(F.regexp_extract("file_name", FILE_DAY_PATTERN, 1), "yyyyMMdd")
-    named_day = F.when(F.regexp_extract("file_name", FILE_DAY_PATTERN, 1) != "", file_day)
+    the request's own day (0 for a line filed on its day; NULL when the name has no possible day)."""
+    named_day = parse_date(F.regexp_extract("file_name", FILE_DAY_PATTERN, 1), "yyyyMMdd")
     return (
         valid_requests(parsed)
         .select(

@@ -267,7 +267,7 @@ def census_external_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     catalog.ensure_database(spark, DATABASE, _database_location(spark, DATABASE))
     external_table_over_growing_folder(
         spark,
-        clean.where(F.col("cod_distrito") % 2 == 1),
+        clean.where(F.col("cod_distrito") % 2 != 0),
         clean.where(F.col("cod_distrito") % 2 == 0),
         folder,
         f"{DATABASE}.census_external",

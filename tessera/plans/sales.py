@@ -66,10 +66,10 @@ def average_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.sum("num_pieces_sold").alias("pieces"), F.count(F.lit(1)).alias("rows"))
     )
     priced = products.where(F.col("price").isNotNull()).select(
-        "product_id", F.col("price").cast("decimal(20,2)").alias("price")
+        "product_id", F.col("price").cast("decimal(24,12)").alias("price")
     )
     joined = per_product.join(priced, "product_id", "inner")
-    revenue = (F.col("price") * F.col("pieces").cast("decimal(20,0)")).cast("decimal(38,2)")
+    revenue = F.col("price") * F.col("pieces").cast("decimal(13,0)")
     return joined.agg(
         F.try_divide(F.sum(revenue).cast("double"), F.sum("rows").cast("double")).alias(
             "avg_revenue"

@@ -149,6 +149,11 @@ def _stream_dirs(spark: SparkSession, name: str, source_dir: str) -> tuple[str,
     return f"{base}/output", f"{base}/checkpoint"
 
 
+def _text_files(source_dir: str) -> str:
+    """The text table as a pattern: streams then read a single file and a folder of files alike."""
+    return f"{source_dir.rstrip('/')}/text_line[s].parquet"
+
+
 def _text_schema(spark: SparkSession, source_dir: str) -> str:
     fields = spark.read.parquet(f"{source_dir.rstrip('/')}/text_lines.parquet").schema.fields
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
@@ -161,7 +166,7 @@ def run_batch_word_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     checkpoint and adds nothing for lines already counted.
     """
     output, checkpoint = _stream_dirs(spark, "batch_word_count", source_dir)
-    lines = read_line_stream(spark, source_dir, _text_schema(spark, source_dir), "text_lines.parquet")
+    lines = read_line_stream(spark, _text_files(source_dir), _text_schema(spark, source_dir))
     query = start_batch_word_counts(lines, output, checkpoint)
     try:
         query.processAllAvailable()
@@ -173,7 +178,7 @@ def run_batch_word_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_window_word_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream ``text_lines`` through the windowed count until caught up; return final counts."""
     output, checkpoint = _stream_dirs(spark, "window_word_count", source_dir)
-    lines = read_line_stream(spark, source_dir, _text_schema(spark, source_dir), "text_lines.parquet")
+    lines = read_line_stream(spark, _text_files(source_dir), _text_schema(spark, source_dir))
     query = start_window_word_counts(window_word_counts(lines), output, checkpoint)
     try:
         query.processAllAvailable()

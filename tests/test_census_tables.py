@@ -123,8 +123,8 @@ def test_partitioned_table_follows_its_source(spark):
 
 def test_foreign_database_is_never_dropped(spark):
     spark.sql("CREATE DATABASE IF NOT EXISTS someone_elses")
-    with pytest.raises(RuntimeError, match="not created by this application"):
+    with pytest.raises(RuntimeError, match="not created by this library"):
         catalog.recreate_database(spark, "someone_elses", fresh_path(spark, "test-db"))
-    with pytest.raises(RuntimeError, match="not created by this application"):
+    with pytest.raises(RuntimeError, match="not created by this library"):
         catalog.ensure_database(spark, "someone_elses", fresh_path(spark, "test-db"))
     assert spark.catalog.databaseExists("someone_elses")
