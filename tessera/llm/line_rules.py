@@ -65,9 +65,9 @@ def word_statistics(docs: DataFrame) -> DataFrame:
         (w["h"] == F.get(windows, k - 1)["h"]) | (w["h"] == F.get(windows, k + 1)["h"])
     ))
     covered = F.array_distinct(F.flatten(F.transform(found, lambda w: F.array(w["i"], w["i"] + 1, w["i"] + 2))))
-    return sorted_.withColumn(
-        "n_repeat_words", F.when(windows.isNull(), 0).otherwise(F.size(covered)).cast("long")
-    ).drop("windows")
+    repeated = F.when(windows.isNull(), 0).otherwise(F.size(covered)).cast("long").alias("n_repeat_words")
+    # Behind a generator again: filters on the count would otherwise compute it once more.
+    return sorted_.select(*[c for c in sorted_.columns if c != "windows"], F.inline(F.array(F.struct(repeated))))
 
 
 def shared_lines(
