@@ -19,23 +19,16 @@ def repartition_by_keys(df: DataFrame, keys: Sequence[str], partitions: int | No
     return df.repartition(partitions, *keys)
 
 
+# Session setting: into how many partitions raw text is dealt before it is parsed.
+PARSE_PARTITIONS = "spark.tessera.parse.partitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
-
-    CPU-heavy per-row work (regex parsing, hashing, tokenising) otherwise runs in as many
-    tasks as the input has splits; an unsplittable file would run it on one core.  Inputs
-    that already have at least ``defaultParallelism`` partitions, as any large table of
-    splittable files does, are returned unchanged, so no shuffle is added there.  An input of
-    a few huge unsplittable files pays one round-robin shuffle of its raw rows, which is
-    cheaper than parsing them on a handful of cores.  Round-robin placement is deterministic
-    (rows are sorted before they are dealt out), so a retried task gets the same rows.
+    """Deal ``df`` out evenly before CPU-heavy parsing, if the session asks for it.
+
+    Set :data:`PARSE_PARTITIONS` when a table is a few files that cannot be split, which would
+    otherwise be parsed on as many cores.  Without the setting ``df`` is returned as it is, so large
+    tables are never shuffled for this.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (a remote client) leave the layout to the server.
-        return df
-    if partitions >= cores:
-        return df
-    return df.repartition(cores)
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df

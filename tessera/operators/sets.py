@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def union_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -12,6 +13,19 @@ def union_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.union(right).distinct()
 
 
+def require_same_rows(forms: dict[str, DataFrame]) -> None:
+    """Fail unless all DataFrames hold the same rows, equally often, in any order.
+
+    Compares row counts and summed row hashes, so only two numbers per form reach the driver.
+    """
+    seen = {
+        name: tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
+        for name, df in forms.items()
+    }
+    if len(set(seen.values())) > 1:
+        raise ValueError(f"forms that should hold the same rows differ (rows, sum of hashes): {seen}")
+
+
 def remove_values(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop every left row whose ``columns`` equal some right row, keeping duplicates of the rest.
 

@@ -15,11 +15,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.functions.columns import parse_timestamp
 from tessera.operators.aggregates import distinct_count
+from tessera.operators.joins import bounded_broadcast
 from tessera.operators.ranking import top_k
-from tessera.session import output_path, persisted
+from tessera.operators.sets import require_same_rows
+from tessera.session import output_path
 from tessera.sources import catalog
 from tessera.sources.readers import read_avro, read_csv_exact, read_csv_inferred, read_json, read_parquet
 from tessera.sources.writers import write_avro, write_csv, write_json, write_parquet
@@ -245,19 +248,39 @@ def delay_quartiles(typed: DataFrame) -> DataFrame:
     )
 
 
+def delay_outliers(typed: DataFrame, reach: float = 1.5) -> DataFrame:
+    """Dispatches whose delay lies more than ``reach`` interquartile ranges outside the quartiles
+    of their battalion and year, longest first; copies of a dispatch are listed once."""
+    known = typed.where(F.col("ResponseDelayedinMins").isNotNull() & ~F.isnan("ResponseDelayedinMins"))
+    quartiles = delay_quartiles(known).select(
+        F.col("Battalion").alias("of"), F.col("year").alias("in_year"), F.col("q1_delay").alias("q1"), F.col("q3_delay").alias("q3")
+    )
+    rows = known.select(
+        "RowID", "CallNumber", "CallType", "Battalion", F.year("IncidentDate").alias("year"), "ResponseDelayedinMins"
+    )
+    same_group = F.col("Battalion").eqNullSafe(F.col("of")) & F.col("year").eqNullSafe(F.col("in_year"))
+    delay, span = F.col("ResponseDelayedinMins").cast("double"), reach * (F.col("q3") - F.col("q1"))
+    outside = (delay < F.col("q1") - span) | (delay > F.col("q3") + span)
+    listed = rows.join(bounded_broadcast(quartiles), same_group).where(outside).drop("of", "in_year")
+    return listed.dropDuplicates(["RowID"]).orderBy(F.desc("ResponseDelayedinMins"), "RowID")
+
+
 def export(typed: DataFrame, folder: str) -> DataFrame:
     """Write Parquet, JSON lines and CSV with a header under ``folder``; return Parquet read back.
 
-    The rows are cached for the three writes so the text times are parsed once.
+    JSON and CSV are written from the Parquet files, so the text times are parsed once.  All three
+    are read back with the typed schema, and the export fails if they differ.
     """
-    with persisted(typed) as rows:
-        write_parquet(rows, f"{folder}/parquet")
-        write_json(rows, f"{folder}/json")
-        write_csv(rows, f"{folder}/csv", header=True)
-    return read_parquet(typed.sparkSession, f"{folder}/parquet")
+    spark, schema = typed.sparkSession, typed.schema
+    write_parquet(typed, f"{folder}/parquet")
+    rows = read_export(spark, folder, "parquet", schema)
+    write_json(rows, f"{folder}/json")
+    write_csv(rows, f"{folder}/csv", header=True)
+    require_same_rows({fmt: read_export(spark, folder, fmt, schema) for fmt in ("parquet", "json", "csv")})
+    return rows
 
 
-def read_export(spark: SparkSession, folder: str, fmt: str, schema: str) -> DataFrame:
+def read_export(spark: SparkSession, folder: str, fmt: str, schema: StructType | str) -> DataFrame:
     """Read one format of :func:`export` back with the typed schema."""
     if fmt == "csv":
         return read_csv_exact(spark, f"{folder}/csv", schema)
@@ -380,6 +403,10 @@ def calls_delay_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return delay_quartiles(_typed(spark, source_dir))
 
 
+def calls_delay_outliers(spark: SparkSession, source_dir: str, reach: float = 1.5) -> DataFrame:
+    return delay_outliers(_typed(spark, source_dir), reach)
+
+
 def calls_by_area_and_zip(spark: SparkSession, source_dir: str) -> DataFrame:
     return by_area_and_zip(read_calls(spark, source_dir))
 
@@ -475,3 +502,15 @@ SELECT Battalion, year(IncidentDate) AS year, count(*) AS n_delays,
 FROM (SELECT *, CAST(ResponseDelayedinMins AS DOUBLE) AS d FROM {_T})
 WHERE d IS NOT NULL GROUP BY 1, 2
 """
+DELAY_OUTLIERS_SQL = f"""
+WITH known AS (
+    SELECT *, year(IncidentDate) AS year FROM {_T} WHERE ResponseDelayedinMins IS NOT NULL AND NOT isnan(ResponseDelayedinMins)
+), quartiles AS (
+    SELECT Battalion, year, quantile_cont(CAST(ResponseDelayedinMins AS DOUBLE), 0.25) AS q1,
+           quantile_cont(CAST(ResponseDelayedinMins AS DOUBLE), 0.75) AS q3
+    FROM known GROUP BY 1, 2
+)
+SELECT DISTINCT RowID, CallNumber, CallType, k.Battalion, k.year, ResponseDelayedinMins, q1, q3
+FROM known k JOIN quartiles q ON k.Battalion = q.Battalion AND k.year IS NOT DISTINCT FROM q.year
+WHERE ResponseDelayedinMins < q1 - 1.5 * (q3 - q1) OR ResponseDelayedinMins > q3 + 1.5 * (q3 - q1)
+"""

@@ -253,6 +253,38 @@ def selected_stats(table: DataFrame, districts: Sequence[str] = SELECTED_DISTRIC
     )
 
 
+def profile(clean: DataFrame) -> DataFrame:
+    """Residents, foreign share, mean and median age per neighbourhood, per district and in all.
+
+    The median is the lowest age that at least half of the residents have not passed.  It comes from
+    running sums over the distinct ages of a place, so a place's rows never meet in one task.
+    """
+    places = ["desc_distrito", "desc_barrio"]
+    people, foreign = F.lit(0).cast("bigint"), F.lit(0).cast("bigint")
+    for c in COUNT_COLUMNS:
+        people = people + F.col(c)
+        if c.startswith("extranjeros"):
+            foreign = foreign + F.col(c)
+    rows = clean.select(*places, F.col("cod_edad_int").alias("age"), people.alias("people"), foreign.alias("foreigners"))
+    age = F.col("age")
+    sets = [[*map(F.col, places), age], [F.col(places[0]), age], [age]]
+    by_age = rows.groupingSets(sets, *places, "age").agg(
+        F.grouping_id().alias("level"), F.sum("people").alias("people"), F.sum("foreigners").alias("foreigners")
+    )
+    upto = Window.partitionBy("level", *places).orderBy("age")
+    all_ages = Window.partitionBy("level", *places)
+    reached = 2 * F.sum("people").over(upto) >= F.sum("people").over(all_ages)
+    total = F.sum("people")
+    return by_age.withColumn("reached", reached).groupBy("level", *places).agg(
+        total.alias("residents"),
+        F.try_divide(F.sum("foreigners"), total).alias("foreign_share"),
+        F.try_divide(F.sum(F.col("people") * age), total).alias("mean_age"),
+        F.when(total > 0, F.min(F.when(F.col("reached"), age))).alias("median_age"),
+    ).withColumn(
+        "level", F.when(F.col("level") == 0, "neighbourhood").when(F.col("level") == 2, "district").otherwise("city")
+    )
+
+
 # --- jobs over a folder of source tables -----------------------------------------------------
 
 
@@ -285,6 +317,10 @@ def census_annotate(spark: SparkSession, source_dir: str) -> DataFrame:
     return annotate(clean_rows(spark, source_dir))
 
 
+def census_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile(clean_rows(spark, source_dir))
+
+
 def census_totals(spark: SparkSession, source_dir: str, descending: bool = False) -> DataFrame:
     return totals(clean_rows(spark, source_dir), descending)
 
@@ -420,3 +456,21 @@ FROM (SELECT regexp_full_match(value, '{CENSUS_LINE_PATTERN}') AS m,
              regexp_extract(value, '{CENSUS_LINE_PATTERN}', {_REGEX_NAMES}) AS g
       FROM census_lines WHERE value <> '{_header_sql}')
 """
+PROFILE_SQL = f"""
+WITH people AS (
+    SELECT desc_distrito AS d, desc_barrio AS b, cod_edad_int AS age,
+           extranjeroshombres + extranjerosmujeres AS foreigners,
+           espanoleshombres + espanolesmujeres + foreigners AS n
+    FROM ({CLEAN_ROWS_SQL})
+), placed AS (
+    SELECT 'neighbourhood' AS level, d, b, age, foreigners, n FROM people
+    UNION ALL SELECT 'district', d, NULL, age, foreigners, n FROM people
+    UNION ALL SELECT 'city', NULL, NULL, age, foreigners, n FROM people
+), running AS (
+    SELECT *, sum(n) OVER (PARTITION BY level, d, b ORDER BY age) AS upto, sum(n) OVER (PARTITION BY level, d, b) AS total
+    FROM placed
+)
+SELECT level, d, b, CAST(sum(n) AS BIGINT), sum(foreigners) / nullif(sum(n), 0), sum(n * age) / nullif(sum(n), 0),
+       CASE WHEN sum(n) > 0 THEN min(age) FILTER (2 * upto >= total) END
+FROM running GROUP BY level, d, b
+"""

@@ -2,7 +2,7 @@
 
 These jobs store the cleaned census in the session catalog the way a warehouse team would:
 a raw table loaded from the extract, a trimmed copy and a Parquet copy made with
-``CREATE TABLE AS SELECT``, an in-place rewrite staged through a second table, a table
+``CREATE TABLE AS SELECT``, a rewrite that switches the table to a new folder, a table
 partitioned by district and neighbourhood filled with dynamic partitions, an external table
 over a folder that grows, and temporary views over exported files.
 
@@ -29,9 +29,9 @@ from tessera.plans.census import (
     selected_stats,
     split_census,
 )
-from tessera.session import fresh_path, job_path, output_path, persisted, source_key
+from tessera.session import fresh_path, job_path, output_path
 from tessera.sources import catalog
-from tessera.sources.readers import CSV_EXACT_READ, read_csv_exact, read_source
+from tessera.sources.readers import CSV_EXACT_READ, files_version, read_csv_exact, read_parquet, read_source
 from tessera.sources.writers import write_csv, write_json, write_parquet, write_partitioned
 
 DATABASE = "census"
@@ -104,8 +104,8 @@ def rewrite_zero_blanks(spark: SparkSession, lines: DataFrame, database: str = D
     catalog.ensure_database(spark, database, _database_location(spark, database))
     table = f"{database}.census_text"
     catalog.drop_table(spark, table)
-    catalog.create_table_as(text_table_rows(lines), table)
-    catalog.overwrite_from_self(spark, table, zero_blank_counts)
+    catalog.create_table_as(text_table_rows(lines), table, location=fresh_path(spark, "census", "text"))
+    catalog.overwrite_from_self(spark, table, zero_blank_counts, fresh_path(spark, "census", "text"))
     return spark.table(table)
 
 
@@ -122,38 +122,34 @@ def partitioned_table(
     """Store clean rows in a Parquet table partitioned by district, then neighbourhood.
 
     Created if missing and filled by dynamic partition overwrite: only the partitions present
-    in ``clean`` are replaced.  ``source`` names the input the table is built from; it is
-    kept as a table property, and a table built from another input is dropped and rebuilt
-    rather than mixed.  Returns the qualified table name.
+    in ``clean`` are replaced.  With ``source``, a text that names the input and its state, the rows
+    are a full load: an earlier table is dropped, so no partition that the input lacks stays, and
+    the table carries the text once it is complete.  Returns the qualified table name.
     """
     catalog.ensure_database(spark, database, _database_location(spark, database))
     name = f"{database}.{table}"
-    if (
-        source is not None
-        and spark.catalog.tableExists(name)
-        and catalog.table_property(spark, name, SOURCE_PROPERTY) != source
-    ):
+    if source is not None:
         catalog.drop_table(spark, name)
     if not spark.catalog.tableExists(name):
-        catalog.create_table(
-            spark,
-            name,
-            PARTITIONED_SCHEMA,
-            partition_by=PARTITION_KEYS,
-            properties={SOURCE_PROPERTY: source} if source is not None else None,
-        )
+        catalog.create_table(spark, name, PARTITIONED_SCHEMA, partition_by=PARTITION_KEYS)
+    catalog.set_table_property(spark, name, SOURCE_PROPERTY, "")
     rows = clean.select(*DATA_COLUMNS, *PARTITION_KEYS)
     catalog.insert_dynamic_partitions(rows, name, PARTITION_KEYS)
+    if source is not None:
+        catalog.set_table_property(spark, name, SOURCE_PROPERTY, source)
     return name
 
 
 def export_partitioned(clean: DataFrame, folder: str) -> DataFrame:
-    """Write CSV and Parquet trees laid out by district then neighbourhood; read Parquet back."""
+    """Write Parquet and CSV trees laid out by district then neighbourhood; read Parquet back.
+
+    The CSV tree is written from the Parquet tree, so the lines are parsed once.
+    """
     rows = clean.select(*DATA_COLUMNS, *PARTITION_KEYS)
-    with persisted(rows) as cached:
-        write_partitioned(cached, f"{folder}/csv", PARTITION_KEYS, fmt="csv")
-        write_partitioned(cached, f"{folder}/parquet", PARTITION_KEYS, fmt="parquet")
-    return clean.sparkSession.read.schema(PARTITIONED_SCHEMA).parquet(f"{folder}/parquet")
+    write_partitioned(rows, f"{folder}/parquet", PARTITION_KEYS, fmt="parquet")
+    stored = clean.sparkSession.read.schema(PARTITIONED_SCHEMA).parquet(f"{folder}/parquet")
+    write_partitioned(stored, f"{folder}/csv", PARTITION_KEYS, fmt="csv")
+    return stored
 
 
 def read_partitioned_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,10 +187,10 @@ def views_over_exports(clean: DataFrame, folder: str) -> dict[str, str]:
     """Export clean rows as Parquet, JSON lines and CSV with a header, and define a temporary
     view over each file set.  Returns view name by format."""
     spark = clean.sparkSession
-    with persisted(clean) as cached:
-        write_parquet(cached, f"{folder}/parquet")
-        write_json(cached, f"{folder}/json")
-        write_csv(cached, f"{folder}/csv", header=True)
+    write_parquet(clean, f"{folder}/parquet")
+    stored = read_parquet(spark, f"{folder}/parquet")
+    write_json(stored, f"{folder}/json")
+    write_csv(stored, f"{folder}/csv", header=True)
     return {
         "parquet": catalog.create_view_over_files(spark, FILE_VIEWS[0], "parquet", f"{folder}/parquet"),
         "json": catalog.create_view_over_files(
@@ -237,8 +233,13 @@ def census_table_zero_blanks(spark: SparkSession, source_dir: str) -> DataFrame:
     return rewrite_zero_blanks(spark, _lines(spark, source_dir))
 
 
-def _stored(spark: SparkSession, source_dir: str) -> str:
-    return partitioned_table(spark, _clean(spark, source_dir), source=source_key(source_dir))
+def _stored(spark: SparkSession, source_dir: str, table: str = "census_partitioned") -> str:
+    """The partitioned table, loaded only if the census files are not those it was built from."""
+    source = files_version(spark, f"{source_dir.rstrip('/')}/census_lines.parquet")
+    name = f"{DATABASE}.{table}"
+    if spark.catalog.tableExists(name) and catalog.table_property(spark, name, SOURCE_PROPERTY) == source:
+        return name
+    return partitioned_table(spark, _clean(spark, source_dir), table=table, source=source)
 
 
 def census_partitioned_table(spark: SparkSession, source_dir: str) -> DataFrame:

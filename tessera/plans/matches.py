@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.columns import split_at
 from tessera.operators.ranking import top_k
 from tessera.sources.readers import read_delimited, read_source
 
@@ -57,6 +58,40 @@ def seasons_played(matches: DataFrame, teams: Sequence[str] = DEFAULT_TEAMS) ->
     )
 
 
+def played_matches(lines: DataFrame) -> DataFrame:
+    """Matches with a season, both teams and both goals: fields without edge spaces, copies once."""
+    fields = lines.select(F.transform(split_at("value", "::"), lambda f: F.trim(f)).alias("fields")).distinct()
+    named = fields.select(*[F.get("fields", i).alias(c) for i, c in enumerate(MATCH_FIELDS)])
+    digits = F.col("home_goals").rlike("^[0-9]+$") & F.col("away_goals").rlike("^[0-9]+$")
+    named_sides = (F.col("season") != "") & (F.col("home_team") != "") & (F.col("away_team") != "")
+    return named.where(digits & named_sides).withColumns(
+        {c: F.col(c).try_cast("bigint") for c in ("home_goals", "away_goals")}
+    )
+
+
+def league_table(matches: DataFrame, win_points: int = 3) -> DataFrame:
+    """Every season's final table; teams equal in points, goal difference and goals share a place."""
+    sides = matches.select("season", F.inline(F.array(
+        F.struct(F.col("home_team").alias("team"), F.col("home_goals").alias("own"), F.col("away_goals").alias("other")),
+        F.struct(F.col("away_team").alias("team"), F.col("away_goals").alias("own"), F.col("home_goals").alias("other")),
+    )))
+    table = sides.groupBy("season", "team").agg(
+        F.count(F.lit(1)).alias("played"),
+        F.count_if(F.col("own") > F.col("other")).alias("won"),
+        F.count_if(F.col("own") == F.col("other")).alias("drawn"),
+        F.count_if(F.col("own") < F.col("other")).alias("lost"),
+        F.sum("own").alias("goals_for"),
+        F.sum("other").alias("goals_against"),
+    ).withColumn("points", F.col("won") * win_points + F.col("drawn"))
+    better = Window.partitionBy("season").orderBy(
+        F.desc("points"), (F.col("goals_for") - F.col("goals_against")).desc(), F.desc("goals_for")
+    )
+    return table.select(
+        "season", "team", F.rank().over(better).alias("position"), "played", "won", "drawn", "lost",
+        "goals_for", "goals_against", "points",
+    )
+
+
 # --- jobs over a folder of source tables -----------------------------------------------------
 
 
@@ -74,6 +109,10 @@ def match_best_away_season(
     return best_away_season(_matches(spark, source_dir), team)
 
 
+def match_league_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return league_table(played_matches(read_source(spark, source_dir, "match_lines")))
+
+
 def match_seasons_played(
     spark: SparkSession, source_dir: str, teams: Sequence[str] = DEFAULT_TEAMS
 ) -> DataFrame:
@@ -99,3 +138,23 @@ FROM (VALUES ('Real Oviedo'), ('Sporting de Gijon')) t(team)
 LEFT JOIN ({RESULTS_SQL}) m ON m.home_team = t.team OR m.away_team = t.team
 GROUP BY t.team
 """
+LEAGUE_TABLE_SQL = """
+WITH fields AS (
+    SELECT DISTINCT list_transform(string_split(value, '::'), lambda x: trim(x, ' ')) AS f FROM match_lines
+), played AS (
+    SELECT f[2] AS season, f[4] AS home, f[5] AS away, CAST(f[6] AS BIGINT) AS hg, CAST(f[7] AS BIGINT) AS ag FROM fields
+    WHERE f[2] <> '' AND f[4] <> '' AND f[5] <> ''
+      AND regexp_full_match(f[6], '[0-9]+') AND regexp_full_match(f[7], '[0-9]+')
+), sides AS (
+    SELECT season, home AS team, hg AS own, ag AS other FROM played
+    UNION ALL SELECT season, away, ag, hg FROM played
+), tables AS (
+    SELECT season, team, count(*) AS played, count(*) FILTER (own > other) AS won, count(*) FILTER (own = other) AS drawn,
+           count(*) FILTER (own < other) AS lost, CAST(sum(own) AS BIGINT) AS gf, CAST(sum(other) AS BIGINT) AS ga,
+           3 * won + drawn AS points
+    FROM sides GROUP BY season, team
+)
+SELECT season, team, rank() OVER (PARTITION BY season ORDER BY points DESC, gf - ga DESC, gf DESC) AS position,
+       played, won, drawn, lost, gf, ga, points
+FROM tables
+"""

@@ -12,7 +12,7 @@ key ever reaches a join task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import conditional_hash
@@ -77,6 +77,31 @@ def average_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def revenue_statement(orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per day and seller: orders, those without a price, revenue, and the seller's revenue to date.
+
+    Copies of an order count once.  Orders are summed per day, seller and product before they meet
+    the catalogue, so a product or seller with a large share of the orders reaches no join task.
+    """
+    once = orders.select("order_id", "date", "seller_id", "product_id", "num_pieces_sold").dropDuplicates(["order_id"])
+    sold = once.groupBy("date", "seller_id", "product_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.count("num_pieces_sold").alias("counted"), F.sum("num_pieces_sold").alias("pieces")
+    )
+    prices = products.where(F.col("price").isNotNull()).select("product_id", F.col("price").cast("decimal(24,12)").alias("price"))
+    priced = F.when(F.col("price").isNotNull(), F.col("counted")).otherwise(0)
+    daily = sold.join(prices, "product_id", "left").groupBy("date", "seller_id").agg(
+        F.sum("orders").alias("orders"),
+        F.sum(F.col("orders") - priced).alias("unpriced_orders"),
+        F.coalesce(F.sum(F.col("price") * F.col("pieces").cast("decimal(13,0)")), F.lit(0)).alias("revenue"),
+    )
+    to_date = Window.partitionBy("seller_id").orderBy("date")
+    names = bounded_broadcast(sellers.select("seller_id", "seller_name"))
+    return daily.withColumn("revenue_to_date", F.sum("revenue").over(to_date)).join(names, "seller_id", "left").select(
+        "date", "seller_id", "seller_name", "orders", "unpriced_orders",
+        F.col("revenue").cast("double").alias("revenue"), F.col("revenue_to_date").cast("double").alias("revenue_to_date"),
+    )
+
+
 def quota_share(orders: DataFrame, sellers: DataFrame) -> DataFrame:
     """Per seller, the mean of ``num_pieces_sold / daily_target`` over its order rows.
 
@@ -193,6 +218,10 @@ def sales_avg_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def sales_revenue_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue_statement(*[read_source(spark, source_dir, t) for t in ("order_bills", "products", "sellers")])
+
+
 def sales_quota_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return quota_share(
         read_source(spark, source_dir, "order_bills"), read_source(spark, source_dir, "sellers")
@@ -296,3 +325,15 @@ SELECT o.seller_id, o.date, sum(o.num_pieces_sold) AS pieces, s.daily_target,
 FROM o JOIN sellers s ON o.seller_id = s.seller_id
 GROUP BY o.seller_id, o.date, s.daily_target
 """
+REVENUE_STATEMENT_SQL = """
+WITH once AS (SELECT DISTINCT ON (order_id) * FROM order_bills),
+priced AS (
+    SELECT o.date, o.seller_id, p.price * o.num_pieces_sold AS revenue FROM once o LEFT JOIN products p USING (product_id)
+), daily AS (
+    SELECT date, seller_id, count(*) AS orders, count(*) - count(revenue) AS unpriced, coalesce(sum(revenue), 0) AS revenue
+    FROM priced GROUP BY 1, 2
+)
+SELECT date, d.seller_id, seller_name, orders, unpriced, revenue,
+       sum(revenue) OVER (PARTITION BY d.seller_id ORDER BY date)
+FROM daily d LEFT JOIN sellers s ON d.seller_id = s.seller_id
+"""

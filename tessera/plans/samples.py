@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import top_k
+from tessera.operators.sets import require_same_rows
 from tessera.sources.catalog import query_through_view
 
 
@@ -75,6 +76,13 @@ def populous_zips_sql(zips: DataFrame, threshold: int = 10000) -> DataFrame:
     )
 
 
+def populous_zips_checked(zips: DataFrame, threshold: int = 10000) -> DataFrame:
+    """Populous zip areas, answered in both forms; fails if the two differ."""
+    answer = populous_zips(zips, threshold)
+    require_same_rows({"DataFrame": answer, "SQL": populous_zips_sql(zips, threshold)})
+    return answer
+
+
 def state_population(zips: DataFrame, state: int = 0) -> DataFrame:
     """One row: the state and its total population (NULL when it has no rows)."""
     return zips.where(F.col("state") == state).agg(

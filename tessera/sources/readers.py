@@ -21,6 +21,18 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a folder or pattern: ``path, modificationTime, length``.  Contents stay unread."""
+    return spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
+
+
+def files_version(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file of ``path`` is added, replaced or removed."""
+    marks = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    files, total = list_files(spark, path).agg(F.count(F.lit(1)), F.sum(marks)).first()
+    return f"{files}:{total}"
+
+
 def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Parquet files; a folder, a glob or a list of paths."""
     paths = [path] if isinstance(path, str) else list(path)

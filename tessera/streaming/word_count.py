@@ -18,20 +18,23 @@ Both read a folder of files as a stream; ``source_glob`` picks the files.  Bound
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.session import output_path
+from tessera.sources.readers import list_files
 
 # Separators for stream tokens: anything that is not an ASCII letter, digit or underscore.
 NON_WORD = r"[^A-Za-z0-9_]"
 
 # Version of the stream jobs' state layout: a checkpoint can only be resumed by the same
 # query shape, so a change to the aggregation bumps this and starts fresh checkpoints.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 BATCH_INTERVAL = "5 seconds"
 WINDOW_LENGTH = "5 seconds"
@@ -144,9 +147,36 @@ def latest_window_counts(spark: SparkSession, output: str) -> DataFrame:
     return updates.groupBy("window_start", "window_end", "word").agg(latest.alias("count"))
 
 
-def _stream_dirs(spark: SparkSession, name: str, source_dir: str) -> tuple[str, str]:
+FILE_MARKS = ["path", "modificationTime", "length"]
+
+
+def _stream_dirs(spark: SparkSession, name: str, source_dir: str, resume_with_more: bool) -> tuple[str, str]:
+    """Output and checkpoint folders that fit the text table's files as they are now.
+
+    Every run notes the files it finds.  If one noted earlier has changed or gone, its old lines are
+    in the counts so far, and the count starts anew in folders of its own.  Added files continue the
+    count if ``resume_with_more``, else they start it anew as well.
+    """
     base = output_path(spark, source_dir, "streams", name, STATE_VERSION)
-    return f"{base}/output", f"{base}/checkpoint"
+    notes = f"{base}/files"
+    now = list_files(spark, f"{source_dir.rstrip('/')}/text_lines.parquet")
+    run = uuid.uuid4().hex
+    try:
+        noted = spark.read.parquet(notes)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        last = noted.agg(F.max_by("run", "noted_at")).first()[0]
+        known = noted.where(F.col("run") == last)
+        gone = known.join(now, FILE_MARKS, "left_anti")
+        added = now.join(known, FILE_MARKS, "left_anti")
+        if gone.isEmpty() and (resume_with_more or added.isEmpty()):
+            run = last
+    now.select(F.lit(run).alias("run"), F.current_timestamp().alias("noted_at"), *FILE_MARKS).write.mode(
+        "append"
+    ).parquet(notes)
+    return f"{base}/{run}/output", f"{base}/{run}/checkpoint"
 
 
 def _text_files(source_dir: str) -> str:
@@ -159,14 +189,16 @@ def _text_schema(spark: SparkSession, source_dir: str) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
 
 
-def run_batch_word_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_batch_word_counts(spark: SparkSession, source_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream ``text_lines`` through the per-batch count until caught up; return the totals.
 
     Output and checkpoint are keyed by the source folder, so rerunning resumes from the
-    checkpoint and adds nothing for lines already counted.
+    checkpoint and adds nothing for lines already counted.  A replaced table is counted anew.
     """
-    output, checkpoint = _stream_dirs(spark, "batch_word_count", source_dir)
-    lines = read_line_stream(spark, _text_files(source_dir), _text_schema(spark, source_dir))
+    output, checkpoint = _stream_dirs(spark, "batch_word_count", source_dir, resume_with_more=True)
+    lines = read_line_stream(
+        spark, _text_files(source_dir), _text_schema(spark, source_dir), files_per_batch=files_per_batch
+    )
     query = start_batch_word_counts(lines, output, checkpoint)
     try:
         query.processAllAvailable()
@@ -176,8 +208,12 @@ def run_batch_word_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_window_word_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream ``text_lines`` through the windowed count until caught up; return final counts."""
-    output, checkpoint = _stream_dirs(spark, "window_word_count", source_dir)
+    """Stream ``text_lines`` through the windowed count until caught up; return final counts.
+
+    The backlog is one batch, and added files start the count anew: lines older than the watermark
+    of an earlier batch would otherwise be dropped.
+    """
+    output, checkpoint = _stream_dirs(spark, "window_word_count", source_dir, resume_with_more=False)
     lines = read_line_stream(spark, _text_files(source_dir), _text_schema(spark, source_dir))
     query = start_window_word_counts(window_word_counts(lines), output, checkpoint)
     try:

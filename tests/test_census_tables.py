@@ -128,3 +128,36 @@ def test_foreign_database_is_never_dropped(spark):
     with pytest.raises(RuntimeError, match="not created by this library"):
         catalog.ensure_database(spark, "someone_elses", fresh_path(spark, "test-db"))
     assert spark.catalog.databaseExists("someone_elses")
+
+
+def test_failed_rewrite_keeps_the_old_rows(spark):
+    catalog.ensure_database(spark, "census", fresh_path(spark, "test-db"))
+    catalog.drop_table(spark, "census.rewrite_test")
+    rows = spark.createDataFrame([(1,), (2,)], "n int")
+    catalog.create_table_as(rows, "census.rewrite_test", location=fresh_path(spark, "test-rewrite"))
+    with pytest.raises(Exception, match="made to fail"):
+        catalog.overwrite_from_self(
+            spark, "census.rewrite_test", lambda t: t.select(F.raise_error(F.lit("made to fail")).cast("int").alias("n")),
+            fresh_path(spark, "test-rewrite"),
+        )
+    assert_same_bag(spark.table("census.rewrite_test"), [(1,), (2,)])
+    catalog.overwrite_from_self(
+        spark, "census.rewrite_test", lambda t: t.select((F.col("n") * 10).alias("n")), fresh_path(spark, "test-rewrite")
+    )
+    assert_same_bag(spark.table("census.rewrite_test"), [(10,), (20,)])
+
+
+def test_full_load_drops_partitions_that_the_input_lacks(spark):
+    clean = cs.clean_rows(spark, table_dir(SRC))
+    table = ct.partitioned_table(spark, clean, table="census_reload_test", source="first")
+    less = clean.where(F.col("desc_distrito") != "CENTRO")
+    ct.partitioned_table(spark, less, table="census_reload_test", source="second")
+    assert spark.table(table).count() == less.count() < clean.count()
+
+
+def test_another_application_can_rebuild_the_database(spark):
+    # A database as an earlier application left it: the library's mark, another location.
+    spark.sql("DROP DATABASE IF EXISTS census_other CASCADE")
+    catalog.ensure_database(spark, "census_other", fresh_path(spark, "test-earlier-application"))
+    lines = spark.read.parquet(f"{table_dir(SRC)}/census_lines.parquet")
+    assert ct.build_census_tables(spark, lines, "census_other").count() == cs.clean_census(lines)[0].count()

@@ -132,3 +132,12 @@ def test_command_line_runs_a_job(spark, tmp_path):
     out = str(tmp_path / "top")
     main(["sales.sales_top_product", table_dir("sf0.001"), "--out", out])
     assert spark.read.parquet(out).count() == 1
+
+
+def test_forms_with_other_rows_are_refused(spark):
+    from tessera.operators.sets import require_same_rows
+
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "n int, s string")
+    require_same_rows({"a": a, "again": a.orderBy("n")})
+    with pytest.raises(ValueError, match="differ"):
+        require_same_rows({"a": a, "distinct": a.distinct()})

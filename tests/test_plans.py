@@ -93,3 +93,13 @@ def test_user_address_lists_count_pairs_before_collecting(spark):
     collect_at = next(i for i, l in enumerate(lines) if "collect_list" in l)
     below = "\n".join(lines[collect_at + 1:])
     assert "partial_count" in below and "keys=[user_id" in below and "ip#" in below
+
+
+def test_raw_lines_are_dealt_out_only_on_request(spark):
+    job = lambda: _plan(access_logs.log_top_hosts(spark, table_dir("sf0.001")))
+    assert "RoundRobin" not in job()
+    spark.conf.set("spark.tessera.parse.partitions", "4")
+    try:
+        assert "RoundRobinPartitioning(4)" in job()
+    finally:
+        spark.conf.unset("spark.tessera.parse.partitions")

@@ -79,3 +79,28 @@ def test_watermark_keeps_late_lines_within_the_delay(spark):
     # Lines within the delay are always counted, and a window's count carries across batches.
     # Spark may or may not count a line behind the watermark, so "toolate" is not asserted.
     assert {k: v for k, v in words.items() if k != "toolate"} == {"early": 1, "now": 2, "late": 1}
+
+
+@pytest.mark.parametrize("job", [wc.text_word_count_stream, wc.text_window_word_count_stream])
+def test_counts_follow_the_tables_files(spark, job):
+    source = tempfile.mkdtemp(prefix="tessera-stream-parts-")
+    table = os.path.join(source, "text_lines.parquet")
+
+    def add(value, when):  # made-up lines
+        rows = spark.sql(f"SELECT 'a.txt' AS file_name, TIMESTAMP '{when}' AS received_at, '{value}' AS value")
+        rows.coalesce(1).write.mode("append").parquet(table)
+
+    def totals():
+        return {r["word"]: r["n"] for r in job(spark, source).groupBy("word").agg({"count": "sum"}).toDF("word", "n").collect()}
+
+    add("one two", "2024-05-06 12:00:00")
+    add("two", "2024-05-06 12:00:01")
+    assert totals() == {"one": 1, "two": 2}
+    # An added file counts as well, though its line is hours older than those counted before.
+    add("three", "2024-05-06 08:00:00")
+    assert totals() == {"one": 1, "two": 2, "three": 1}
+    assert totals() == {"one": 1, "two": 2, "three": 1}
+    spark.createDataFrame([("a.txt", "four")], "file_name string, value string").selectExpr(
+        "file_name", "TIMESTAMP '2024-05-06 12:00:00' AS received_at", "value"
+    ).write.mode("overwrite").parquet(table)
+    assert totals() == {"four": 1}
