@@ -45,6 +45,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_matches(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` like a join by name, except that a NULL ``doc_id`` matches a NULL one."""
+    right = right.withColumnRenamed("doc_id", "matched_id")
+    on = [left[k] == right[k] for k in keys if k != "doc_id"] + [left["doc_id"].eqNullSafe(right["matched_id"])]
+    joined = left.join(right, on, how)
+    for k in keys:
+        joined = joined.drop("matched_id" if k == "doc_id" else right[k])
+    return joined
+
+
 def groups_for(rows: int, rows_per_group: int) -> int:
     """How many hash groups keep a group near ``rows_per_group`` rows."""
     return max(1, math.ceil(rows / rows_per_group))

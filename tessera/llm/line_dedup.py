@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import documents_with, packed_row, text_of
+from tessera.llm.common import documents_with, packed_row, text_of, with_matches
 from tessera.llm.line_rules import line_key
 from tessera.sources.readers import read_source
 
@@ -21,33 +21,36 @@ def dropped_lines(
     """Bitmaps of the lines to drop, for documents that lose any.
 
     A line found in at least ``min_documents`` documents is dropped everywhere, or everywhere but
-    in the first document (lowest ``doc_id``) with ``keep_first``.  Returns ``doc_id`` and
-    ``dropped``, a map from word number to 64 bits; bit ``i % 64`` of word ``i div 64`` is line i.
+    in the first document (lowest ``doc_id``, NULL before all) with ``keep_first``.  ``same`` is the
+    hash of a text; rows are one document if both it and ``doc_id`` agree.  Returns ``doc_id``,
+    ``same`` and ``dropped``, a map from word number to 64 bits; bit ``i % 64`` of word ``i div 64`` is line i.
 
     Each hash is first split into ``salts`` ranges by document, so that a line that a third of all
     documents carry is sorted in many tasks; only one row per hash and salt is summed up after that.
     """
     lines = (
-        docs.select("doc_id", F.posexplode(F.transform(F.split("text", "\n"), line_key)).alias("position", "key"))
+        docs.select("doc_id", "same", F.posexplode(F.transform(F.split("text", "\n"), line_key)).alias("position", "key"))
         .where(F.col("key") != "")
-        .select("doc_id", "position", F.xxhash64("key").alias("line"), F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"))
-    )
-    ordered = lines.repartitionByRange("line", "salt").sortWithinPartitions("line", "salt", "doc_id", "position")
-    run = Window.partitionBy("line", "salt").orderBy("doc_id", "position")
-    first = ordered.withColumn("before", F.lag("doc_id").over(run)).where(
-        F.col("before").isNull() | (F.col("before") != F.col("doc_id"))
+        .select(
+            "doc_id", "same", "position", F.xxhash64("key").alias("line"),
+            F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"),
+        )
     )
+    ordered = lines.repartitionByRange("line", "salt").sortWithinPartitions("line", "salt", "doc_id", "same", "position")
+    run = Window.partitionBy("line", "salt").orderBy("doc_id", "same", "position")
+    document = F.struct("doc_id", "same")
+    first = ordered.withColumn("before", F.lag(document).over(run)).where(~F.col("before").eqNullSafe(document))
     common = (
-        first.groupBy("line").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_id"))
-        .where(F.col("documents") >= min_documents).select("line", "first_id")
+        first.groupBy("line").agg(F.count("*").alias("documents"), F.min(document).alias("keeper"))
+        .where(F.col("documents") >= min_documents).select("line", "keeper")
     )
     hit = lines.join(common, "line")
     if keep_first:
-        hit = hit.where(F.col("doc_id") != F.col("first_id"))
+        hit = hit.where(F.col("keeper") != document)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("position", F.lit(64)).cast("int"))
     return (
-        hit.groupBy("doc_id", F.floor(F.col("position") / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
-        .groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped"))
+        hit.groupBy("doc_id", "same", F.floor(F.col("position") / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
+        .groupBy("doc_id", "same").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped"))
     )
 
 
@@ -63,11 +66,12 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool
     Returns ``doc_id``, ``row`` (the other input columns), ``kept_text``, ``n_lines`` (before dropping)
     and ``n_dropped``.
     Lines are compared without white space at their ends and without ASCII case; blank lines
-    always stay.  A NULL or empty text is one empty line.  Rows that repeat a ``doc_id`` count as
-    one document and lose their lines alike.
+    always stay.  A NULL or empty text is one empty line.  Repeated rows count as one document and
+    lose their lines alike; different texts under one ``doc_id`` are different documents.
     """
     own = docs.select("doc_id", text_of().alias("text"), packed_row(docs).alias("row"))
-    marked = own.join(dropped_lines(own, min_documents, keep_first), "doc_id", "left")
+    own = own.withColumn("same", F.xxhash64("text"))
+    marked = with_matches(own, dropped_lines(own, min_documents, keep_first), ["doc_id", "same"], "left")
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~is_dropped(F.col("dropped"), i))
     cut = marked.select(
         "doc_id", "row", "text", F.size(F.split("text", "\n")).cast("long").alias("n_lines"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import WHITE_SPACE, documents_with, packed_row, stored, text_of
+from tessera.llm.common import WHITE_SPACE, documents_with, packed_row, stored, text_of, with_matches
 from tessera.sources.readers import read_source
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -122,7 +122,8 @@ def apply_rules(
     own = docs.select("doc_id", F.col(host).alias("host"), text_of().alias("text"), packed_row(docs).alias("row"))
     own = own.withColumn("same", F.xxhash64("text")).withColumn("host_key", F.xxhash64("host"))
     found = shared_lines(own, "host", min_documents, max_share)
-    marked = word_statistics(own.withColumn("chars", F.length("text"))).join(found, ["doc_id", "same", "host_key"], "left")
+    judged = word_statistics(own.withColumn("chars", F.length("text")))
+    marked = with_matches(judged, found, ["doc_id", "same", "host_key"], "left")
     clean = F.array_join(
         F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("shared", F.xxhash64(line_key(x)))), "\n"
     )

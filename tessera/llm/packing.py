@@ -17,7 +17,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -151,17 +150,21 @@ def pack_pieces(
     """
     groups = groups_for(pieces.count(), pieces_per_group)
 
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "start", "ids_crc32"], ignore_index=True)
+    def pack(group: pa.Table) -> pa.Table:
+        group = group.sort_by([(c, "ascending") for c in ("doc_id", "start", "ids_crc32")])
         lengths = group["length"].to_numpy()
         if lengths.max() > window:
             raise ValueError(f"a piece of {lengths.max()} tokens does not fit a sequence of {window}")
-        group["sequence_id"] = (int(group["group"].iloc[0]) << 32) + assign_sequences(lengths, window, step)
-        group["offset"] = group.groupby("sequence_id")["length"].cumsum() - group["length"]
-        return group.drop(columns="group")
+        sequence = assign_sequences(lengths, window, step)
+        order = np.argsort(sequence, kind="stable")
+        begin = np.cumsum(lengths[order]) - lengths[order]
+        offset = np.empty_like(begin)
+        offset[order] = begin - begin[np.searchsorted(sequence[order], sequence[order])]
+        sequence += group["group"][0].as_py() << 32
+        return group.drop(["group"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
-    return dealt.groupBy("group").applyInPandas(pack, PIECES + ", sequence_id long, offset long")
+    return dealt.groupBy("group").applyInArrow(pack, PIECES + ", sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, window: int = 2048, ranks: str | None = None) -> DataFrame:

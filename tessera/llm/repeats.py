@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import slices, stored, string_bytes, text_of
+from tessera.llm.common import slices, stored, string_bytes, text_of, with_matches
 from tessera.llm.shingles import rolling_hashes
 from tessera.sources.readers import read_source
 
@@ -156,7 +156,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     again = each.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("anchor")
     near = stored(each.join(again, "anchor").groupBy("node", "doc_id").agg(F.collect_set("anchor").alias("anchors")), "repeat-nodes")
     texts = stored(
-        own.withColumn("node", node).join(near.select("node", "doc_id"), ["node", "doc_id"])
+        with_matches(own.withColumn("node", node), near.select("node", "doc_id"), ["node", "doc_id"])
         .dropDuplicates(["node"]).select("node", "text"),
         "repeat-texts",
     )
