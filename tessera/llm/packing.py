@@ -13,14 +13,16 @@ import base64
 import bisect
 import functools
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tessera.llm.common import groups_for, slices, stored, text_of
 from tessera.sources.readers import read_source
@@ -28,15 +30,32 @@ from tessera.sources.readers import read_source
 # How the vocabulary's text is split before merging, and the id that ends a document.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 1
+# The fast encoder's pattern search runs out of stack somewhere beyond 100,000 white-space characters.
+LONG_SPACE = 10_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 @functools.cache
-def byte_encoder(path: str) -> tiktoken.Encoding:
-    """The encoder of a rank file: a base64 token and its id on each line."""
+def text_encoder(path: str) -> Callable[[str], list[int]]:
+    """The ids of a text by a rank file (a base64 token and its id on each line) and its tokenizer file.
+
+    The tokenizer file has the same name but ends in ``.json``, and its ids are the ones that count.
+    The rank file's encoder is several times as fast and gives the same ids, except for texts that
+    hold one of the tokenizer's added tokens or a very long run of white space.
+    """
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    whole = Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+    added = [token.content for token in whole.get_added_tokens_decoder().values()]
+    long_space = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in added) or len(text) >= LONG_SPACE and long_space.search(text):
+            return whole.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, window: int = 2048, ranks: str | None = None) -> DataFrame:
@@ -44,16 +63,17 @@ def token_pieces(docs: DataFrame, window: int = 2048, ranks: str | None = None)
 
     Every document ends with :data:`END_ID`, so a NULL or empty text is one id.  ``ranks`` is the
     rank file, by default ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names where
-    the task runs.  ``ids_crc32`` covers the piece's ids as little-endian 32-bit numbers.
+    the task runs; the tokenizer file lies beside it.  ``ids_crc32`` covers the piece's ids as
+    little-endian 32-bit numbers.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_encoder(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+        encode = text_encoder(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
         for batch in batches:
             for part in slices(batch, "text", 2_000_000):
                 rows = []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = np.array([*encoder.encode_ordinary(text), END_ID], "<u4")
+                    ids = np.array([*encode(text), END_ID], "<u4")
                     for start in range(0, len(ids), window):
                         cut = ids[start : start + window]
                         rows.append((doc_id, start, len(cut), zlib.crc32(cut), len(ids)))

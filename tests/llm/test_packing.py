@@ -34,11 +34,10 @@ def test_sequences_are_full_but_never_too_long(seed):
 
 def test_every_id_lies_in_one_piece(make_docs):
     drawn = random.Random(6)
-    texts = [None, "", "<|endoftext|>", "it's 12\n\n  é ß 漢字", "x" * 9000] + [
+    texts = [None, "", "<|endoftext|>", "one <|endoftext|>\n two", "a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "it's 12\n\n  é ß 漢字", "x" * 9000] + [
         " ".join(drawn.choice(["the", "river", "Über", "1999", "\n", "zzxq"]) for _ in range(drawn.randrange(4000))) for _ in range(40)
     ]
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     pieces, filled = defaultdict(list), defaultdict(list)
     for r in pack_documents(make_docs(list(enumerate(texts)))).collect():
         pieces[r.doc_id].append(r)
