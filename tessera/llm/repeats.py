@@ -4,7 +4,9 @@ A string of ``length`` bytes is judged by its hash, but only where it can repeat
 has an anchor: of the 64-byte windows inside it, the one with the lowest hash.  Equal strings have
 equal anchors, so a string whose anchor occurs once in the corpus occurs once itself, and anchors
 are rare enough (one in some 170 bytes) to be counted over all texts.  Around the repeated ones all
-strings are hashed, and equal hashes, which meet by anchor, mark what to remove.
+strings are hashed.  Every part of the texts sends each of its hashes once or twice to the range that
+the hash lies in, and gets those back that occur again; they mark what to remove.  However common a
+passage is, a range therefore receives it at most twice from each part.
 """
 
 from __future__ import annotations
@@ -17,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import slices, stored, string_bytes, text_of, with_matches
+from tessera.llm.common import groups_for, slices, stored, string_bytes, text_of, with_matches
 from tessera.llm.shingles import rolling_hashes
 from tessera.sources.readers import read_source
 
 ANCHOR = 64
 PLACE_BITS = 28  # room for a position in the bytes that are handled at once
+PART_BYTES, RANGE_STRINGS = 2_000_000, 1_000_000  # about how much one part of the texts and one range of hashes hold
 
 
 def anchored_runs(
@@ -59,72 +62,93 @@ def _lists(values: np.ndarray, text: np.ndarray, rows: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(rows + 1)).astype(np.int32)), pa.array(values))
 
 
-def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[int, int, bytes]:
-    """Bytes removed, maximal removed runs, and what is left, for sorted spans that may overlap."""
-    left, end, runs = [], 0, 0
-    last = -1
-    for start, stop in spans:
-        if start > last:
-            runs += 1
-            left.append(text[end:start])
-        last = end = max(end, stop)
-    left.append(text[end:])
-    rest = b"".join(left)
-    return len(text) - len(rest), runs, rest
-
+def anchored_strings(values: np.ndarray, offsets: np.ndarray, anchors: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every string whose anchor is one of ``anchors``."""
+    anchor, _, start, count = anchored_runs(values, offsets, length)
+    wanted = np.isin(anchor, anchors)
+    edges = np.zeros(len(values) + 1, np.int64)
+    edges[start[wanted]] += 1
+    edges[start[wanted] + count[wanted]] -= 1
+    at = np.flatnonzero(np.cumsum(edges))
+    return at, rolling_hashes(values, length)[at]
+
+
+def without_strings(values: np.ndarray, offsets: np.ndarray, starts: np.ndarray, length: int) -> Iterator[tuple[int, int, int, str]]:
+    """For each text that loses bytes to the strings at ``starts``: its number, the bytes removed,
+    the maximal removed runs, and the SHA-256 of what is left."""
+    edges = np.zeros(len(values) + 1, np.int64)
+    edges[starts] += 1
+    edges[starts + length] -= 1
+    gone = np.cumsum(edges[:-1]) > 0
+    for k in np.unique(np.searchsorted(offsets, starts, side="right") - 1):
+        own = slice(offsets[k], offsets[k + 1])
+        lost = gone[own]
+        runs = int(lost[0]) + np.count_nonzero(lost[1:] & ~lost[:-1])
+        yield int(k), np.count_nonzero(lost), runs, hashlib.sha256(values[own][~lost].tobytes()).hexdigest()
+
+
+def part_strings(
+    part: pa.Table, length: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """A few texts at a time: their rows, bytes and offsets, and their anchored strings' starts and hashes."""
+    for batch in part.select(["node", "text", "anchors"]).combine_chunks().to_batches():
+        for few in slices(batch, "text", 1_000_000):
+            values, offsets = string_bytes(few.column(1))
+            anchors = few.column(2).flatten().to_numpy(zero_copy_only=False)
+            yield few, values, offsets, *anchored_strings(values, offsets, anchors, length)
+
+
+def strings_by_range(texts: DataFrame, length: int, ranges: int) -> DataFrame:
+    """``range, part, strings``: the hashes of each ``part`` of the texts, dealt into ranges.
+
+    A hash comes once, or twice if the part has it more than once.
+    """
 
-def repeated_spans(texts: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
-    """The spans ``start, stop`` of every text ``node`` that strings found elsewhere cover.
+    def dealt(part: pa.Table) -> pa.Table:
+        found, times = np.unique(np.concatenate([hashes for *_, hashes in part_strings(part, length)]), return_counts=True)
+        found = np.repeat(found, np.minimum(times, 2))
+        home = (found % np.uint64(ranges)).astype(np.int64)
+        order = np.argsort(home, kind="stable")
+        found, home = found[order], home[order]
+        at = np.flatnonzero(np.diff(home, prepend=-1))
+        rows = [x.tobytes() for x in np.split(found, at[1:])] if len(at) else []
+        return pa.table({"range": home[at], "part": np.full(len(at), part["part"][0].as_py()), "strings": pa.array(rows, pa.binary())})
 
-    ``anchors`` lists each text's repeated anchor hashes.  Strings travel as runs of hashes to the
-    task that has all runs of their anchor.
-    """
+    return texts.groupBy("part").applyInArrow(dealt, "range long, part long, strings binary")
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text", 1_000_000):
-                values, offsets = string_bytes(part.column(1))
-                anchor, text, start, count = anchored_runs(values, offsets, length)
-                wanted = np.isin(anchor, part.column(2).flatten().to_numpy(zero_copy_only=False))
-                if not wanted.any():
-                    continue
-                strings = rolling_hashes(values, length)
-                rows = [(strings[s : s + n].tobytes()) for s, n in zip(start[wanted], count[wanted])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor[wanted]), part.column(0).take(pa.array(text[wanted])),
-                     pa.array(start[wanted] - offsets[:-1][text[wanted]]), pa.array(rows, pa.binary())],
-                    ["anchor", "node", "start", "strings"],
-                )
 
-    def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = pa.Table.from_batches(list(batches), pa.schema(
-            [("anchor", pa.int64()), ("node", pa.binary()), ("start", pa.int64()), ("strings", pa.binary())]
-        ))
-        if not runs.num_rows:
-            return
-        joined = runs["strings"].to_pylist()
-        count = np.array([len(x) // 8 for x in joined])
-        strings = np.frombuffer(b"".join(joined), np.uint64)
-        order = np.argsort(strings)
-        same = strings[order[1:]] == strings[order[:-1]]
-        found = np.zeros(len(strings) + 1, bool)
-        found[order[1:][same]] = found[order[:-1][same]] = True
-        run = np.repeat(np.arange(len(count)), count)
-        place = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
-        first = found[:-1] & ((place == 0) | ~np.concatenate([[False], found[:-2]]))
-        last = found[:-1] & (~found[1:] | np.append(place[1:] == 0, True))
-        first, last = np.flatnonzero(first), np.flatnonzero(last)
-        starts = runs["start"].to_numpy()
-        yield pa.RecordBatch.from_arrays(
-            [runs["node"].combine_chunks().take(pa.array(run[first])), pa.array(starts[run[first]] + place[first]),
-             pa.array(starts[run[last]] + place[last] + length)],
-            ["node", "start", "stop"],
-        )
+def cut_texts(texts: DataFrame, length: int) -> DataFrame:
+    """``node, n_removed, n_spans, left`` of every text that loses something.
 
-    runs = texts.join(anchors, "node").select("node", "text", "anchors").mapInArrow(
-        hashed, "anchor long, node binary, start long, strings binary"
+    ``texts`` has each text once, as ``node, text`` and its repeated ``anchors``.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts = texts.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(groups_for(size, PART_BYTES))))
+
+    def repeated(group: pa.Table) -> pa.Table:
+        rows = [np.frombuffer(x, np.uint64) for x in group["strings"].to_pylist()]
+        every = np.sort(np.concatenate(rows))
+        again = np.unique(every[1:][every[1:] == every[:-1]])
+        found = [np.unique(x[np.isin(x, again)]).tobytes() for x in rows]
+        answer = pa.table({"part": group["part"], "strings": pa.array(found, pa.binary())})
+        return answer.filter(pa.array([len(x) > 0 for x in found], pa.bool_()))
+
+    def cut(part: pa.Table, answers: pa.Table) -> pa.Table:
+        made = []
+        if part.num_rows and answers.num_rows:
+            again = np.frombuffer(b"".join(answers["strings"].to_pylist()), np.uint64)
+            for few, values, offsets, at, hashes in part_strings(part, length):
+                for k, *figures in without_strings(values, offsets, at[np.isin(hashes, again)], length):
+                    made.append((few.column(0)[k].as_py(), *figures))
+        columns = zip(*made) if made else [()] * 4
+        kinds = {"node": pa.binary(), "n_removed": pa.int64(), "n_spans": pa.int64(), "left": pa.string()}
+        return pa.table({name: pa.array(c, kind) for (name, kind), c in zip(kinds.items(), columns)})
+
+    sent = strings_by_range(texts, length, groups_for(size, RANGE_STRINGS))
+    answers = sent.groupBy("range").applyInArrow(repeated, "part long, strings binary")
+    return texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
+        cut, "node binary, n_removed long, n_spans long, left string"
     )
-    return runs.repartition("anchor").mapInArrow(matched, "node binary, start long, stop long")
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -153,31 +177,14 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     )
     nodes = rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.any_value("anchors").alias("anchors"))
     each = nodes.select("node", "doc_id", F.explode("anchors").alias("anchor"))
-    again = each.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("anchor")
+    # Stored, so that the join can split a common anchor's rows over several tasks.
+    again = stored(each.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("anchor"), "repeat-again")
     near = stored(each.join(again, "anchor").groupBy("node", "doc_id").agg(F.collect_set("anchor").alias("anchors")), "repeat-nodes")
     texts = stored(
-        with_matches(own.withColumn("node", node), near.select("node", "doc_id"), ["node", "doc_id"])
-        .dropDuplicates(["node"]).select("node", "text"),
+        with_matches(own.withColumn("node", node), near, ["node", "doc_id"]).dropDuplicates(["node"]).select("node", "text", "anchors"),
         "repeat-texts",
     )
-    spans = repeated_spans(texts, near.select("node", "anchors"), length)
-    spans = spans.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = []
-            for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                removed, runs, rest = cut_spans(text.encode(), [(s["start"], s["stop"]) for s in found])
-                made.append((removed, runs, hashlib.sha256(rest).hexdigest()))
-            removed, runs, digest = zip(*made) if made else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(digest, pa.string())],
-                ["node", "n_removed", "n_spans", "left"],
-            )
-
-    done = texts.join(spans, "node").select("node", "text", "spans").mapInArrow(
-        cut, "node binary, n_removed long, n_spans long, left string"
-    )
+    done = cut_texts(texts, length)
     copied = (F.col("copies") > 1) & (F.col("n_bytes") >= length)
     return (
         rows.drop("anchors").join(nodes.select("node", "copies"), "node").join(done, "node", "left")

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from tessera.llm import repeats
 from tessera.llm.repeats import remove_repeats
 
 
@@ -39,5 +40,23 @@ def test_repeated_strings_go_wherever_they_stand(make_docs, seed):
     assert [got[i] for i in range(len(texts))] == brute(texts, 100)
 
 
+def test_strings_around_a_common_passage_are_spread(make_docs, monkeypatch):
+    monkeypatch.setattr(repeats, "PART_BYTES", 20_000)
+    monkeypatch.setattr(repeats, "RANGE_STRINGS", 5_000)
+    received = []
+    deal = repeats.strings_by_range
+    monkeypatch.setattr(repeats, "strings_by_range", lambda *a: received.append(deal(*a)) or received[0])
+    drawn = random.Random(8)
+    new = lambda n: "".join(drawn.choice("abcdefgh ") for _ in range(n))
+    passage, tail = new(150), new(80)
+    texts = [new(60) + passage + new(60) for _ in range(300)] + [new(60) + passage + tail for _ in range(2)]
+    got = {r.doc_id: tuple(r)[1:] for r in remove_repeats(make_docs(list(enumerate(texts))), 100).collect()}
+    assert [got[i] for i in range(len(texts))] == brute(texts, 100)
+    sizes = Counter()
+    for r in received[0].collect():
+        sizes[r.range] += len(r.strings) // 8
+    assert max(sizes.values()) < sum(sizes.values()) / 8
+
+
 def test_no_documents(make_docs):
     assert remove_repeats(make_docs([])).count() == 0
