@@ -2,8 +2,9 @@
 
 Each source's documents are laid end to end in a seeded order and cut into blocks of equally many
 words.  Seats (one block each) go to the source with the highest quotient target / (2 * seats + 1),
-which gives every output shard an integer quota per source.  The blocks that fill a quota come
-from a seeded permutation of the source's blocks; a quota beyond all blocks starts another pass.
+which gives every output shard an integer quota per source.  Seats are filled with consecutive
+blocks from a seeded start, so only the documents at the two ends of what is taken are cut and all
+others stay whole; a quota beyond all blocks starts another pass.
 """
 
 from __future__ import annotations
@@ -90,7 +91,8 @@ def mix_plan(
     """
     rows = stored(
         docs.select(
-            "doc_id", "source", F.regexp_count(text_of(), F.lit(WORD)).cast("long").alias("size"),
+            "doc_id", "source", F.xxhash64("doc_id", text_of(), F.lit(seed)).alias("draw"),
+            F.regexp_count(text_of(), F.lit(WORD)).cast("long").alias("size"),
             *[packed_row(docs, ("n_chars",)).alias("row")] * with_rows,
         ),
         "mix-rows",
@@ -105,22 +107,15 @@ def mix_plan(
     quotas = [apportion(targets, limits, round(house * (s + 1) / shards)) for s in range(shards)]
     plan = []
     for i, r in enumerate(totals):
-        drawn = random.Random(f"{seed}:{r['source']}")
-        step = drawn.randrange(1, 1 << 24)
-        while blocks[i] and math.gcd(step, blocks[i]) > 1:
-            step += 1
-        plan.append((
-            r["source"], sizes[i], targets[i], blocks[i], step, drawn.randrange(max(1, blocks[i])),
-            [q[i] for q in quotas],
-        ))
-    schema = "source string, source_size long, target double, blocks long, step long, turn long, quotas array<long>"
+        turn = random.Random(f"{seed}:{r['source']}").randrange(max(1, blocks[i]))
+        plan.append((r["source"], sizes[i], targets[i], blocks[i], turn, [q[i] for q in quotas]))
+    schema = "source string, source_size long, target double, blocks long, turn long, quotas array<long>"
     plan_rows = docs.sparkSession.createDataFrame(plan, schema).withColumnRenamed("source", "plan_source")
 
     # Word offsets within a source: a running sum in hash groups plus each group's start, so that a
     # source with a large share of the rows is spread over many tasks.
     groups = groups_for(sum(r["rows"] for r in totals), rows_per_group)
-    dealt = rows.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
-    dealt = dealt.withColumn("group", F.pmod("draw", F.lit(groups)))
+    dealt = rows.withColumn("group", F.pmod("draw", F.lit(groups)))
     earlier = Window.partitionBy("source").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     starts = dealt.groupBy("source", "group").agg(F.sum("size").alias("words")).select(
         F.col("source").alias("start_source"), F.col("group").alias("start_group"),
@@ -140,7 +135,7 @@ def mix_plan(
     def span(block: Column) -> Column:
         start = F.greatest(block * block_words, F.col("begin"))
         end = F.least((block + 1) * block_words, F.col("begin") + F.col("size"))
-        seat = F.pmod(block * F.col("step") + F.col("turn"), F.col("blocks"))
+        seat = F.pmod(block + F.col("turn"), F.col("blocks"))
         taken = F.filter(
             F.transform(F.sequence(F.lit(0), F.lit(max_passes - 1)), lambda c: seat + c * F.col("blocks")),
             lambda s: s < F.element_at("quotas", -1),

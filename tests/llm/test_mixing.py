@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from tessera.llm.mixing import apportion, mix_plan, share_targets
+from tessera.llm.mixing import apportion, mix_documents, mix_plan, share_targets
 
 
 def by_highest_quotient(targets, limits, seats):
@@ -44,6 +44,18 @@ def test_mix_meets_targets_and_repeats_itself(make_docs):
     assert again == {k: r.taken for k, r in plan.items()}
 
 
+def test_only_documents_at_the_ends_are_cut(make_docs):
+    drawn = random.Random(5)
+    texts = {f"{i} " + "w " * drawn.randrange(50, 1500) + "end": "ab"[i % 2] for i in range(200)}
+    rows = [(None if i % 3 else i, text, source) for i, (text, source) in enumerate(texts.items())]
+    mixed = mix_documents(make_docs(rows)).collect()
+    assert len(mixed) > 150 and {r.source for r in mixed} == {"a", "b"}
+    for source in "ab":
+        cut = [r.text for r in mixed if r.source == source and r.text not in texts]
+        assert len(cut) <= 2
+        assert all(any(part in text for text in texts) for part in cut)
+
+
 def test_empty_table_and_no_words(make_docs):
     assert mix_plan(make_docs([])).count() == 0
     assert [r.taken for r in mix_plan(make_docs([(1, None), (2, "")])).collect()] == [0, 0]
