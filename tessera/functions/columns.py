@@ -97,6 +97,12 @@ def code_point_length(c: ColumnOrName) -> Column:
     return F.length(col(c))
 
 
+def second_part(path: ColumnOrName) -> Column:
+    """The part of a path between its first and its second ``/``; NULL if it has fewer than two."""
+    parts = F.split(col(path), "/", -1)
+    return F.when(F.size(parts) > 2, F.get(parts, F.lit(1)))
+
+
 # --- dates -----------------------------------------------------------------------------------
 
 def parse_timestamp(c: ColumnOrName, fmt: str) -> Column:

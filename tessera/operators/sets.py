@@ -39,3 +39,15 @@ def remove_values(left: DataFrame, right: DataFrame, columns: Sequence[str]) ->
         cond = term if cond is None else cond & term
     return left.join(right.select(*columns).distinct(), cond, "left_anti")
 
+
+def count_differences(left: DataFrame, right: DataFrame, columns: Sequence[str], left_name: str, right_name: str) -> DataFrame:
+    """The rows that one side holds more often than the other, with how often each holds them.
+
+    Both sides are counted in one aggregation, so a row repeated a million times is shuffled once per
+    task.  NULLs compare equal to NULLs.
+    """
+    sides = left.select(*columns, F.lit(1).alias("__in_left")).union(right.select(*columns, F.lit(0)))
+    counts = sides.groupBy(*columns).agg(
+        F.count_if(F.col("__in_left") == 1).alias(left_name), F.count_if(F.col("__in_left") == 0).alias(right_name)
+    )
+    return counts.where(F.col(left_name) != F.col(right_name))

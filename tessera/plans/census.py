@@ -79,7 +79,7 @@ def type_census_fields(split: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     exprs: dict[str, Column] = {}
     for c in CENSUS_COLUMNS:
         if c in NAME_COLUMNS:
-            exprs[c] = F.trim(F.col(c))
+            exprs[c] = F.trim(F.coalesce(F.col(c), F.lit("")))  # a blank name is empty, however it is written
         elif c in COUNT_COLUMNS:
             exprs[c] = count_or_zero(c)
         else:

@@ -32,7 +32,7 @@ from tessera.plans.census import (
 from tessera.session import fresh_path, job_path, output_path
 from tessera.sources import catalog
 from tessera.sources.readers import CSV_EXACT_READ, files_version, read_csv_exact, read_parquet, read_source
-from tessera.sources.writers import write_csv, write_json, write_parquet, write_partitioned
+from tessera.sources.writers import stored, write_csv, write_json, write_parquet, write_partitioned
 
 DATABASE = "census"
 
@@ -147,9 +147,9 @@ def export_partitioned(clean: DataFrame, folder: str) -> DataFrame:
     """
     rows = clean.select(*DATA_COLUMNS, *PARTITION_KEYS)
     write_partitioned(rows, f"{folder}/parquet", PARTITION_KEYS, fmt="parquet")
-    stored = clean.sparkSession.read.schema(PARTITIONED_SCHEMA).parquet(f"{folder}/parquet")
-    write_partitioned(stored, f"{folder}/csv", PARTITION_KEYS, fmt="csv")
-    return stored
+    written = clean.sparkSession.read.schema(PARTITIONED_SCHEMA).parquet(f"{folder}/parquet")
+    write_partitioned(written, f"{folder}/csv", PARTITION_KEYS, fmt="csv")
+    return written
 
 
 def read_partitioned_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,10 +163,10 @@ def external_table_over_growing_folder(
     later: DataFrame,
     folder: str,
     table: str,
-) -> tuple[int, int]:
+) -> tuple[int, DataFrame]:
     """Define an external CSV table over ``folder`` holding ``first``; add ``later`` as a new
-    file and refresh.  Returns the row counts seen before and after the refresh; the table
-    definition is dropped at the end and the files stay."""
+    file and refresh.  Returns the row count before the refresh and the table's rows after it, kept
+    elsewhere; the table definition is dropped at the end and the files stay."""
     write_csv(first, folder)
     catalog.drop_table(spark, table)
     catalog.create_table(
@@ -175,7 +175,7 @@ def external_table_over_growing_folder(
     before = spark.table(table).count()
     write_csv(later, folder, mode="append")
     catalog.refresh_table(spark, table)
-    after = spark.table(table).count()
+    after = stored(spark.table(table), fresh_path(spark, "census", "refreshed"))
     catalog.drop_table(spark, table)
     return before, after
 
@@ -188,9 +188,9 @@ def views_over_exports(clean: DataFrame, folder: str) -> dict[str, str]:
     view over each file set.  Returns view name by format."""
     spark = clean.sparkSession
     write_parquet(clean, f"{folder}/parquet")
-    stored = read_parquet(spark, f"{folder}/parquet")
-    write_json(stored, f"{folder}/json")
-    write_csv(stored, f"{folder}/csv", header=True)
+    written = read_parquet(spark, f"{folder}/parquet")
+    write_json(written, f"{folder}/json")
+    write_csv(written, f"{folder}/csv", header=True)
     return {
         "parquet": catalog.create_view_over_files(spark, FILE_VIEWS[0], "parquet", f"{folder}/parquet"),
         "json": catalog.create_view_over_files(
@@ -266,14 +266,14 @@ def census_external_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     clean = _clean(spark, source_dir)
     folder = fresh_path(spark, "census", "external")
     catalog.ensure_database(spark, DATABASE, _database_location(spark, DATABASE))
-    external_table_over_growing_folder(
+    _, rows = external_table_over_growing_folder(
         spark,
         clean.where(F.col("cod_distrito") % 2 != 0),
         clean.where(F.col("cod_distrito") % 2 == 0),
         folder,
         f"{DATABASE}.census_external",
     )
-    return read_csv_exact(spark, folder, CENSUS_SCHEMA, header=False)
+    return rows
 
 
 def census_view_over_files(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.partitioning import persisted, repartition_by_keys
-from tessera.operators.sets import union_distinct
+from tessera.functions.columns import second_part
+from tessera.operators.partitioning import persisted
+from tessera.operators.sets import count_differences, union_distinct
 from tessera.session import fresh_path
 from tessera.sources import catalog
 from tessera.sources.readers import read_source
-from tessera.sources.writers import write_parquet, write_table
+from tessera.sources.writers import write_parquet, write_partitioned, write_table
 
 DATABASE = "flights"
 COLUMNS = ("DEST_COUNTRY_NAME", "ORIGIN_COUNTRY_NAME", "count")
@@ -26,8 +27,7 @@ _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": BAD_LINE, "lineSe
 
 def lay_out_files(lines: DataFrame, folder: str) -> str:
     """Write every file's lines as text into a folder of its own, ``folder/file_name=...``."""
-    repartition_by_keys(lines.select("file_name", "value"), ["file_name"]).write.partitionBy("file_name").text(folder)
-    return folder
+    return write_partitioned(lines.select("file_name", "value"), folder, ["file_name"], fmt="text")
 
 
 def _judged(rows: DataFrame, count_fits: str) -> DataFrame:
@@ -47,7 +47,8 @@ def _judged(rows: DataFrame, count_fits: str) -> DataFrame:
 def read_csv_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """All CSV files under ``folder``, without their header lines."""
     schema = ", ".join(f"`{c}` string" for c in (*COLUMNS, BAD_LINE, "file_name"))
-    rows = spark.read.schema(schema).options(**_OPTIONS, escape='"', basePath=folder).csv(f"{folder}/file_name=*.csv")
+    files = spark.read.schema(schema).options(**_OPTIONS, escape='"').csv(folder)
+    rows = files.where(F.col("file_name").endswith(".csv"))
     header = F.lit(True)
     for c in COLUMNS:
         header = header & F.col(c).eqNullSafe(F.lit(c))
@@ -58,8 +59,8 @@ def read_json_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """All JSON files under ``folder``, one object per line, read with a declared schema."""
     dest, origin, count = COLUMNS
     schema = f"{dest} string, {origin} string, `{count}` bigint, {BAD_LINE} string, file_name string"
-    rows = spark.read.schema(schema).options(**_OPTIONS, basePath=folder).json(f"{folder}/file_name=*.json")
-    return _judged(rows, "`count` >= 0")
+    files = spark.read.schema(schema).options(**_OPTIONS).json(folder)
+    return _judged(files.where(F.col("file_name").endswith(".json")), "`count` >= 0")
 
 
 def merge_formats(csv: DataFrame, json: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def ingest_flights(lines: DataFrame, folder: str, table: str = f"{DATABASE}.summ
     """Load the summaries into ``table``, replacing it, and bad lines into ``folder/quarantine``.
 
     A bad line lacks a country or a count in digits, or cannot be parsed; it is kept once per file.
-    A delivery without any file of one format fails before the table is touched.
+    A delivery may lack all files of one format, or be empty.
     """
     spark = lines.sparkSession
     files = lay_out_files(lines, f"{folder}/files")
@@ -86,5 +87,16 @@ def ingest_flights(lines: DataFrame, folder: str, table: str = f"{DATABASE}.summ
     return spark.table(table)
 
 
+def delivery_differences(csv: DataFrame, json: DataFrame) -> DataFrame:
+    """Per desk and year, the good rows that its CSV and its JSON delivery hold unequally often."""
+    sides = [rows.where("good").withColumn("desk", second_part("file_name")) for rows in (csv, json)]
+    return count_differences(*sides, ["desk", "year", *COLUMNS], "n_csv", "n_json")
+
+
+def flights_delivery_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    files = lay_out_files(read_source(spark, source_dir, "flight_summaries"), fresh_path(spark, "flights", "deliveries"))
+    return delivery_differences(read_csv_summaries(spark, files), read_json_summaries(spark, files))
+
+
 def flights_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_flights(read_source(spark, source_dir, "flight_summaries"), fresh_path(spark, "flights", "ingest"))

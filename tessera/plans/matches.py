@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import split_at
+from tessera.functions.columns import parse_date, split_at
 from tessera.operators.ranking import top_k
 from tessera.sources.readers import read_delimited, read_source
 
@@ -92,6 +92,28 @@ def league_table(matches: DataFrame, win_points: int = 3) -> DataFrame:
     )
 
 
+def unbeaten_runs(matches: DataFrame) -> DataFrame:
+    """Every team's longest run of match days without a defeat; the earliest of equally long ones.
+
+    Matches without a real ``dd/MM/yyyy`` date are left out.  Matches are first combined per team and
+    day, so the window over a team's days stays as short as the calendar.
+    """
+    day = F.when(F.col("date").rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), parse_date("date", "dd/MM/yyyy"))
+    ahead = F.col("home_goals") - F.col("away_goals")
+    own_rival = F.col("home_team") == F.col("away_team")  # such a match is one match, won and lost by the same team
+    sides = matches.select(day.alias("day"), F.inline(F.array(
+        F.struct(F.col("home_team").alias("team"), F.lit(1).alias("n"), ((ahead < 0) | (own_rival & (ahead != 0))).alias("lost")),
+        F.struct(F.col("away_team").alias("team"), F.when(own_rival, 0).otherwise(1).alias("n"), (ahead > 0).alias("lost")),
+    ))).where(F.col("day").isNotNull())
+    days = sides.groupBy("team", "day").agg(F.sum("n").alias("n"), F.bool_or("lost").alias("lost"))
+    so_far = Window.partitionBy("team").orderBy("day")
+    runs = days.withColumn("defeats", F.count_if("lost").over(so_far)).where(~F.col("lost")).groupBy("team", "defeats").agg(
+        F.sum("n").alias("matches"), F.min("day").alias("first_date"), F.max("day").alias("last_date")
+    )
+    best = F.max_by(F.struct("matches", "first_date", "last_date"), F.struct("matches", -F.unix_date("first_date")))
+    return runs.groupBy("team").agg(best.alias("run")).select("team", "run.*")
+
+
 # --- jobs over a folder of source tables -----------------------------------------------------
 
 
@@ -113,6 +135,10 @@ def match_league_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return league_table(played_matches(read_source(spark, source_dir, "match_lines")))
 
 
+def match_unbeaten_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return unbeaten_runs(played_matches(read_source(spark, source_dir, "match_lines")))
+
+
 def match_seasons_played(
     spark: SparkSession, source_dir: str, teams: Sequence[str] = DEFAULT_TEAMS
 ) -> DataFrame:
@@ -138,6 +164,26 @@ FROM (VALUES ('Real Oviedo'), ('Sporting de Gijon')) t(team)
 LEFT JOIN ({RESULTS_SQL}) m ON m.home_team = t.team OR m.away_team = t.team
 GROUP BY t.team
 """
+UNBEATEN_RUNS_SQL = """
+WITH fields AS (
+    SELECT DISTINCT list_transform(string_split(value, '::'), lambda x: trim(x, ' ')) AS f FROM match_lines
+), played AS (
+    SELECT f[4] AS home, f[5] AS away, CAST(f[6] AS BIGINT) AS hg, CAST(f[7] AS BIGINT) AS ag,
+           CAST(try_strptime(f[8], '%d/%m/%Y') AS DATE) AS day FROM fields
+    WHERE f[2] <> '' AND f[4] <> '' AND f[5] <> '' AND regexp_full_match(f[8], '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+      AND regexp_full_match(f[6], '[0-9]+') AND regexp_full_match(f[7], '[0-9]+')
+), days AS (
+    SELECT team, day, count(*) AS n, bool_or(lost) AS lost
+    FROM (SELECT home AS team, day, hg < ag AS lost FROM played UNION ALL SELECT away, day, ag < hg FROM played)
+    WHERE day IS NOT NULL GROUP BY team, day
+), runs AS (
+    SELECT team, CAST(sum(n) AS BIGINT) AS matches, min(day) AS first_date, max(day) AS last_date
+    FROM (SELECT *, count(*) FILTER (lost) OVER (PARTITION BY team ORDER BY day) AS defeats FROM days)
+    WHERE NOT lost GROUP BY team, defeats
+)
+SELECT team, matches, first_date, last_date FROM runs
+QUALIFY row_number() OVER (PARTITION BY team ORDER BY matches DESC, first_date) = 1
+"""
 LEAGUE_TABLE_SQL = """
 WITH fields AS (
     SELECT DISTINCT list_transform(string_split(value, '::'), lambda x: trim(x, ' ')) AS f FROM match_lines

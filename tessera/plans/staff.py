@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import trimmed_int
+from tessera.operators.hierarchy import branches
 from tessera.operators.joins import fits_broadcast, parent_join
 from tessera.sources.readers import read_source
 
@@ -85,6 +86,21 @@ def with_managers(employees: DataFrame) -> DataFrame:
     )
 
 
+def reporting_lines(employees: DataFrame) -> DataFrame:
+    """Each employee's top manager, level below them and number of people further down.
+
+    Repeated rows of an employee count once.  A manager of -1, or one who is not an employee, is none.
+    Employees whose chain of managers runs into a circle have neither top nor level.
+    """
+    people = employees.groupBy("emp_id").agg(F.min(F.struct("name", "superior_emp_id")).alias("row")).select(
+        "emp_id", "row.name", F.when(F.col("row.superior_emp_id") != -1, F.col("row.superior_emp_id")).alias("manager")
+    )
+    lines = branches(people, "emp_id", "manager").withColumnRenamed("node", "emp_id")
+    return people.join(lines, "emp_id").select(
+        "emp_id", "name", F.col("top").alias("top_emp_id"), "level", F.col("below").alias("n_below")
+    )
+
+
 # --- jobs over a folder of source tables -----------------------------------------------------
 
 
@@ -124,6 +140,10 @@ def staff_manager_join(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_managers(read_source(spark, source_dir, "employees"))
 
 
+def staff_reporting_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reporting_lines(read_source(spark, source_dir, "employees"))
+
+
 # --- checking SQL (DuckDB dialect) -----------------------------------------------------------
 
 _KEY = (
@@ -154,3 +174,26 @@ MANAGER_JOIN_SQL = (
     "FROM employees e JOIN employees m ON e.superior_emp_id = m.emp_id "
     "WHERE e.superior_emp_id <> -1"
 )
+REPORTING_LINES_SQL = """
+WITH RECURSIVE people AS (
+    SELECT emp_id, min(name) AS name, min(superior_emp_id) AS boss FROM employees GROUP BY emp_id
+), links AS (
+    SELECT p.emp_id, b.emp_id AS boss FROM people p JOIN people b ON p.boss = b.emp_id AND p.boss <> -1
+), above AS (
+    SELECT emp_id, boss FROM links
+    UNION SELECT a.emp_id, l.boss FROM above a JOIN links l ON a.boss = l.emp_id
+), endless AS (
+    SELECT emp_id FROM above WHERE emp_id = boss
+    UNION SELECT emp_id FROM above WHERE boss IN (SELECT emp_id FROM above WHERE emp_id = boss)
+), tops AS (
+    SELECT emp_id, boss AS top FROM above WHERE boss NOT IN (SELECT emp_id FROM links)
+), levels AS (
+    SELECT emp_id, count(*) AS level FROM above GROUP BY emp_id
+), below AS (
+    SELECT boss AS emp_id, count(*) AS n FROM above WHERE boss <> emp_id GROUP BY boss
+)
+SELECT p.emp_id, p.name, CASE WHEN e.emp_id IS NULL THEN coalesce(t.top, p.emp_id) END,
+       CASE WHEN e.emp_id IS NULL THEN coalesce(l.level, 0) END, coalesce(b.n, 0)
+FROM people p LEFT JOIN tops t USING (emp_id) LEFT JOIN levels l USING (emp_id)
+LEFT JOIN below b USING (emp_id) LEFT JOIN endless e USING (emp_id)
+"""

@@ -60,6 +60,16 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to the new folder ``path`` and read it back.
+
+    What follows starts from files, so long jobs keep a short lineage and a lost executor costs only
+    the tasks it was running.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,

@@ -1,42 +1,33 @@
 """Word counts over a stream of text lines with Structured Streaming.
 
-Two jobs:
-
-* :func:`run_batch_word_counts` counts words within each micro-batch only (no state carried
-  between batches).  Each batch's counts are written with ``foreachBatch`` to a folder named
-  by the batch id in overwrite mode, so a retried batch replaces its own output instead of
-  adding to it; the checkpoint records which batches are done, so a restart neither loses nor
-  repeats a batch.
-* :func:`run_window_word_counts` counts words per tumbling event-time window.  A watermark on
-  the event time bounds the state kept for open windows; the query runs in update mode and
-  every batch writes the windows it changed, so the final count of a window is the row from
-  the latest batch that touched it.  Replaying the same lines gives the same counts.
-
-Both read a folder of files as a stream; ``source_glob`` picks the files.  Bounded runs call
-``processAllAvailable`` and stop; long-running use keeps the query handle.
+Two counts:
+
+* per micro-batch (:func:`start_batch_word_counts`), with no state carried between batches;
+* per tumbling event-time window.  A stream that never ends and must emit windows as they close runs
+  :func:`start_window_word_counts`, whose watermark bounds the state kept for open windows and drops
+  lines behind it.  The job :func:`run_window_word_counts` must count every line, however late: it
+  counts windows within each batch and adds the batches up.
+
+The jobs read a folder of files as a stream, process what is there and stop.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.session import output_path
-from tessera.sources.readers import list_files
+from tessera.streaming.partial_counts import (
+    BATCH_INTERVAL,
+    count_table_stream,
+    overwrite_per_batch,
+    start_partial_counts,
+    total_counts,
+)
 
 # Separators for stream tokens: anything that is not an ASCII letter, digit or underscore.
 NON_WORD = r"[^A-Za-z0-9_]"
 
-# Version of the stream jobs' state layout: a checkpoint can only be resumed by the same
-# query shape, so a change to the aggregation bumps this and starts fresh checkpoints.
-STATE_VERSION = "v2"
-
-BATCH_INTERVAL = "5 seconds"
 WINDOW_LENGTH = "5 seconds"
 WATERMARK_DELAY = "10 minutes"
 
@@ -46,26 +37,6 @@ def stream_tokens(value: Column, separator: str = NON_WORD) -> Column:
     return F.filter(F.split(value, separator, -1), lambda t: t != "")
 
 
-def read_line_stream(
-    spark: SparkSession,
-    folder: str,
-    schema: str,
-    source_glob: str | None = None,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """A Parquet folder as a stream of rows.
-
-    Each micro-batch takes the files that arrived since the last one, at most
-    ``files_per_batch`` of them when given (to bound batch size during a backlog).
-    """
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if source_glob:
-        reader = reader.option("pathGlobFilter", source_glob)
-    return reader.parquet(folder)
-
-
 def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines arriving on a TCP socket as a stream of ``value`` rows.
 
@@ -75,13 +46,6 @@ def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return spark.readStream.format("socket").option("host", host).option("port", port).load()
 
 
-def _overwrite_per_batch(folder: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
-
-    return write
-
-
 def batch_word_counts(lines: DataFrame) -> DataFrame:
     """Counts of each word within one (batch) DataFrame of lines."""
     words = lines.select(F.explode(stream_tokens(F.col("value"))).alias("word"))
@@ -92,20 +56,12 @@ def start_batch_word_counts(
     lines: DataFrame, output: str, checkpoint: str, interval: str = BATCH_INTERVAL
 ) -> StreamingQuery:
     """Start the per-batch count: each batch's counts go to ``output/batch_id=N``."""
-    write = _overwrite_per_batch(output)
-    return (
-        lines.select("value")
-        .writeStream.foreachBatch(lambda df, batch_id: write(batch_word_counts(df), batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=interval)
-        .start()
-    )
+    return start_partial_counts(lines.select("value"), batch_word_counts, output, checkpoint, interval)
 
 
 def total_of_batches(spark: SparkSession, output: str) -> DataFrame:
     """Per word, the sum of its counts over every emitted batch."""
-    batches = spark.read.parquet(output)
-    return batches.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
+    return total_counts(spark, output, ["word"])
 
 
 def window_word_counts(
@@ -114,7 +70,7 @@ def window_word_counts(
     window: str = WINDOW_LENGTH,
     watermark: str = WATERMARK_DELAY,
 ) -> DataFrame:
-    """Streaming counts per (tumbling event-time window, word) with a watermark."""
+    """Counts per (tumbling event-time window, word); on a stream, the watermark bounds the state."""
     timed = lines.select(F.col(time_column).cast("timestamp").alias("event_time"), "value")
     words = timed.withWatermark("event_time", watermark).select(
         "event_time", F.explode(stream_tokens(F.col("value"))).alias("word")
@@ -130,7 +86,7 @@ def start_window_word_counts(
     counts: DataFrame, output: str, checkpoint: str, interval: str = BATCH_INTERVAL
 ) -> StreamingQuery:
     """Run windowed counts in update mode; each batch writes its changed windows by batch id."""
-    write = _overwrite_per_batch(output)
+    write = overwrite_per_batch(output)
     return (
         counts.writeStream.outputMode("update")
         .foreachBatch(write)
@@ -147,80 +103,22 @@ def latest_window_counts(spark: SparkSession, output: str) -> DataFrame:
     return updates.groupBy("window_start", "window_end", "word").agg(latest.alias("count"))
 
 
-FILE_MARKS = ["path", "modificationTime", "length"]
-
-
-def _stream_dirs(spark: SparkSession, name: str, source_dir: str, resume_with_more: bool) -> tuple[str, str]:
-    """Output and checkpoint folders that fit the text table's files as they are now.
-
-    Every run notes the files it finds.  If one noted earlier has changed or gone, its old lines are
-    in the counts so far, and the count starts anew in folders of its own.  Added files continue the
-    count if ``resume_with_more``, else they start it anew as well.
-    """
-    base = output_path(spark, source_dir, "streams", name, STATE_VERSION)
-    notes = f"{base}/files"
-    now = list_files(spark, f"{source_dir.rstrip('/')}/text_lines.parquet")
-    run = uuid.uuid4().hex
-    try:
-        noted = spark.read.parquet(notes)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-    else:
-        last = noted.agg(F.max_by("run", "noted_at")).first()[0]
-        known = noted.where(F.col("run") == last)
-        gone = known.join(now, FILE_MARKS, "left_anti")
-        added = now.join(known, FILE_MARKS, "left_anti")
-        if gone.isEmpty() and (resume_with_more or added.isEmpty()):
-            run = last
-    now.select(F.lit(run).alias("run"), F.current_timestamp().alias("noted_at"), *FILE_MARKS).write.mode(
-        "append"
-    ).parquet(notes)
-    return f"{base}/{run}/output", f"{base}/{run}/checkpoint"
-
-
-def _text_files(source_dir: str) -> str:
-    """The text table as a pattern: streams then read a single file and a folder of files alike."""
-    return f"{source_dir.rstrip('/')}/text_line[s].parquet"
-
-
-def _text_schema(spark: SparkSession, source_dir: str) -> str:
-    fields = spark.read.parquet(f"{source_dir.rstrip('/')}/text_lines.parquet").schema.fields
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
-
-
 def run_batch_word_counts(spark: SparkSession, source_dir: str, files_per_batch: int = 1000) -> DataFrame:
-    """Stream ``text_lines`` through the per-batch count until caught up; return the totals.
-
-    Output and checkpoint are keyed by the source folder, so rerunning resumes from the
-    checkpoint and adds nothing for lines already counted.  A replaced table is counted anew.
-    """
-    output, checkpoint = _stream_dirs(spark, "batch_word_count", source_dir, resume_with_more=True)
-    lines = read_line_stream(
-        spark, _text_files(source_dir), _text_schema(spark, source_dir), files_per_batch=files_per_batch
+    """Stream ``text_lines`` through the per-batch count until caught up; return the totals."""
+    return count_table_stream(
+        spark, source_dir, "text_lines", "batch_word_count", batch_word_counts, ["word"], files_per_batch
     )
-    query = start_batch_word_counts(lines, output, checkpoint)
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return total_of_batches(spark, output)
 
 
-def run_window_word_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_window_word_counts(spark: SparkSession, source_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream ``text_lines`` through the windowed count until caught up; return final counts.
 
-    The backlog is one batch, and added files start the count anew: lines older than the watermark
-    of an earlier batch would otherwise be dropped.
+    Windows are counted batch by batch and added up, so lines count however late they arrive.
     """
-    output, checkpoint = _stream_dirs(spark, "window_word_count", source_dir, resume_with_more=False)
-    lines = read_line_stream(spark, _text_files(source_dir), _text_schema(spark, source_dir))
-    query = start_window_word_counts(window_word_counts(lines), output, checkpoint)
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return latest_window_counts(spark, output)
+    return count_table_stream(
+        spark, source_dir, "text_lines", "window_word_count", window_word_counts,
+        ["window_start", "window_end", "word"], files_per_batch,
+    )
 
 
 # --- jobs over a folder of source tables -----------------------------------------------------

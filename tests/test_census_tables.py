@@ -86,7 +86,9 @@ def test_external_table_sees_added_file_after_refresh(spark, clean_expected):
     before, after = ct.external_table_over_growing_folder(
         spark, odd, even, folder, "census.census_external_test"
     )
-    assert before == odd.count() and after == len(clean_expected)
+    assert before == odd.count()
+    assert_same_bag(after, clean_expected)
+    assert spark.read.text(folder).count() == len(clean_expected)
     assert not spark.catalog.tableExists("census.census_external_test")
     assert_same_bag(ct.census_external_refresh(spark, src), clean_expected)
 
