@@ -98,6 +98,17 @@ def write_table(df: DataFrame, table: str, fmt: str = "parquet", mode: str = "ov
     return table
 
 
+def write_bucketed(df: DataFrame, table: str, key: str, buckets: int) -> str:
+    """Save as a catalog table whose files are split by ``key`` into ``buckets``, replacing an earlier one.
+
+    Tables with the same number of buckets join on their keys without moving a row.  A key with a
+    large share of the rows is written by several tasks, as several files of its bucket.
+    """
+    writer = df.hint("rebalance", key).write.mode("overwrite").format("parquet")
+    writer.bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+    return table
+
+
 def write_avro(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Avro files; fails with :class:`FormatUnavailable` rather than writing another format."""
     if not format_available(df.sparkSession, "avro"):
