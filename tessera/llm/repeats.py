@@ -127,9 +127,13 @@ def cut_texts(texts: DataFrame, length: int) -> DataFrame:
 
     def repeated(group: pa.Table) -> pa.Table:
         rows = [np.frombuffer(x, np.uint64) for x in group["strings"].to_pylist()]
-        every = np.sort(np.concatenate(rows))
-        again = np.unique(every[1:][every[1:] == every[:-1]])
-        found = [np.unique(x[np.isin(x, again)]).tobytes() for x in rows]
+        every = np.concatenate(rows)
+        ordered = np.sort(every)
+        again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+        # One search for the whole range, so that its cost does not grow with the number of parts.
+        repeats = again[np.minimum(np.searchsorted(again, every), len(again) - 1)] == every if len(again) else np.zeros(len(every), bool)
+        parts = np.split(repeats, np.cumsum([len(x) for x in rows])[:-1])
+        found = [np.unique(x[own]).tobytes() for x, own in zip(rows, parts)]
         answer = pa.table({"part": group["part"], "strings": pa.array(found, pa.binary())})
         return answer.filter(pa.array([len(x) > 0 for x in found], pa.bool_()))
 
