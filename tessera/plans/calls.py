@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tessera.functions.columns import parse_timestamp
 from tessera.operators.aggregates import distinct_count
+from tessera.operators.associations import associations
 from tessera.operators.joins import bounded_broadcast
 from tessera.operators.ranking import top_k
 from tessera.operators.sets import require_same_rows
@@ -43,6 +44,9 @@ DATETIME_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 _DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 _DATETIME_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)$"
 
+DESCRIPTIONS = (
+    "Battalion", "CallType", "City", "Neighborhood", "Priority", "StationArea", "SupervisorDistrict", "UnitType", "Zipcode"
+)
 TEXT_TIMES = ("CallDate", "WatchDate", "AvailableDtTm")
 MEDICAL = "Medical Incident"
 
@@ -316,6 +320,11 @@ def avro_round_trip(typed: DataFrame, folder: str, view: str = "fire_calls_avro"
     return direct, spark.table(view)
 
 
+def column_associations(calls: DataFrame, columns: tuple[str, ...] = DESCRIPTIONS) -> DataFrame:
+    """How strongly the columns that describe a dispatch depend on each other; copies count once."""
+    return associations(calls.select("RowID", *columns).dropDuplicates(["RowID"]), columns)
+
+
 # --- jobs over a folder of source tables -----------------------------------------------------
 
 
@@ -323,6 +332,10 @@ def _typed(spark: SparkSession, source_dir: str) -> DataFrame:
     return typed_calls(read_calls(spark, source_dir))
 
 
+def calls_associations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return column_associations(read_calls(spark, source_dir))
+
+
 def calls_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     path = output_path(spark, source_dir, "calls", "typed")
     write_parquet(_typed(spark, source_dir), path)
@@ -514,3 +527,26 @@ SELECT DISTINCT RowID, CallNumber, CallType, k.Battalion, k.year, ResponseDelaye
 FROM known k JOIN quartiles q ON k.Battalion = q.Battalion AND k.year IS NOT DISTINCT FROM q.year
 WHERE ResponseDelayedinMins < q1 - 1.5 * (q3 - q1) OR ResponseDelayedinMins > q3 + 1.5 * (q3 - q1)
 """
+
+ASSOCIATIONS_SQL = """
+WITH once AS (
+    SELECT DISTINCT ON (RowID) RowID, Battalion, CallType, City, Neighborhood, Priority, StationArea,
+           SupervisorDistrict, UnitType, CAST(Zipcode AS VARCHAR) AS Zipcode FROM fire_calls
+),
+long AS (UNPIVOT once ON COLUMNS(* EXCLUDE RowID) INTO NAME col VALUE val),
+names AS (SELECT unnest(['Battalion', 'CallType', 'City', 'Neighborhood', 'Priority', 'StationArea',
+                         'SupervisorDistrict', 'UnitType', 'Zipcode']) AS col),
+seen AS (
+    SELECT a.col AS ca, b.col AS cb, a.val AS va, b.val AS vb, count(*) AS o
+    FROM long a JOIN long b ON a.RowID = b.RowID AND a.col < b.col GROUP BY ALL
+),
+sides AS (
+    SELECT *, sum(o) OVER (PARTITION BY ca, cb, va) AS r, sum(o) OVER (PARTITION BY ca, cb, vb) AS c FROM seen
+),
+found AS (
+    SELECT ca, cb, CAST(sum(o) AS BIGINT) AS n, least(count(DISTINCT va), count(DISTINCT vb)) AS k,
+           sum(o * o / (r * c)) - 1 AS phi FROM sides GROUP BY ca, cb
+)
+SELECT a.col, b.col, coalesce(n, 0), CASE WHEN k > 1 THEN sqrt(greatest(phi, 0) / (k - 1)) END
+FROM names a JOIN names b ON a.col < b.col LEFT JOIN found ON ca = a.col AND cb = b.col
+"""

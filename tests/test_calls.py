@@ -26,6 +26,7 @@ BAGS = [
     (fc.calls_by_area_and_zip, fc.BY_AREA_AND_ZIP_SQL),
     (fc.calls_units_per_call, fc.UNITS_PER_CALL_SQL),
     (fc.calls_types_count, fc.TYPES_COUNT_SQL),
+    (fc.calls_associations, fc.ASSOCIATIONS_SQL),
 ]
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import blank_to_zero, count_or_zero, percent_of, strict_int
 from tessera.operators.aggregates import collect_sorted, group_stats, keys_occurring_more_than, pivot_on
+from tessera.operators.associations import associations
 from tessera.operators.joins import bounded_broadcast, join_group_total
 from tessera.operators.ranking import nth_per_group, top_k
 from tessera.operators.sets import remove_values, union_distinct
@@ -141,3 +142,12 @@ def test_forms_with_other_rows_are_refused(spark):
     require_same_rows({"a": a, "again": a.orderBy("n")})
     with pytest.raises(ValueError, match="differ"):
         require_same_rows({"a": a, "distinct": a.distinct()})
+
+
+def test_associations_at_their_limits(spark):
+    # b follows from a, c is independent of both, d has one value, e is never known.
+    rows = [(i % 6, str(i % 6 // 2), i // 6, "x", None) for i in range(36)]
+    table = spark.createDataFrame(rows, "a int, b string, c int, d string, e string")
+    got = {(r.column_a, r.column_b): (r.n, r.strength) for r in associations(table, "edcba").collect()}
+    assert len(got) == 10 and got["a", "b"] == (36, pytest.approx(1)) and got["a", "c"] == (36, 0.0) and got["b", "c"] == (36, 0.0)
+    assert got["a", "d"] == (36, None) and got["d", "e"] == (0, None)
