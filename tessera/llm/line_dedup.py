@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import documents_with, packed_row, text_of, with_matches
+from tessera.llm.common import documents_with, groups_for, packed_row, stored, text_of, with_matches
 from tessera.llm.line_rules import line_key
 from tessera.sources.readers import read_source
 
 
 def dropped_lines(
-    docs: DataFrame, min_documents: int = 10, keep_first: bool = False, salts: int = 16
+    docs: DataFrame, min_documents: int = 10, keep_first: bool = False, lines_per_salt: int = 250_000
 ) -> DataFrame:
     """Bitmaps of the lines to drop, for documents that lose any.
 
@@ -25,26 +25,28 @@ def dropped_lines(
     hash of a text; rows are one document if both it and ``doc_id`` agree.  Returns ``doc_id``,
     ``same`` and ``dropped``, a map from word number to 64 bits; bit ``i % 64`` of word ``i div 64`` is line i.
 
-    Each hash is first split into ``salts`` ranges by document, so that a line that a third of all
-    documents carry is sorted in many tasks; only one row per hash and salt is summed up after that.
+    Each hash is split by document into salts, one for every ``lines_per_salt`` lines of the corpus, so
+    that a line that a third of all documents carry is sorted, and later matched, in many tasks.  Only one
+    row per hash and salt is summed up in between.
     """
-    lines = (
+    lines = stored(
         docs.select("doc_id", "same", F.posexplode(F.transform(F.split("text", "\n"), line_key)).alias("position", "key"))
         .where(F.col("key") != "")
-        .select(
-            "doc_id", "same", "position", F.xxhash64("key").alias("line"),
-            F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"),
-        )
+        .select("doc_id", "same", "position", F.xxhash64("key").alias("line")),
+        "line-hashes",
     )
+    salts = groups_for(lines.count(), lines_per_salt)
+    lines = lines.withColumn("salt", F.pmod(F.xxhash64("doc_id", "same"), F.lit(salts)))
     ordered = lines.repartitionByRange("line", "salt").sortWithinPartitions("line", "salt", "doc_id", "same", "position")
     run = Window.partitionBy("line", "salt").orderBy("doc_id", "same", "position")
     document = F.struct("doc_id", "same")
     first = ordered.withColumn("before", F.lag(document).over(run)).where(~F.col("before").eqNullSafe(document))
     common = (
-        first.groupBy("line").agg(F.count("*").alias("documents"), F.min(document).alias("keeper"))
-        .where(F.col("documents") >= min_documents).select("line", "keeper")
+        first.groupBy("line", "salt").agg(F.count("*").alias("documents"), F.min(document).alias("keeper"))
+        .groupBy("line").agg(F.sum("documents").alias("documents"), F.min("keeper").alias("keeper"), F.collect_list("salt").alias("salts"))
+        .where(F.col("documents") >= min_documents).select("line", "keeper", F.explode("salts").alias("salt"))
     )
-    hit = lines.join(common, "line")
+    hit = lines.join(common, ["line", "salt"])
     if keep_first:
         hit = hit.where(F.col("keeper") != document)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("position", F.lit(64)).cast("int"))

@@ -3,7 +3,9 @@ import string
 
 import pytest
 
-from tessera.llm.line_dedup import drop_common_lines
+from pyspark.sql import functions as F
+
+from tessera.llm.line_dedup import drop_common_lines, dropped_lines
 
 WHITE = " \t\n\x0b\x0c\r"
 FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -36,3 +38,13 @@ def test_common_lines_go(make_docs, keep_first):
 def test_repeated_ids_count_once_and_nothing_gives_nothing(make_docs):
     assert drop_common_lines(make_docs([])).count() == 0
     assert {r.n_dropped for r in drop_common_lines(make_docs([(1, "same")] * 12)).collect()} == {0}
+
+
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_the_number_of_salts_does_not_matter(make_docs, keep_first):
+    rows = [(i if i % 9 else None, f"Menu\nown {i}\nten {i % 30}\nmenu") for i in range(300)]
+    docs = make_docs(rows).select("doc_id", "text", F.xxhash64("text").alias("same"))
+    found = [
+        sorted(map(repr, dropped_lines(docs, keep_first=keep_first, lines_per_salt=n).collect())) for n in (7, 10_000)
+    ]
+    assert found[0] == found[1] and len(found[0]) == 300 - keep_first
