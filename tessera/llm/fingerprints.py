@@ -1,7 +1,8 @@
 """Document fingerprints from a text's least probable byte windows.
 
-Every 64-byte window is ranked by its entropy: the higher it is, the less probable the window.  A
-window is a feature if it ranks first in enough of the neighbourhoods it lies in.  Features are hashed into a
+Every 64-byte window is ranked by how rare its entropy is in the corpus, which is counted first: the
+fewer windows have it, the less probable the window.  A window is a feature if it ranks first in
+enough of the neighbourhoods it lies in.  Features are hashed into a
 chain of Bloom filters, a new filter following each full one, and two chains are alike as far as
 their filters share more bits than chance would have it.
 """
@@ -28,6 +29,9 @@ FILTER_BITS = 2048
 FILTER_FEATURES = 160
 HASHES = 5
 OUTSIDE = 255  # a byte that UTF-8 never uses
+LEVEL_BITS = 15  # what a window lacks to full entropy is counted in steps of half a unit
+LEVELS = (WINDOW * 6 << 16 >> LEVEL_BITS) + 1
+PLAIN = LEVELS // 2  # from here on a window has at most half the entropy it could have
 
 
 def spread_out(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,10 +64,43 @@ def window_repeats(padded: np.ndarray) -> np.ndarray:
     return ends
 
 
-def features(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def entropy_ranks(df: DataFrame, text: str = "text") -> list[int]:
+    """The rank of each level of entropy among all windows of a text column, the rarest first.
+
+    Plain windows, such as rules and runs of blanks, are rare too but alike in unrelated texts, so they
+    rank after all others.  Whole texts are read.  Without any window, higher entropy ranks first.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(LEVELS, np.int64)
+        for batch in batches:
+            for part in slices(batch, text, 1_000_000):
+                values, offsets = string_bytes(part.column(0))
+                padded, starts = spread_out(values, offsets)
+                windows = np.maximum(np.diff(offsets) - WINDOW + 1, 0)
+                edges = np.zeros(len(padded) + 1, np.int64)
+                np.add.at(edges, starts, 1)
+                np.add.at(edges, starts + windows, -1)
+                lack = window_repeats(padded)
+                found += np.bincount(lack[np.cumsum(edges)[: len(lack)] > 0] >> LEVEL_BITS, minlength=LEVELS)
+        at = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], ["level", "windows"])
+
+    levels = df.select(text).mapInArrow(count, "level long, windows long").groupBy("level").agg(F.sum("windows").alias("windows"))
+    windows = np.zeros(LEVELS, np.int64)
+    for level, n in levels.collect():  # at most LEVELS rows
+        windows[level] = n
+    order = np.lexsort((windows, np.arange(LEVELS) >= PLAIN))
+    ranks = np.empty(LEVELS, np.int64)
+    ranks[order] = np.arange(LEVELS)
+    return ranks.tolist()
+
+
+def features(values: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the selected windows and the text each comes from, in text order.
 
-    A text shorter than a window is one feature; an empty one has none.
+    Within a level of entropy, windows with more of it come first, then earlier ones.  A text shorter
+    than a window is one feature; an empty one has none.
     """
     padded, starts = spread_out(values, offsets)
     sizes = np.diff(offsets)
@@ -72,7 +109,7 @@ def features(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     at = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows) + starts[text]
     lack = window_repeats(padded)
     key = np.full(len(lack), np.iinfo(np.int64).max)
-    key[at] = lack[at] << 32 | at
+    key[at] = (ranks[lack[at] >> LEVEL_BITS] << LEVEL_BITS | lack[at] & (1 << LEVEL_BITS) - 1) << 32 | at
     best, step = key, 1
     while step < NEIGHBOURS:
         best = np.minimum(best[:-step], best[step:])
@@ -93,9 +130,9 @@ def features(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return hashes[~again], text[~again]
 
 
-def digests(values: np.ndarray, offsets: np.ndarray) -> list[str]:
+def digests(values: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> list[str]:
     """The chained Bloom filters of every text, as base64."""
-    hashes, text = features(values, offsets)
+    hashes, text = features(values, offsets, ranks)
     rows = len(offsets) - 1
     counts = np.bincount(text, minlength=rows)
     filters = -(-counts // FILTER_FEATURES)
@@ -109,18 +146,19 @@ def digests(values: np.ndarray, offsets: np.ndarray) -> list[str]:
     return [base64.b64encode(packed[a:b].tobytes()).decode() for a, b in zip(first[:-1], first[1:])]
 
 
-def with_fingerprint(df: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
+def with_fingerprint(df: DataFrame, ranks: list[int], text: str = "text", name: str = "fingerprint") -> DataFrame:
     """Add the fingerprint of a text column to every row, under ``name``.
 
-    Equal texts have equal fingerprints, in any table and session.  A NULL or empty text has an
+    ``ranks`` comes from :func:`entropy_ranks`; keep it with the fingerprints, since only those made with
+    the same ranks can be compared.  With it, equal texts have equal fingerprints in any table and session.  A NULL or empty text has an
     empty one.  Whole texts are read.
     """
-    at = df.columns.index(text)
+    at, ranked = df.columns.index(text), np.array(ranks, np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text, 1_000_000):
-                made = pa.array(digests(*string_bytes(part.column(at))), pa.string())
+                made = pa.array(digests(*string_bytes(part.column(at)), ranked), pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns, made], [*part.schema.names, name])
 
     return df.mapInArrow(run, StructType(df.schema.fields + StructType().add(name, StringType()).fields))

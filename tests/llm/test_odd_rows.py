@@ -21,7 +21,7 @@ CLASHING = ("row", "node", "same", "size", "label", "group", "bucket", "words",
 OPERATORS = {
     "packing": packing.pack_documents,
     "mixing": mixing.mix_plan,
-    "fingerprints": fingerprints.with_fingerprint,
+    "fingerprints": lambda docs: fingerprints.with_fingerprint(docs, fingerprints.entropy_ranks(docs)),
     "line rules": line_rules.apply_rules,
     "line dedup": line_dedup.drop_common_lines,
     "repeats": repeats.remove_repeats,
