@@ -6,9 +6,9 @@ points whose weight lies in (0,w].  Each register keeps the earliest point it is
 registers agree with the probability of the weighted Jaccard similarity.  Registers are banded into
 buckets, candidates are verified on the texts' real multisets, and links are joined into classes.
 
-Many texts around one template fill a bucket without all being near-duplicates.  Those that are have
-more in common than the template, so the texts of such a bucket meet again wherever they share one of
-their rarest shingles.
+Many texts around one template fill a bucket without all being near-duplicates.  Every two texts of
+such a bucket are compared, a bounded block of them with another at a time.  Its texts also meet
+wherever they share one of their rarest shingles, which finds most pairs that have no bucket in common.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ _ODD = 0xD1342543DE82EF95
 _STEP = np.uint64(_ODD)
 NEIGHBOURS = 6  # following texts that a text meets among those with the same rare shingle
 CROWD = 1000  # texts with the same shingle from which on they are parted by their next shingle too
+BLOCK_SHINGLES, BLOCK_TEXTS = 1_000_000, 2000  # about how much of a bucket is compared with as much at once
 
 
 def signatures(values: np.ndarray, offsets: np.ndarray, registers: int = 64, words: int = 5) -> np.ndarray:
@@ -124,11 +126,11 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: float, words: int)
     return joined.mapInArrow(run, "a binary, b binary")
 
 
-def shingle_rows(texts: DataFrame, words: int) -> DataFrame:
-    """A row per shingle occurrence of every text: ``node``, its number of them ``size``, ``shingle``.
+def shingle_sets(texts: DataFrame, words: int) -> DataFrame:
+    """Every text's ``node`` and its ``shingles``.
 
     The first, second, ... occurrence in a text are different shingles, so that texts share as many
-    rows as their multisets overlap.
+    of them as their multisets overlap.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,24 +141,83 @@ def shingle_rows(texts: DataFrame, words: int) -> DataFrame:
                 turn = np.arange(len(item)) - np.repeat(np.cumsum(counts) - counts, counts)
                 shingle = mix(hashes[item] + turn.astype(np.uint64) * _STEP).view(np.int64)
                 owner = text[item]
-                size = np.bincount(owner, minlength=len(part))[owner]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(owner)), pa.array(size), pa.array(shingle)], ["node", "size", "shingle"]
-                )
+                bounds = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(part)))]).astype(np.int32)
+                sets = pa.ListArray.from_arrays(pa.array(bounds), pa.array(shingle[np.argsort(owner, kind="stable")]))
+                yield pa.RecordBatch.from_arrays([part.column(0), sets], ["node", "shingles"])
 
-    return texts.select("node", "text").mapInArrow(run, "node binary, size long, shingle long")
+    return texts.select("node", "text").mapInArrow(run, "node binary, shingles array<long>")
 
 
-def rare_meetings(shingles: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+def shared_shingles(shingles: np.ndarray, size: np.ndarray, left: int, right: int) -> np.ndarray:
+    """How many shingles each of the first ``left`` texts shares with each text from ``right`` on.
+
+    ``shingles`` holds text after text, ``size`` of them each.
+    """
+    order = np.argsort(shingles, kind="stable")
+    text, shingles = np.repeat(np.arange(len(size)), size)[order], shingles[order]
+    new = np.diff(shingles, prepend=shingles[:1] - 1) != 0
+    column = np.cumsum(new) - 1
+    often = np.bincount(column)[column] > 1
+    text, column = text[often], np.cumsum(new[often]) - 1
+    shared = np.zeros((left, len(size) - right))
+    width = 4_000_000 // len(size) + 1
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        some = slice(*np.searchsorted(column, [start, start + width]))
+        held = np.zeros((len(size), width), np.float32)
+        held[text[some], column[some] - start] = 1
+        shared += held[:left] @ held[right:].T
+    return shared
+
+
+def bucket_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` between the classes of each bucket, from comparing every two of its texts.
+
+    ``members`` holds ``bucket, node, label`` and ``sets`` the texts' shingles.  A bucket is cut into
+    blocks of bounded size and each task compares two of them.  A text gets one link at most to each
+    other class of a block.
+    """
+    weight = F.greatest(F.size("shingles"), F.lit(BLOCK_SHINGLES // BLOCK_TEXTS))
+    sizes = members.join(sets.select("node", weight.alias("weight")), "node").groupBy("bucket").agg(
+        F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("blocks"), F.count("*").alias("texts"),
+        F.min("label").alias("low"), F.max("label").alias("high"),
+    )
+    # The texts of a bucket of two have been compared already.
+    open_ = sizes.where("low < high AND texts > 2").select("bucket", "blocks")
+    own = members.join(open_, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    met = own.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")).select(
+        "node", "label", "bucket", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")
+    )
+
+    def compare(texts: pa.Table) -> pa.Table:
+        texts = texts.sort_by("block").combine_chunks()
+        label = texts["label"].combine_chunks().dictionary_encode().indices.to_numpy()
+        size = pc.list_value_length(texts["shingles"]).to_numpy().astype(np.int64)
+        left = int(np.searchsorted(texts["block"].to_numpy(), texts["block"][0].as_py(), side="right"))
+        right = left if texts["first"][0].as_py() < texts["second"][0].as_py() else 0
+        found = [np.zeros((2, 0), np.int64)]
+        if right < len(label) and label.min() < label.max():
+            shared = shared_shingles(texts["shingles"].combine_chunks().flatten().to_numpy(), size, left, right)
+            for k in range(left):
+                alike = shared[k] / np.maximum(size[k] + size[right:] - shared[k], 1) >= similarity
+                at = right + np.flatnonzero(alike & (label[right:] != label[k]))
+                at = at[np.unique(label[at], return_index=True)[1]]
+                found.append(np.stack([np.full(len(at), k), at]))
+        a, b = np.concatenate(found, axis=1)
+        return pa.table({"a": texts["node"].take(pa.array(a)), "b": texts["node"].take(pa.array(b))})
+
+    return met.join(sets, "node").groupBy("bucket", "first", "second").applyInArrow(compare, "a binary, b binary")
+
+
+def rare_meetings(sets: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``a, b`` of texts from different classes that share one of their rarest shingles.
 
-    ``classes`` holds each text's ``node``, ``label`` and number of ``ties``.  Texts of the given
+    ``sets`` holds the texts' shingles and ``classes`` each text's ``node``, ``label`` and number of ``ties``.  Texts of the given
     similarity share at least one of the ``size - ceil(similarity * size) + 1`` rarest shingles of
     each, so the others are left out.  Texts with the same shingle are ordered by the next rarest one
     they have; each meets the ``NEIGHBOURS`` after it and the one with most ties.  That is every pair
-    for a shingle of up to ``NEIGHBOURS + 1`` texts; texts that share only more common ones are
-    alike through what the whole group has, and so are near its most tied text.
+    for a shingle of up to ``NEIGHBOURS + 1`` texts; :func:`bucket_links` compares all that share a bucket.
     """
+    shingles = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     often = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
     own = Window.partitionBy("node")
     rarest = own.orderBy("texts", "shingle")
@@ -192,8 +253,8 @@ def labelled(
     shares no bucket in 2 of 1,000 cases.
 
     Equal texts are one node from the start.  In every bucket all texts are compared with its most
-    connected one.  Texts of buckets that still hold several classes are then compared where they
-    share a rare shingle.  No step lists the pairs of a bucket.
+    connected one.  In buckets that still hold several classes every two texts are then compared, and
+    so are texts of different ones where they share a rare shingle.
     """
     own = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     rows = stored(banded(own, registers, bands, words), "near-bands")
@@ -221,10 +282,11 @@ def labelled(
     labels = connected(links)
     placed = live.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    open_ = placed.join(mixed, "bucket").select("node", "label").distinct().join(ties, "node")
-    classes = stored(open_, "near-classes")
-    shingles = stored(shingle_rows(texts.join(classes, "node", "left_semi"), words), "near-shingles")
-    labels = connected(links.union(found(rare_meetings(shingles, classes, similarity))))
+    open_ = stored(placed.join(mixed, "bucket").select("bucket", "node", "label"), "near-open")
+    classes = stored(open_.select("node", "label").distinct().join(ties, "node"), "near-classes")
+    sets = stored(shingle_sets(texts.join(classes, "node", "left_semi"), words), "near-shingles")
+    rare = found(rare_meetings(sets, classes, similarity))
+    labels = connected(links.union(rare).union(bucket_links(open_, sets, similarity)))
 
     return rows.select("doc_id", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 

@@ -4,7 +4,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from tessera.llm import near_dups
 from tessera.llm.common import string_bytes
 from tessera.llm.components import connected
 from tessera.llm.near_dups import multiset_similarity, near_duplicates, signatures
@@ -84,6 +86,38 @@ def test_links_inside_a_crowd_around_one_template(make_docs):
     assert got == {i: i % 3000 for i in range(3600)}
 
 
+def patchwork(size=23, partners=100):
+    """Made-up texts of one template and six passages that many others have too.
+
+    The first ``size * size`` have one passage in common at most; each partner takes two from one of them, and has four of its own.
+    """
+    drawn = random.Random(5)
+    template = [f"t{i}" for i in range(384)]
+    picks = [[(a * i + b) % size for i in range(6)] for a in range(size) for b in range(size)]
+    picks += [picks[k][:2] + [size + k] * 4 for k in drawn.sample(range(len(picks)), partners)]
+    return [(n, " ".join(template + [f"p{i}-{v}-{k}" for i, v in enumerate(own) for k in range(10)])) for n, own in enumerate(picks)]
+
+
+def linked(rows):
+    """The lowest id that each text is connected to."""
+    sets = [set(shingles(t)) for _, t in rows]
+    low = list(range(len(rows)))
+    for i, j in itertools.combinations(low[:], 2):
+        shared = len(sets[i] & sets[j])
+        if shared >= 0.8 * (len(sets[i]) + len(sets[j]) - shared) and low[i] != low[j]:
+            old, new = max(low[i], low[j]), min(low[i], low[j])
+            low = [new if x == old else x for x in low]
+    return dict(enumerate(low))
+
+
+@pytest.mark.parametrize("block", [near_dups.BLOCK_SHINGLES, 30_000])
+def test_links_between_texts_that_share_only_common_passages(make_docs, monkeypatch, block):
+    monkeypatch.setattr(near_dups, "BLOCK_SHINGLES", block)
+    rows = patchwork()
+    got = {r.doc_id: r.class_id for r in near_duplicates(make_docs(rows)).collect()}
+    assert got == linked(rows)
+
+
 def test_no_documents(make_docs):
     assert near_duplicates(make_docs([])).count() == 0
 
