@@ -34,6 +34,9 @@ def hub_scores(traffic: DataFrame, damping: float = 0.85, precision: float = 1e-
 
     What countries without departures hand on is the same for all, so it only scales the scores:
     they are found without it and scaled to 1 at the end.
+
+    Scores and routes meet by sorting both: there are many joins, and broadcasting the scores for each
+    would take them through the driver every time.
     """
     spark = traffic.sparkSession
     origin, dest = ROUTE
@@ -42,15 +45,15 @@ def hub_scores(traffic: DataFrame, damping: float = 0.85, precision: float = 1e-
     routes = stored(routes, fresh_path(spark, "flights", "routes"))
     countries = routes.select("year", "country").union(routes.select("year", "to")).distinct()
     sizes = countries.groupBy("year").agg(F.count("*").alias("countries"))
-    base = countries.join(sizes, "year").select("year", "country", (1 / F.col("countries")).alias("score"))
+    base = countries.join(F.broadcast(sizes), "year").select("year", "country", (1 / F.col("countries")).alias("score"))
     base = stored(base, fresh_path(spark, "flights", "countries"))
     scores = base.withColumn("score", F.col("score") / (1 - damping))
     while True:
         new = scores
         for _ in range(STEPS):
-            arriving = routes.join(new, ["year", "country"]).select("year", F.col("to").alias("country"), damping * F.col("share") * F.col("score"))
+            arriving = routes.join(new.hint("merge"), ["year", "country"]).select("year", F.col("to").alias("country"), damping * F.col("share") * F.col("score"))
             new = base.union(arriving).groupBy("year", "country").agg(F.sum("score").alias("score"))
-        moved = new.join(scores.withColumnRenamed("score", "before"), ["year", "country"])
+        moved = new.join(scores.withColumnRenamed("score", "before").hint("merge"), ["year", "country"])
         scores = stored(moved, fresh_path(spark, "flights", "scores"))
         change = scores.groupBy("year").agg((F.sum(F.abs(F.col("score") - F.col("before"))) * F.count("*")).alias("change"))
         # All later changes together are at most this part of the last one; no score is below 1 / countries.
@@ -59,7 +62,7 @@ def hub_scores(traffic: DataFrame, damping: float = 0.85, precision: float = 1e-
         if (change.agg(F.max("change")).first()[0] or 0.0) * later <= precision:
             break
     totals = scores.groupBy("year").agg(F.sum("score").alias("total"))
-    return scores.join(totals, "year").select("year", "country", (F.col("score") / F.col("total")).alias("score"))
+    return scores.join(F.broadcast(totals), "year").select("year", "country", (F.col("score") / F.col("total")).alias("score"))
 
 
 def _level(share: float) -> Column:

@@ -49,6 +49,20 @@ def test_scores_with_dead_ends_circles_and_home_routes(spark):
     check_scores(rows, {(r.year, r.country): r.score for r in fr.hub_scores(spark.createDataFrame(rows, SCHEMA)).collect()})
 
 
+def test_scores_are_not_broadcast(spark, capsys, monkeypatch):
+    plans, stored = [], fr.stored
+
+    def explained(df, path):
+        if "before" in df.columns:
+            df.explain()
+            plans.append(capsys.readouterr().out)
+        return stored(df, path)
+
+    monkeypatch.setattr(fr, "stored", explained)
+    fr.hub_scores(spark.createDataFrame([(2001, "a", "b", 5), (2001, "b", "a", 1)], SCHEMA), damping=0.01)
+    assert plans and all("SortMergeJoin" in p and "Broadcast" not in p for p in plans)
+
+
 def noisy_routes(latest_factor=1):
     draw = random.Random(8)
     rows = []
