@@ -6,9 +6,9 @@ points whose weight lies in (0,w].  Each register keeps the earliest point it is
 registers agree with the probability of the weighted Jaccard similarity.  Registers are banded into
 buckets, candidates are verified on the texts' real multisets, and links are joined into classes.
 
-Many texts around one template fill a bucket without all being near-duplicates.  Every two texts of
-such a bucket are compared, a bounded block of them with another at a time.  Its texts also meet
-wherever they share one of their rarest shingles, which finds most pairs that have no bucket in common.
+Buckets miss a few links.  An exact search finds those between the classes: near-duplicates share so
+many shingles that they have one in common among the rarest of each.  All texts with such a shingle
+are compared, a bounded block of them with another at a time.
 """
 
 from __future__ import annotations
@@ -28,15 +28,17 @@ from tessera.sources.readers import read_source
 
 _ODD = 0xD1342543DE82EF95
 _STEP = np.uint64(_ODD)
-NEIGHBOURS = 6  # following texts that a text meets among those with the same rare shingle
-CROWD = 1000  # texts with the same shingle from which on they are parted by their next shingle too
-BLOCK_SHINGLES, BLOCK_TEXTS = 1_000_000, 2000  # about how much of a bucket is compared with as much at once
+PAIRED = 7  # texts with the same rare shingle up to which they are compared pair by pair, not in blocks
+BLOCK_SHINGLES, BLOCK_TEXTS = 1_000_000, 2000  # about how much of a group is compared with as much at once
 
 
 def signatures(values: np.ndarray, offsets: np.ndarray, registers: int = 64, words: int = 5) -> np.ndarray:
     """A row of ``registers`` arrival times per text; texts without words have only infinities."""
-    shingles, text, counts = counted_shingles(values, offsets, words)
-    rows = len(offsets) - 1
+    return arrivals(*counted_shingles(values, offsets, words), len(offsets) - 1, registers)
+
+
+def arrivals(shingles: np.ndarray, text: np.ndarray, counts: np.ndarray, rows: int, registers: int) -> np.ndarray:
+    """The signatures of ``rows`` texts from their counted shingles."""
     weight = np.bincount(text, counts, rows)
     # One process per shingle and weight interval that (0, count] reaches into.
     levels = np.ceil(np.log2(counts)).astype(np.int64) + 1
@@ -80,23 +82,53 @@ def band_keys(rows: np.ndarray, bands: int) -> np.ndarray:
     return key.view(np.int64)
 
 
-def banded(docs: DataFrame, registers: int, bands: int, words: int) -> DataFrame:
-    """``doc_id``, the text's digest ``node``, and its keys ``buckets``.
+def occurrences(hashes: np.ndarray, text: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every occurrence of a shingle and its text, by text, shingle and turn.
 
-    A text without words has no keys.
+    The first, second, ... occurrence in a text are different shingles, so that texts share as many
+    of them as their multisets overlap.
+    """
+    item = np.repeat(np.arange(len(counts)), counts)
+    turn = np.arange(len(item)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mix(hashes[item] + turn.astype(np.uint64) * _STEP).view(np.int64), text[item]
+
+
+def least_shared(size: np.ndarray, similarity: float) -> np.ndarray:
+    """How many of its ``size`` shingles a text shares with any near-duplicate, at least."""
+    return np.ceil(size * similarity - 1e-6).astype(np.int64)
+
+
+def banded(docs: DataFrame, registers: int, bands: int, words: int, similarity: float) -> DataFrame:
+    """``doc_id``, the text's digest ``node``, its keys ``buckets``, ``lowest`` shingles and ``enough``.
+
+    Near-duplicates have ``enough`` of both texts' ``lowest`` shingles in common.  Those are the first by
+    hash: as many as may differ, and a sixteenth of the text more, so that one common passage is not enough.
+    A text without words has no keys and no shingles.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 1_000_000):
-                rows = signatures(*string_bytes(part.column(2)), registers, words)
+                counted = counted_shingles(*string_bytes(part.column(2)), words)
+                rows = arrivals(*counted, len(part), registers)
                 some = np.isfinite(rows[:, 0])
                 bounds = np.concatenate([[0], np.cumsum(some * bands)]).astype(np.int32)
                 keys = pa.ListArray.from_arrays(pa.array(bounds), pa.array(band_keys(rows, bands)[some].ravel()))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), keys], ["doc_id", "node", "buckets"])
+                shingle, text = occurrences(*counted)
+                size = np.bincount(text, minlength=len(part))
+                needed = least_shared(size, similarity)
+                taken = np.minimum(size - needed + 1 + size // 16, size)
+                first = np.arange(len(text)) - (np.cumsum(size) - size)[text] < taken[text]
+                bounds = np.concatenate([[0], np.cumsum(taken)]).astype(np.int32)
+                lowest = pa.ListArray.from_arrays(pa.array(bounds), pa.array(shingle[first]))
+                # The other text may be shorter, and then has fewer.
+                enough = pa.array(1 + needed // 16)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(1), keys, lowest, enough], ["doc_id", "node", "buckets", "lowest", "enough"]
+                )
 
     own = docs.select(F.col("doc_id").cast("long"), F.unhex(F.md5("text")).alias("node"), "text")
-    return own.mapInArrow(run, "doc_id long, node binary, buckets array<long>")
+    return own.mapInArrow(run, "doc_id long, node binary, buckets array<long>, lowest array<long>, enough long")
 
 
 def multiset_similarity(a: pa.Array, b: pa.Array, words: int) -> np.ndarray:
@@ -127,27 +159,33 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: float, words: int)
 
 
 def shingle_sets(texts: DataFrame, words: int) -> DataFrame:
-    """Every text's ``node`` and its ``shingles``.
-
-    The first, second, ... occurrence in a text are different shingles, so that texts share as many
-    of them as their multisets overlap.
-    """
+    """Every text's ``node`` and its ``shingles``, each occurrence a different one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 1_000_000):
-                hashes, text, counts = counted_shingles(*string_bytes(part.column(1)), words)
-                item = np.repeat(np.arange(len(counts)), counts)
-                turn = np.arange(len(item)) - np.repeat(np.cumsum(counts) - counts, counts)
-                shingle = mix(hashes[item] + turn.astype(np.uint64) * _STEP).view(np.int64)
-                owner = text[item]
-                bounds = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(part)))]).astype(np.int32)
-                sets = pa.ListArray.from_arrays(pa.array(bounds), pa.array(shingle[np.argsort(owner, kind="stable")]))
+                shingle, text = occurrences(*counted_shingles(*string_bytes(part.column(1)), words))
+                bounds = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(part)))]).astype(np.int32)
+                sets = pa.ListArray.from_arrays(pa.array(bounds), pa.array(shingle))
                 yield pa.RecordBatch.from_arrays([part.column(0), sets], ["node", "shingles"])
 
     return texts.select("node", "text").mapInArrow(run, "node binary, shingles array<long>")
 
 
+def with_company(texts: DataFrame) -> DataFrame:
+    """The texts that share ``enough`` of their ``lowest`` shingles with texts of another ``label``.
+
+    No text with a near-duplicate of another label is missing.
+    """
+    same = Window.partitionBy("shingle")
+    items = texts.select(
+        F.xxhash64("node").alias("id"), F.xxhash64("label").alias("own"), F.explode("lowest").alias("shingle")
+    )
+    met = items.select("id", F.min("own").over(same).alias("low"), F.max("own").over(same).alias("high")).where("low < high")
+    shared = met.groupBy("id").agg(F.count("*").alias("shared"))
+    return texts.join(shared, F.xxhash64("node") == F.col("id")).where("shared >= enough").drop("id", "shared")
+
+
 def shared_shingles(shingles: np.ndarray, size: np.ndarray, left: int, right: int) -> np.ndarray:
     """How many shingles each of the first ``left`` texts shares with each text from ``right`` on.
 
@@ -169,23 +207,20 @@ def shared_shingles(shingles: np.ndarray, size: np.ndarray, left: int, right: in
     return shared
 
 
-def bucket_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a, b`` between the classes of each bucket, from comparing every two of its texts.
+def group_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` between the classes of each group, from comparing every two of its texts.
 
-    ``members`` holds ``bucket, node, label`` and ``sets`` the texts' shingles.  A bucket is cut into
+    ``members`` holds ``shingle, node, label`` and ``sets`` the texts' shingles.  A group is cut into
     blocks of bounded size and each task compares two of them.  A text gets one link at most to each
     other class of a block.
     """
     weight = F.greatest(F.size("shingles"), F.lit(BLOCK_SHINGLES // BLOCK_TEXTS))
-    sizes = members.join(sets.select("node", weight.alias("weight")), "node").groupBy("bucket").agg(
-        F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("blocks"), F.count("*").alias("texts"),
-        F.min("label").alias("low"), F.max("label").alias("high"),
+    sizes = members.join(sets.select("node", weight.alias("weight")), "node").groupBy("shingle").agg(
+        F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("blocks")
     )
-    # The texts of a bucket of two have been compared already.
-    open_ = sizes.where("low < high AND texts > 2").select("bucket", "blocks")
-    own = members.join(open_, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    own = members.join(sizes, "shingle").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     met = own.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")).select(
-        "node", "label", "bucket", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")
+        "node", "label", "shingle", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")
     )
 
     def compare(texts: pa.Table) -> pa.Table:
@@ -205,41 +240,41 @@ def bucket_links(members: DataFrame, sets: DataFrame, similarity: float) -> Data
         a, b = np.concatenate(found, axis=1)
         return pa.table({"a": texts["node"].take(pa.array(a)), "b": texts["node"].take(pa.array(b))})
 
-    return met.join(sets, "node").groupBy("bucket", "first", "second").applyInArrow(compare, "a binary, b binary")
+    return met.join(sets, "node").groupBy("shingle", "first", "second").applyInArrow(compare, "a binary, b binary")
 
 
-def rare_meetings(sets: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` of texts from different classes that share one of their rarest shingles.
+def rare_groups(sets: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Groups of texts that share one of their rarest shingles: ``shingle, node, label, texts``.
 
-    ``sets`` holds the texts' shingles and ``classes`` each text's ``node``, ``label`` and number of ``ties``.  Texts of the given
-    similarity share at least one of the ``size - ceil(similarity * size) + 1`` rarest shingles of
-    each, so the others are left out.  Texts with the same shingle are ordered by the next rarest one
-    they have; each meets the ``NEIGHBOURS`` after it and the one with most ties.  That is every pair
-    for a shingle of up to ``NEIGHBOURS + 1`` texts; :func:`bucket_links` compares all that share a bucket.
+    ``sets`` holds the texts' shingles and ``classes`` each text's ``node`` and ``label``.  Texts of the
+    given similarity share at least one of the ``shared - ceil(similarity * size) + 1`` rarest shingles of
+    each, where ``shared`` counts those found in several classes; so every two near-duplicates of different
+    classes have a group in common.  Groups of the same texts are returned once.
     """
-    shingles = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    often = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
-    own = Window.partitionBy("node")
-    rarest = own.orderBy("texts", "shingle")
-    ranked = shingles.join(often, "shingle").select(
-        "node", "size", "shingle", "texts",
-        F.row_number().over(rarest).alias("turn"),
-        F.count("*").over(own).alias("shared"),
-        F.lead("shingle").over(rarest).alias("next"),
-        F.lead("texts", 1, 0).over(rarest).alias("next_texts"),
+    same, own = Window.partitionBy("shingle"), Window.partitionBy("node")
+    shingles = sets.join(classes, "node").select("node", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    often = shingles.select(
+        "*", F.count("*").over(same).alias("often"), F.min("label").over(same).alias("low"), F.max("label").over(same).alias("high")
+    ).where("low < high")
+    ranked = often.select(
+        "node", "label", "size", "shingle",
+        F.row_number().over(own.orderBy("often", "shingle")).alias("turn"), F.count("*").over(own).alias("shared"),
     )
     needed = F.ceil(F.col("size") * F.lit(similarity) - F.lit(1e-6))
-    kept = ranked.where(F.col("turn") <= F.col("shared") - needed + 1).join(classes, "node")
-    # Common shingles are parted by the next one, and by text if that is common as well.
-    crowd = F.col("texts") > CROWD
-    part = F.when(crowd, F.col("next"))
-    share = F.when(crowd, F.pmod(F.xxhash64("node"), F.ceil((F.col("next_texts") + 1) / CROWD)))
-    together = Window.partitionBy("shingle", "part", "share")
-    text = F.struct("ties", "node", "label")
-    ahead = [F.lead(text, k).over(together.orderBy("next", "node")) for k in range(1, NEIGHBOURS + 1)]
-    met = kept.withColumns({"part": part, "share": share}).select(
-        "node", "label", F.array(F.max(text).over(together), *ahead).alias("others")
-    )
+    kept = stored(ranked.where(F.col("turn") <= F.col("shared") - needed + 1).select("shingle", "node", "label"), "near-rare")
+    groups = kept.groupBy("shingle").agg(
+        F.count("*").alias("texts"), F.min("label").alias("low"), F.max("label").alias("high"),
+        F.bit_xor(F.xxhash64("node")).alias("mark"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("second_mark"),
+    ).where("low < high")
+    once = groups.groupBy("texts", "mark", "second_mark").agg(F.min("shingle").alias("shingle")).select("shingle", "texts")
+    return kept.join(once, "shingle")
+
+
+def pairs_of(groups: DataFrame) -> DataFrame:
+    """Every pair ``a, b`` of texts from different classes in groups of up to ``PAIRED`` texts."""
+    order = Window.partitionBy("shingle").orderBy("node")
+    ahead = F.array(*[F.lead(F.struct("node", "label"), k).over(order) for k in range(1, PAIRED)])
+    met = groups.where(F.col("texts") <= PAIRED).select("node", "label", ahead.alias("others"))
     others = F.filter("others", lambda x: x["label"] != F.col("label"))
     return met.select(F.col("node").alias("a"), F.explode(others).alias("other")).select("a", F.col("other.node").alias("b"))
 
@@ -249,15 +284,14 @@ def labelled(
 ) -> DataFrame:
     """Label every row with its class of near-duplicates: ``doc_id``, ``node``, ``label``.
 
-    ``node`` is the digest of the text and ``label`` the lowest one in the class.  With 21 bands of 6 registers, a pair of similarity 0.8
-    shares no bucket in 2 of 1,000 cases.
+    ``node`` is the digest of the text and ``label`` the lowest one in the class.
 
     Equal texts are one node from the start.  In every bucket all texts are compared with its most
-    connected one.  In buckets that still hold several classes every two texts are then compared, and
-    so are texts of different ones where they share a rare shingle.
+    connected one, which finds most classes.  Texts of different classes are then compared wherever they
+    share a rare shingle, so no link between two classes is missed, whatever the buckets hold.
     """
     own = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    rows = stored(banded(own, registers, bands, words), "near-bands")
+    rows = stored(banded(own, registers, bands, words, similarity), "near-bands")
     nodes = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.any_value("buckets").alias("buckets"))
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
@@ -266,10 +300,13 @@ def labelled(
     centers = (
         live.join(ties, "node").groupBy("bucket").agg(F.max(F.struct("ties", "node")).getField("node").alias("b"))
     )
+    lowest = rows.groupBy("node").agg(F.any_value("lowest").alias("lowest"), F.any_value("enough").alias("enough"))
+    near = stored(with_company(lowest.withColumn("label", F.col("node"))).drop("label"), "near-company")
+    wanted = ties.select("node").union(near.select("node")).distinct()
     texts = stored(
         with_matches(
             own.withColumn("node", F.unhex(F.md5("text"))),
-            ties.join(nodes, "node").select("node", F.col("first_id").alias("doc_id")), ["node", "doc_id"],
+            wanted.join(nodes, "node").select("node", F.col("first_id").alias("doc_id")), ["node", "doc_id"],
         ).dropDuplicates(["node"]).select("node", "text"),
         "near-texts",
     )
@@ -280,13 +317,13 @@ def labelled(
 
     links = found(live.select("bucket", F.col("node").alias("a")).join(centers, "bucket"))
     labels = connected(links)
-    placed = live.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    mixed = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    open_ = stored(placed.join(mixed, "bucket").select("bucket", "node", "label"), "near-open")
-    classes = stored(open_.select("node", "label").distinct().join(ties, "node"), "near-classes")
+    placed = near.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    classes = stored(with_company(placed).select("node", "label"), "near-classes")
     sets = stored(shingle_sets(texts.join(classes, "node", "left_semi"), words), "near-shingles")
-    rare = found(rare_meetings(sets, classes, similarity))
-    labels = connected(links.union(rare).union(bucket_links(open_, sets, similarity)))
+    groups = stored(rare_groups(sets, classes, similarity), "near-groups")
+    labels = connected(
+        links.union(found(pairs_of(groups))).union(group_links(groups.where(F.col("texts") > PAIRED), sets, similarity))
+    )
 
     return rows.select("doc_id", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 

@@ -118,6 +118,21 @@ def test_links_between_texts_that_share_only_common_passages(make_docs, monkeypa
     assert got == linked(rows)
 
 
+def test_links_that_no_bucket_holds(make_docs):
+    # With one band most pairs share no bucket.
+    words = lambda name, n: [f"{name}-{k}" for k in range(n)]
+    hub = words("hub", 200)
+    rows = [hub, *[hub[:170] + words(f"end{i}", 30) for i in range(20)]]
+    for i in range(60):
+        rows += [words(f"a{i}", 100), words(f"a{i}", 92) + words(f"b{i}", 8)]
+    rows = [(i, " ".join(r)) for i, r in enumerate(rows)]
+    found = near_dups.labelled(make_docs(rows), registers=6, bands=1).collect()
+    first = {}
+    for r in sorted(found, key=lambda r: r.doc_id):
+        first.setdefault(r.label, r.doc_id)
+    assert {r.doc_id: first[r.label] for r in found} == linked(rows)
+
+
 def test_no_documents(make_docs):
     assert near_duplicates(make_docs([])).count() == 0
 
