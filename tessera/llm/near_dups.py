@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import slices, stored, string_bytes, text_of, with_matches
 from tessera.llm.components import connected
-from tessera.llm.shingles import counted_shingles, mix
+from tessera.llm.shingles import counted_shingles, mix, text_order
 from tessera.sources.readers import read_source
 
 _ODD = 0xD1342543DE82EF95
@@ -108,7 +108,7 @@ def banded(docs: DataFrame, registers: int, bands: int, words: int, similarity:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 1_000_000):
+            for part in slices(batch, "text", 2_000_000):
                 counted = counted_shingles(*string_bytes(part.column(2)), words)
                 rows = arrivals(*counted, len(part), registers)
                 some = np.isfinite(rows[:, 0])
@@ -137,7 +137,7 @@ def multiset_similarity(a: pa.Array, b: pa.Array, words: int) -> np.ndarray:
     hashes = np.concatenate([s[0] for s in sides])
     text = np.concatenate([s[1] for s in sides])
     counts = np.concatenate([s[2] for s in sides])
-    order = np.lexsort((hashes, text))
+    order = text_order(hashes, text)
     hashes, text, counts = hashes[order], text[order], counts[order]
     twin = np.flatnonzero((hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1]))
     shared = np.bincount(text[twin], np.minimum(counts[twin], counts[twin + 1]), len(a))
@@ -191,15 +191,16 @@ def shared_shingles(shingles: np.ndarray, size: np.ndarray, left: int, right: in
 
     ``shingles`` holds text after text, ``size`` of them each.
     """
-    order = np.argsort(shingles, kind="stable")
+    order = np.argsort(shingles)
     text, shingles = np.repeat(np.arange(len(size)), size)[order], shingles[order]
     new = np.diff(shingles, prepend=shingles[:1] - 1) != 0
     column = np.cumsum(new) - 1
     often = np.bincount(column)[column] > 1
     text, column = text[often], np.cumsum(new[often]) - 1
     shared = np.zeros((left, len(size) - right))
-    width = 4_000_000 // len(size) + 1
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    width = max(min(4_000_000 // len(size), columns), 1)
+    for start in range(0, columns, width):
         some = slice(*np.searchsorted(column, [start, start + width]))
         held = np.zeros((len(size), width), np.float32)
         held[text[some], column[some] - start] = 1
@@ -321,9 +322,9 @@ def labelled(
     classes = stored(with_company(placed).select("node", "label"), "near-classes")
     sets = stored(shingle_sets(texts.join(classes, "node", "left_semi"), words), "near-shingles")
     groups = stored(rare_groups(sets, classes, similarity), "near-groups")
-    labels = connected(
-        links.union(found(pairs_of(groups))).union(group_links(groups.where(F.col("texts") > PAIRED), sets, similarity))
-    )
+    crowds = group_links(groups.where(F.col("texts") > PAIRED), sets, similarity)
+    # Joining links into classes reads them several times, but groups are compared only once.
+    labels = connected(links.union(found(pairs_of(groups))).union(stored(crowds, "near-crowds")))
 
     return rows.select("doc_id", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 

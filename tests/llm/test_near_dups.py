@@ -1,5 +1,6 @@
 import itertools
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -133,6 +134,30 @@ def test_links_that_no_bucket_holds(make_docs):
     assert {r.doc_id: first[r.label] for r in found} == linked(rows)
 
 
+def test_groups_are_compared_once(make_docs, monkeypatch):
+    plans = []
+
+    def join_links(edges):
+        plans.append(edges._jdf.queryExecution().executedPlan().toString())
+        return connected(edges)
+
+    monkeypatch.setattr(near_dups, "connected", join_links)
+    near_dups.labelled(make_docs([(1, "a b c d e f"), (2, "a b c d e f g")]))
+    # Links are read several times while classes form, so they must come from files.
+    assert len(plans) == 2 and all("parquet" in p and "FlatMapGroupsInArrow" not in p for p in plans)
+
+
+def test_few_shared_shingles_take_little_memory():
+    sets = [np.arange(k, k + 300) for k in range(0, 200, 10)]
+    tracemalloc.start()
+    shared = near_dups.shared_shingles(np.concatenate(sets), np.full(len(sets), 300), len(sets), 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    others = ~np.eye(len(sets), dtype=bool)
+    assert (shared == [[len(np.intersect1d(a, b)) for b in sets] for a in sets])[others].all()
+    assert peak < 2_000_000
+
+
 def test_no_documents(make_docs):
     assert near_duplicates(make_docs([])).count() == 0
 
