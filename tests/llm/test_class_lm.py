@@ -67,3 +67,18 @@ def test_classes_are_found_and_guess_better(spark, make_docs):
     perplexity, by_counts = 10 ** (-total[0] / total[2]), 10 ** (-total[1] / total[2])
     # A reader who knows the grammar faces 2, 40, 40 and 40 equal choices: 19 on average.
     assert perplexity < 25 < 50 < by_counts
+
+
+def test_a_word_joins_the_class_that_its_neighbours_expect():
+    table = np.zeros((class_lm.GROUPS, class_lm.GROUPS))
+    table[np.arange(63), np.arange(1, 64)] = 1000  # each class is followed by the next one
+    after, before = [5, 9], [class_lm.GROUPS + 3, class_lm.GROUPS + 7]
+    context = np.array([after[0], before[0], after[1], before[1]])
+    assert class_lm.best_classes(context, np.array([2, 2, 7, 7]), np.array([0, 2]), table).tolist() == [4, 8]
+
+
+def test_every_word_that_occurs_twice_has_a_class(spark, make_docs):
+    # More words than are clustered in rounds.
+    docs = make_docs([(i, " ".join(f"word{k}" for k in range(2500)) + f" once{i}") for i in range(2)])
+    classes = class_lm.train(docs, class_lm.word_counts(docs)).classes
+    assert len(classes.counts) == 2503 and ((classes.group < class_lm.CLASSES) == (classes.counts > 1)).all()
