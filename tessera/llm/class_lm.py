@@ -34,6 +34,7 @@ SYMBOLS = END + 1
 GROUPS = CLASSES + BANDS + 2
 UNSEEN = GROUPS - 2  # the class of unseen words and of those that occur once
 PIECE_BYTES = 1_000_000
+PART_WORDS = 1_000_000  # about how many encoded words a task works on at once
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -141,6 +142,12 @@ def word_places(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values.view(np.int32), offsets // 4
 
 
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Encoded texts, cut so that a task's working memory does not grow with the length of the texts in a batch."""
+    for batch in batches:
+        yield from slices(batch, "words", 4 * PART_WORDS)
+
+
 def frequent_words(counts: DataFrame, most: int = KNOWN_WORDS) -> tuple[Vocabulary, int]:
     """The words that occur at least some power of two times, the lowest that leaves at most ``most``.
 
@@ -167,7 +174,7 @@ def symbol_pairs(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SYMBOLS * SYMBOLS, np.int64)
-        for batch in batches:
+        for batch in parts(batches):
             places, bounds = word_places(batch.column(0))
             after = np.insert(symbols[places], bounds[1:], END).astype(np.int64)
             before = np.concatenate([[END], after[:-1]])
@@ -261,7 +268,7 @@ def word_contexts(texts: DataFrame, vocabulary: Vocabulary, group: np.ndarray) -
     symbols = np.append(vocabulary.symbols, RARE)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             places, bounds = word_places(batch.column(0))
             hashes = np.append(vocabulary.words, np.uint64(0))[places]
             hashes[places < 0] = batch.column(1).flatten().to_numpy().view(np.uint64)
@@ -345,7 +352,7 @@ def class_pairs(texts: DataFrame, classes: Classes) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(GROUPS * GROUPS, np.int64)
-        for batch in batches:
+        for batch in parts(batches):
             group, _, bounds = classes.read(batch.column(0), batch.column(1))
             after = np.insert(group, bounds[1:], GROUPS - 1)
             total += np.bincount(np.concatenate([[GROUPS - 1], after[:-1]]) * GROUPS + after, minlength=len(total))
@@ -434,7 +441,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     model, rows = fit(texts, stored(word_counts(texts.where(~F.col("held_out"))), "language-words"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             made = model.score(batch.column(2), batch.column(3))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *made.values()], ["doc_id", "held_out", *made])
 

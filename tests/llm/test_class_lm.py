@@ -3,9 +3,11 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,3 +84,28 @@ def test_every_word_that_occurs_twice_has_a_class(spark, make_docs):
     docs = make_docs([(i, " ".join(f"word{k}" for k in range(2500)) + f" once{i}") for i in range(2)])
     classes = class_lm.train(docs, class_lm.word_counts(docs)).classes
     assert len(classes.counts) == 2503 and ((classes.group < class_lm.CLASSES) == (classes.counts > 1)).all()
+
+
+def test_long_batches_need_little_memory():
+    class Texts:
+        """Hands back the function that tasks run."""
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, run, kinds):
+            return run
+
+    # Made-up texts: 4,000 with 1,000 words each.
+    places = np.random.default_rng(1).integers(0, 50_000, 4_000_000).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), 4000, [None, pa.py_buffer(np.arange(0, 16_000_001, 4000, np.int32)), pa.py_buffer(places)])
+    batch = pa.RecordBatch.from_arrays([words, pa.array([[]] * 4000, pa.list_(pa.int64()))], ["words", "rare"])
+    known = np.arange(50_000)
+    vocabulary = class_lm.Vocabulary(known.astype(np.uint64), known + 1, np.minimum(known, class_lm.CLUSTERED).astype(np.int32))
+    run = class_lm.word_contexts(Texts(), vocabulary, np.arange(class_lm.SYMBOLS) % class_lm.GROUPS)
+    tracemalloc.start()
+    met = sum(sum(part.column(2).to_numpy()) for part in run(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert met == 2 * np.count_nonzero(places >= class_lm.CLUSTERED)
+    assert peak < 250_000_000
